@@ -50,8 +50,14 @@ def window_bounds(prep: DataFrame, as_of: dt.datetime, backfill_days: int = 120,
 
 
 def _in_range(df: DataFrame, start, end, day_col: Column | None = None) -> DataFrame:
+    """Rows whose day is in ``[start, end]``; a bound of None leaves that side open."""
     day = event_day() if day_col is None else day_col
-    return df.withColumn("day", day).where(F.col("day").between(lit_day(start), lit_day(end)))
+    df = df.withColumn("day", day)
+    if start is not None:
+        df = df.where(F.col("day") >= lit_day(start))
+    if end is not None:
+        df = df.where(F.col("day") <= lit_day(end))
+    return df
 
 
 def kpi_daily(prep: DataFrame, invalid: DataFrame, start, end) -> DataFrame:
