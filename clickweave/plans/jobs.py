@@ -324,22 +324,41 @@ def http_event_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return http_source.http_event_errors(read_table(spark, tables_dir, "event_requests"))
 
 
+def _name_uuid_sql(*parts: str) -> str:
+    """DuckDB text of :func:`clickweave.functions.columns.name_uuid` over the given expressions."""
+    h = f"md5(concat_ws(chr(1), {', '.join(parts)}))"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-3' || substr({h}, 14, 3) || '-' || "
+            f"substr('89ab', ((strpos('0123456789abcdef', substr({h}, 17, 1)) - 1) % 4) + 1, 1) || "
+            f"substr({h}, 18, 3) || '-' || substr({h}, 21, 12)")
+
+
+def _parse_time_sql(expr: str) -> str:
+    """DuckDB text of :func:`clickweave.functions.columns.parse_event_time`."""
+    c = f"trim({expr})"
+    return (f"date_trunc('millisecond', CASE "
+            f"WHEN regexp_full_match({c}, '[0-9]{{1,12}}') THEN to_timestamp(CAST({c} AS BIGINT)) "
+            f"WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({c}, '%d/%m/%Y %H:%M:%S') AS TIMESTAMPTZ) "
+            f"WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS TIMESTAMPTZ) END)")
+
+
 _ALLOWED_KEYS_SQL = "[" + ", ".join(f"'{k}'" for k in HTTP_ALLOWED_KEYS) + "]"
 
-# Event objects of well-formed bodies with their first contract failure, in DuckDB.
-HTTP_EVENT_ERRORS_SQL = f"""
-WITH b AS (SELECT request_id, trim(body, ' \t\r\n') AS t FROM event_requests),
+# Event objects of well-formed bodies with their fields and first contract failure, in DuckDB.
+_HTTP_EVENTS_CTES = f"""
+b AS (SELECT request_id, received_time, trim(body, ' \t\r\n') AS t FROM event_requests),
 a AS (
-  SELECT request_id,
+  SELECT request_id, received_time,
          CASE WHEN json_valid(t) THEN CASE json_type(t) WHEN 'OBJECT' THEN '[' || t || ']' WHEN 'ARRAY' THEN t END END AS arr
   FROM b
 ),
 el AS (
-  SELECT request_id, unnest(json_extract(arr, '$[*]')) AS e, generate_subscripts(json_extract(arr, '$[*]'), 1) AS i
+  SELECT request_id, received_time, unnest(json_extract(arr, '$[*]')) AS e,
+         generate_subscripts(json_extract(arr, '$[*]'), 1) AS i
   FROM a WHERE arr IS NOT NULL
 ),
 f AS (
-  SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY i) - 1 AS INTEGER) AS pos,
+  SELECT request_id, received_time, e, CAST(row_number() OVER (PARTITION BY request_id ORDER BY i) - 1 AS INTEGER) AS pos,
          list_min(list_filter(json_keys(e), lambda k: NOT list_contains({_ALLOWED_KEYS_SQL}, k))) AS unknown,
          translate(coalesce(json_extract_string(e, '$.event_type'), json_extract_string(e, '$.type')),
                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS et,
@@ -355,17 +374,45 @@ g AS (
                  WHEN et IN ('sign_up', 'register', 'registration') THEN 'signup'
                  WHEN et = 'sign_in' THEN 'login' WHEN et = 'sign_out' THEN 'logout' ELSE et END AS ntype
   FROM f
+),
+checked AS (
+  SELECT *,
+    CASE WHEN unknown IS NOT NULL THEN 'unknown field: ' || unknown
+         WHEN NOT coalesce(ntype IN ('click', 'view', 'purchase', 'signup', 'login', 'logout'), false)
+           THEN 'invalid event_type (allowed: click/view/purchase/signup/login/logout, plus page_view as alias)'
+         WHEN payload IS NULL OR payload = '' THEN 'missing required field: payload (must be JSON object)'
+         WHEN NOT ((starts_with(payload, '{{') AND ends_with(payload, '}}')) OR (starts_with(payload, '[') AND ends_with(payload, ']')))
+           THEN 'payload must be a JSON object (example: "payload":{{...}})'
+         WHEN missing THEN 'missing required fields (session_id/created_at/url/user_agent/ip/device_type)'
+    END AS error
+  FROM g
 )
-SELECT request_id, pos,
-  CASE WHEN unknown IS NOT NULL THEN 'unknown field: ' || unknown
-       WHEN NOT coalesce(ntype IN ('click', 'view', 'purchase', 'signup', 'login', 'logout'), false)
-         THEN 'invalid event_type (allowed: click/view/purchase/signup/login/logout, plus page_view as alias)'
-       WHEN payload IS NULL OR payload = '' THEN 'missing required field: payload (must be JSON object)'
-       WHEN NOT ((starts_with(payload, '{{') AND ends_with(payload, '}}')) OR (starts_with(payload, '[') AND ends_with(payload, ']')))
-         THEN 'payload must be a JSON object (example: "payload":{{...}})'
-       WHEN missing THEN 'missing required fields (session_id/created_at/url/user_agent/ip/device_type)'
-  END AS error
-FROM g
+"""
+
+HTTP_EVENT_ERRORS_SQL = "WITH " + _HTTP_EVENTS_CTES + "SELECT request_id, pos, error FROM checked"
+
+HTTP_INGEST_SQL = "WITH " + _HTTP_EVENTS_CTES + f""",
+accepted AS (
+  SELECT request_id FROM b
+  WHERE CASE WHEN json_valid(t) THEN json_type(t) IN ('OBJECT', 'ARRAY') ELSE false END
+    AND request_id NOT IN (SELECT request_id FROM checked WHERE error IS NOT NULL)
+)
+SELECT {_name_uuid_sql("'http'", "CAST(request_id AS VARCHAR)", "CAST(pos AS VARCHAR)")} AS event_id,
+       coalesce({_parse_time_sql("json_extract_string(e, '$.created_at')")}, received_time) AS event_time,
+       received_time,
+       coalesce(json_extract_string(e, '$.user_id'), '') AS user_id,
+       coalesce(json_extract_string(e, '$.session_id'), '') AS session_id,
+       coalesce(json_extract_string(e, '$.device_id'), 'unknown') AS device_id,
+       ntype AS event_type,
+       coalesce(json_extract_string(e, '$.page_url'), json_extract_string(e, '$.url'), '') AS page_url,
+       coalesce(json_extract_string(e, '$.referrer'), '') AS referrer,
+       coalesce(json_extract_string(e, '$.user_agent'), '') AS user_agent,
+       coalesce(json_extract_string(e, '$.ip'), '') AS ip,
+       coalesce(json_extract_string(e, '$.payload'), '') AS props_json,
+       'http' AS source, '' AS source_topic, -1 AS source_partition, CAST(-1 AS BIGINT) AS source_offset,
+       '' AS source_object, CAST(0 AS BIGINT) AS source_row_number, CAST(e AS VARCHAR) AS raw_payload,
+       '' AS ingest_run_id
+FROM checked WHERE request_id IN (SELECT request_id FROM accepted)
 """
 
 REQUEST_VERDICTS_SQL = f"""
@@ -395,3 +442,29 @@ SELECT object_key, etag FROM csv_objects
 WHERE starts_with(object_key, 'events_contract_v1_') AND ends_with(object_key, '.csv')
   AND object_key NOT IN (SELECT object_key FROM ingested_objects WHERE source = 's3' AND bucket = 'events-landing')
 """
+
+
+# Stream messages mapped to raw rows, in DuckDB.
+KAFKA_STREAM_INGEST_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+  FROM stream_messages
+)
+SELECT {_name_uuid_sql("'kafka'", "topic", "CAST(partition AS VARCHAR)", 'CAST("offset" AS VARCHAR)')} AS event_id,
+       coalesce({_parse_time_sql("json_extract_string(value, '$.created_at')")},
+                date_trunc('millisecond', "timestamp")) AS event_time,
+       date_trunc('millisecond', "timestamp") AS received_time,
+       coalesce(json_extract_string(value, '$.user_id'), '') AS user_id,
+       coalesce(json_extract_string(value, '$.session_id'), '') AS session_id,
+       coalesce(json_extract_string(value, '$.device_id'), '') AS device_id,
+       coalesce(json_extract_string(value, '$.type'), '') AS event_type,
+       coalesce(json_extract_string(value, '$.url'), '') AS page_url,
+       coalesce(json_extract_string(value, '$.referrer'), '') AS referrer,
+       coalesce(json_extract_string(value, '$.user_agent'), '') AS user_agent,
+       coalesce(json_extract_string(value, '$.ip'), '') AS ip,
+       coalesce(json_extract_string(value, '$.props'), json_extract_string(value, '$.props_json'),
+                json_extract_string(value, '$.payload'), '{{}}') AS props_json,
+       'kafka' AS source, topic AS source_topic, partition AS source_partition, "offset" AS source_offset,
+       value AS raw_payload
+FROM m WHERE is_object
+"""

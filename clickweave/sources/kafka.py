@@ -41,12 +41,13 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     return reader.load(path)
 
 
-def kafka_to_raw(messages: DataFrame) -> DataFrame:
+def kafka_to_raw(messages: DataFrame, payload_fallback: bool = True) -> DataFrame:
     """Raw rows for messages whose value is a JSON object; other values give no row.
 
     Event time is ``created_at`` parsed best-effort, else the message time.
     Properties come from ``props``, else the text of ``props_json``, else
-    ``payload``, else '{}'. Types are kept as sent. The event id is derived from
+    ``payload`` (producers send their properties there; ``payload_fallback=False``
+    ignores it), else '{}'. Types are kept as sent. The event id is derived from
     topic, partition and offset, so a re-read gives the same id.
     """
     is_object = F.json_object_keys(F.col("value")).isNotNull()
@@ -69,7 +70,8 @@ def kafka_to_raw(messages: DataFrame) -> DataFrame:
         txt("referrer").alias("referrer"),
         txt("user_agent").alias("user_agent"),
         txt("ip").alias("ip"),
-        F.coalesce(m["props"], m["props_json"], m["payload"], F.lit("{}")).alias("props_json"),
+        F.coalesce(m["props"], m["props_json"], m["payload"] if payload_fallback else F.lit(None),
+                   F.lit("{}")).alias("props_json"),
         F.lit("kafka").alias("source"),
         F.col("topic").alias("source_topic"),
         F.col("partition").cast("int").alias("source_partition"),
