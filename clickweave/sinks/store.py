@@ -14,9 +14,9 @@ Two kinds of table:
 
 Nothing is ever deleted by the library; old versions and expired rows become
 invisible, and removing their files is left to the storage's lifecycle rules.
-Files are written range-partitioned by day and time and sorted within each
-file, so a day holding a third of all rows is still written by many tasks and
-scans of a time range skip most row groups.
+Files are clustered by day (spread over a few salted tasks per day) and sorted
+by time within each file, so a day holding a third of all rows is still written
+by several tasks and scans of a time range skip most row groups.
 """
 
 from __future__ import annotations
@@ -44,10 +44,10 @@ TABLE_LAYOUT = {
 class EventStore:
     """Tables of one deployment under ``root`` (a folder every executor can reach)."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_write: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 4):
         self.spark = spark
         self.root = root
-        self.files_per_write = files_per_write
+        self.files_per_day = files_per_day
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -63,12 +63,20 @@ class EventStore:
         return os.path.isdir(p) and any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(p))
 
     def _layout(self, df: DataFrame, table: str) -> DataFrame:
+        """Cluster rows by day and sort them by time within each file.
+
+        Rows are hash-partitioned on the day and a small salt, so one day is
+        written by up to ``files_per_day`` tasks: a day holding a third of all
+        rows is not funnelled into one task, and no sampling pass over the
+        input is needed.
+        """
         time_col, sort_cols = TABLE_LAYOUT.get(table, (None, []))
         if "day" not in df.columns:
             df = df.withColumn("day", event_day(time_col))
         order = ["day"] + [c for c in sort_cols if c in df.columns]
-        n = self.files_per_write or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in order[1:] or ["day"]]), F.lit(self.files_per_day))
+        return (df.repartition(n, F.col("day"), salt).sortWithinPartitions(*order))
 
     # Append tables.
 
