@@ -116,16 +116,18 @@ def _json_int_field(variant: Column, path: str) -> Column:
     return F.when(in_range, whole.cast("int")).otherwise(F.lit(0))
 
 
-def props_fields(props: str | Column = "props_json") -> dict[str, Column]:
-    """Typed properties of an event: title, element id, x and y.
+def props_object(props: str | Column = "props_json") -> Column:
+    """The properties text parsed as a VARIANT (NULL when it is not JSON).
 
-    The text is parsed once as a VARIANT; text that is not a JSON object gives
-    the defaults ('' and 0).
+    Field paths such as ``$.x`` only match inside an object, so arrays and
+    scalars yield the defaults without a separate type check.
     """
     c = F.col(props) if isinstance(props, str) else props
-    v = F.try_parse_json(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    obj = F.when(is_object, v)
+    return F.try_parse_json(c)
+
+
+def props_fields_of(obj: Column) -> dict[str, Column]:
+    """Typed properties of a parsed object: title, element id, x and y ('' and 0 by default)."""
     return {
         "props_event_title": F.coalesce(_json_string_field(obj, "$.event_title"), F.lit("")),
         "props_element_id": F.coalesce(_json_string_field(obj, "$.element_id"), F.lit("")),
@@ -134,6 +136,15 @@ def props_fields(props: str | Column = "props_json") -> dict[str, Column]:
     }
 
 
+def props_fields(props: str | Column = "props_json") -> dict[str, Column]:
+    """Typed properties of an event straight from its text (parses once per field).
+
+    Frames should prefer :func:`clickweave.operators.prepare.extract_props`,
+    which parses the text once per row.
+    """
+    return props_fields_of(props_object(props))
+
+
 def name_uuid(*parts: Column) -> Column:
     """A lower-case name-based UUID (version 3, MD5) of the given lineage.
 

@@ -21,7 +21,8 @@ from clickweave.functions.columns import (
     lit_ts,
     page_path,
     page_query,
-    props_fields,
+    props_fields_of,
+    props_object,
 )
 from clickweave.schemas import PREPARED_COLUMNS
 
@@ -54,8 +55,14 @@ def split_page_url(df: DataFrame, url: str = "page_url") -> DataFrame:
 
 
 def extract_props(df: DataFrame, props: str = "props_json") -> DataFrame:
-    """Typed ``props_event_title``, ``props_element_id``, ``props_x``, ``props_y``."""
-    return df.withColumns(props_fields(props))
+    """Typed ``props_event_title``, ``props_element_id``, ``props_x``, ``props_y``.
+
+    The text is parsed once into a VARIANT column that the four fields read;
+    because four expressions use it, the optimizer keeps it as one computed
+    column instead of repeating the parse in each.
+    """
+    parsed = df.withColumn("__props", props_object(props))
+    return parsed.withColumns(props_fields_of(F.col("__props"))).drop("__props")
 
 
 def latest_wins(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
