@@ -48,8 +48,8 @@ def metric_query(mart: DataFrame, mart_name: str, metrics: Sequence[str | Column
                  limit: int | None = None, order_by: Sequence[Column] | None = None) -> DataFrame:
     """Aggregate named or ad-hoc metrics over a mart.
 
-    ``metrics`` holds names from :data:`METRICS` for the mart, or ad-hoc
-    ``Column`` aggregates (``F.expr("sum(x)").alias(...)`` works for SQL text).
+    ``metrics`` holds names from :data:`METRICS` for the mart, ad-hoc ``Column``
+    aggregates, or SQL aggregate text such as ``"sum(clicks) / sum(views) AS ctr"``.
     Rows are grouped by ``by``; without an explicit order they are ordered by
     the grouping columns. ``limit`` caps the rows, as a chart's row limit does.
     """
@@ -58,6 +58,8 @@ def metric_query(mart: DataFrame, mart_name: str, metrics: Sequence[str | Column
     for m in metrics:
         if isinstance(m, Column):
             aggs.append(m)
+        elif m not in named:
+            aggs.append(F.expr(m))
         else:
             kind, column = named[m]
             aggs.append(_AGGREGATES[kind](column).alias(m))

@@ -121,14 +121,23 @@ def recent_csv_check(raw: DataFrame, as_of: dt.datetime, minutes: int = 30) -> D
                       F.max("received_time").alias("max_received_time"))
 
 
+def newest_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the greatest ``order_col``, newest first, with their ``rank``.
+
+    A top-k: each task keeps its own best ``n`` and only those meet in one
+    place, so the final window ranks at most ``n`` rows.
+    """
+    top = df.orderBy(F.desc(order_col)).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(order_col))).cast("int"))
+
+
 def latest_rows(raw: DataFrame, prep: DataFrame, invalid: DataFrame, kpi: DataFrame, n: int = 5) -> DataFrame:
     """Newest ``n`` rows of raw, prepared, invalid and KPI tables, ranked by their time."""
 
     def newest(df: DataFrame, name: str, time_col, user, etype) -> DataFrame:
-        top = df.select(time_col.alias("row_time"), user.alias("user_id"), etype.alias("event_type")) \
-            .orderBy(F.desc("row_time")).limit(n)
-        rank = F.row_number().over(Window.orderBy(F.desc("row_time"))).cast("int")
-        return top.select(F.lit(name).alias("table_name"), rank.alias("rank"), "row_time", "user_id", "event_type")
+        slim = df.select(time_col.alias("row_time"), user.alias("user_id"), etype.alias("event_type"))
+        return newest_rows(slim, "row_time", n).select(
+            F.lit(name).alias("table_name"), "rank", "row_time", "user_id", "event_type")
 
     none = F.lit(None).cast("string")
     parts = [

@@ -468,3 +468,33 @@ SELECT {_name_uuid_sql("'kafka'", "topic", "CAST(partition AS VARCHAR)", 'CAST("
        value AS raw_payload
 FROM m WHERE is_object
 """
+
+# Contract CSV rows of raw events as the export writes them, in DuckDB.
+EXPORT_CONTRACT_CSV_SQL = """
+SELECT coalesce(event_id, '') AS event_id, coalesce(event_type, '') AS event_type,
+       strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at,
+       strftime(received_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') AS received_at,
+       coalesce(session_id, '') AS session_id, coalesce(user_id, '') AS user_id, coalesce(ip, '') AS ip,
+       coalesce(page_url, '') AS url, coalesce(referrer, '') AS referrer, coalesce(device_id, '') AS device_type,
+       coalesce(user_agent, '') AS user_agent,
+       coalesce(CASE WHEN json_valid(props_json) AND json_type(props_json, '$.element_id') = 'VARCHAR'
+                     THEN json_extract_string(props_json, '$.element_id') END, '') AS element_id,
+       '' AS element_type, '' AS element_text, coalesce(props_json, '') AS payload_json
+FROM raw_events
+"""
+
+# One JSON message per raw event, in DuckDB.
+EXPORT_EVENT_JSON_SQL = """
+SELECT event_id,
+       left(CAST(json_object('type', event_type, 'event_type', event_type, 'url', page_url, 'page_url', page_url,
+                             'session_id', session_id, 'user_id', user_id, 'device_id', device_id,
+                             'device_type', device_id, 'referrer', referrer, 'ip', ip,
+                             'created_at', strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'),
+                             'received_at', strftime(received_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ'),
+                             'user_agent', user_agent) AS VARCHAR), -1)
+       || ',"payload":'
+       || CASE WHEN json_valid(props_json) THEN regexp_replace(props_json, '[\\r\\n]', ' ', 'g')
+               ELSE CAST(to_json(props_json) AS VARCHAR) END
+       || '}' AS message
+FROM raw_events
+"""

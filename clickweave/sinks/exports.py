@@ -42,9 +42,14 @@ def export_contract_csv(raw: DataFrame, path: str, rows_per_file: int = 20000) -
 
 
 def _json_value(text: Column) -> Column:
-    """Compact JSON of ``text`` when it parses, else ``text`` as a JSON string."""
+    """``text`` as JSON when it parses, else ``text`` as a JSON string.
+
+    Valid JSON is embedded as written (key order kept); its line breaks can only
+    be white space between tokens, so they become spaces and every message
+    stays on one line.
+    """
     as_string = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r'^\{"v":(.*)\}$', 1)
-    return F.coalesce(F.to_json(F.try_parse_json(text)), as_string)
+    return F.when(F.try_parse_json(text).isNotNull(), F.regexp_replace(text, "[\r\n]", " ")).otherwise(as_string)
 
 
 def event_messages(raw: DataFrame) -> DataFrame:

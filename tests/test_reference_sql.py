@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickweave.plans import dashboard_runs, jobs, mart_runs
+from clickweave.plans import dashboard_runs, jobs, mart_runs, stream_runs
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (dashboard_runs, "request_totals"), (dashboard_runs, "latency_histogram"), (dashboard_runs, "request_rate"),
     (dashboard_runs, "latency_quantiles"), (dashboard_runs, "error_rates"),
     (jobs, "http_event_errors"), (jobs, "request_verdicts"), (jobs, "discover_new_files"),
+    (jobs, "http_ingest"), (stream_runs, "kafka_stream_ingest"), (stream_runs, "export_contract_csv"),
+    (stream_runs, "export_event_json"),
 ]
 
 
@@ -45,7 +47,7 @@ def con(sf001):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, sf001, con, module, name):
     df = getattr(module, name)(spark, sf001)
-    assert_same(df, con, getattr(module, name.upper() + "_SQL"))
+    assert_same(df, con, getattr(module, name.upper() + "_SQL", None) or getattr(jobs, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", ["kpi_daily", "user_cohorts_daily", "session_quality_daily", "prepare_events"])
