@@ -267,8 +267,10 @@ def refresh_marts(store: EventStore, as_of: dt.datetime, backfill_days: int = 12
     written = None
     if win is not None and win["run"]:
         start, end = win["start_day"], win["end_day"]
-        # Filtering the partition column prunes the scan to the window's day folders.
-        pruned = stored.where(F.col("day").between(lit_day(start), lit_day(end))).select(*PREPARED_COLUMNS)
+        # Filtering the partition column prunes the scan to the window's day folders;
+        # the pruned columns are kept once for the four marts that read them.
+        needed = ["event_time", "user_id", "session_id", "event_type", "page_path", "referrer", "props_json"]
+        pruned = stored.where(F.col("day").between(lit_day(start), lit_day(end))).select(*needed).persist()
         invalid = store.read("invalid_events").drop("day")
         window_days = days_between(store.spark, start, end)
         built = {
@@ -276,14 +278,16 @@ def refresh_marts(store: EventStore, as_of: dt.datetime, backfill_days: int = 12
             "pages_daily": marts.pages_daily(pruned, start, end),
             "session_quality_daily": marts.session_quality_daily(pruned, start, end),
             "referrer_daily": marts.referrer_daily(pruned, start, end),
-            "user_cohorts_daily": marts.user_cohorts_daily(prep, start, end),
+            "user_cohorts_daily": marts.user_cohorts_daily(prep.select("event_time", "user_id"), start, end),
         }
         outs = []
         for name in MART_NAMES:
-            stamped = built[name].withColumn("calculated_at", F.lit(as_of).cast("timestamp"))
+            stamped = built[name].withColumn("calculated_at", F.lit(as_of).cast("timestamp")).persist()
             m = store.replace_days(stamped, name, window_days)
             outs.append(m.where(F.col("rows") > 0).select(F.lit(name).alias("mart"), "day",
-                                                          F.col("rows").alias("row_count")))
+                                                          F.col("rows").alias("row_count")).checkpoint())
+            stamped.unpersist()
+        pruned.unpersist()
         written = outs[0]
         for o in outs[1:]:
             written = written.unionByName(o)

@@ -14,9 +14,9 @@ Two kinds of table:
 
 Nothing is ever deleted by the library; old versions and expired rows become
 invisible, and removing their files is left to the storage's lifecycle rules.
-Files are clustered by day (spread over a few salted tasks per day) and sorted
-by time within each file, so a day holding a third of all rows is still written
-by several tasks and scans of a time range skip most row groups.
+Files are clustered by day with a rebalance (adaptive execution splits a day
+holding a large share of the rows over several tasks) and sorted by time within
+each file, so scans of a time range skip most row groups.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.columns import event_day, lit_ts
 
+# Day-versioned tables small enough to keep each version in one folder (marts):
+# one file per refresh instead of one per day; readers still prune by version.
+WHOLE_VERSION_TABLES = {"kpi_daily", "pages_daily", "session_quality_daily", "referrer_daily",
+                        "user_cohorts_daily"}
+
 # Columns each table is sorted by within a day, and the time column its day comes from.
 TABLE_LAYOUT = {
     "raw_events": ("event_time", ["event_time", "user_id", "session_id"]),
@@ -44,10 +49,9 @@ TABLE_LAYOUT = {
 class EventStore:
     """Tables of one deployment under ``root`` (a folder every executor can reach)."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 4):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.files_per_day = files_per_day
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -65,18 +69,18 @@ class EventStore:
     def _layout(self, df: DataFrame, table: str) -> DataFrame:
         """Cluster rows by day and sort them by time within each file.
 
-        Rows are hash-partitioned on the day and a small salt, so one day is
-        written by up to ``files_per_day`` tasks: a day holding a third of all
-        rows is not funnelled into one task, and no sampling pass over the
-        input is needed.
+        The rebalance hint clusters rows by day and lets adaptive execution
+        split a day that holds a large share of the rows over several tasks
+        and pack small days together, so files come out neither skewed nor
+        tiny, without a sampling pass over the input.
         """
         time_col, sort_cols = TABLE_LAYOUT.get(table, (None, []))
         if "day" not in df.columns:
             df = df.withColumn("day", event_day(time_col))
         order = ["day"] + [c for c in sort_cols if c in df.columns]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in order[1:] or ["day"]]), F.lit(self.files_per_day))
-        return (df.repartition(n, F.col("day"), salt).sortWithinPartitions(*order))
+        if table in WHOLE_VERSION_TABLES:
+            return df.hint("rebalance").sortWithinPartitions(*order)
+        return df.hint("rebalance", "day").sortWithinPartitions(*order)
 
     # Append tables.
 
@@ -161,9 +165,14 @@ class EventStore:
         version = version or self.next_version(table)
         laid = self._layout(df, table).withColumn("version", F.lit(version).cast("bigint"))
         self._remember_schema(table, laid)
-        laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table))
-        written = self._read_files(table).where(F.col("version") == version) \
-            .groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        parts = ["version"] if table in WHOLE_VERSION_TABLES else ["day", "version"]
+        laid.write.mode("append").partitionBy(*parts).parquet(self.path(table))
+        if df.is_cached:
+            # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
+            written = self._layout(df, table).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        else:
+            written = self._read_files(table).where(F.col("version") == version) \
+                .groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
         manifest = (days.select("day").distinct().join(written, "day", "left")
                     .select("day", F.lit(version).cast("bigint").alias("version"),
                             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
