@@ -208,16 +208,21 @@ def prepare_increment(store: EventStore, valid: DataFrame, as_of: dt.datetime, d
     """
     last_ts = store.cursor(PIPELINE_PREPARE)
     upper = as_of - dt.timedelta(seconds=delay_seconds)
-    batch = prepare_events(incremental_slice(valid, "cleaned_time", last_ts, as_of, delay_seconds), as_of)
-    batch = batch.checkpoint()
+    # The slice bounds are literals, so recomputing the batch from its lineage
+    # (after a lost executor) gives the same rows; persisting only saves work.
+    batch = prepare_events(incremental_slice(valid, "cleaned_time", last_ts, as_of, delay_seconds), as_of).persist()
     merge_into_prepared(store, batch)
     store.set_cursor(PIPELINE_PREPARE, max(upper, last_ts))
     return batch
 
 
 def merge_into_prepared(store: EventStore, batch: DataFrame) -> None:
-    """Merge prepared rows into the day-versioned prepared table, latest version per key winning."""
-    touched = day_list(batch).checkpoint()
+    """Merge prepared rows into the day-versioned prepared table, latest version per key winning.
+
+    The merged rows go to a new version, so reading the current version while
+    writing needs no intermediate copy.
+    """
+    touched = day_list(batch).persist()
     try:
         existing = store.read_current("prepared_events").join(F.broadcast(touched), "day", "left_semi")
         existing = existing.select(*PREPARED_COLUMNS)
@@ -229,8 +234,8 @@ def merge_into_prepared(store: EventStore, batch: DataFrame) -> None:
                          .withColumn("prepared_time", F.col("_version.prepared_time"))
                          .withColumn("cleaned_time", F.col("_version.cleaned_time")),
                          ["dedup_key"], "_version").drop("_version").select(*PREPARED_COLUMNS)
-    merged = merged.checkpoint()
     store.replace_days(merged, "prepared_events", touched)
+    touched.unpersist()
 
 
 def incremental_prepare(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, delay_seconds: int = 10) -> DataFrame:

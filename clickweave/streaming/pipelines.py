@@ -64,15 +64,18 @@ def stream_prepare(raw_stream: DataFrame, store: EventStore, checkpoint: str, as
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_events(batch).checkpoint()
+        valid = valid_events(batch).persist()
         if valid.isEmpty():
+            valid.unpersist()
             return
-        touched = _merge_prepared(store, valid, as_of).checkpoint()
+        touched = _merge_prepared(store, valid, as_of).persist()
         if with_session_metrics:
             current = store.read_current("prepared_events").join(F.broadcast(touched), "day", "left_semi")
             metrics = session_metrics_5m(current.drop("day"))
             metric_days = metrics.select(F.to_date("window_start").alias("day")).union(touched).distinct()
             store.replace_days(metrics, "session_metrics_5m", metric_days)
+        touched.unpersist()
+        valid.unpersist()
 
     writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 minutes")
