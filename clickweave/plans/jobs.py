@@ -19,7 +19,14 @@ from clickweave.functions.columns import lit_day
 from clickweave.operators import marts
 from clickweave.operators.prepare import incremental_slice, latest_wins, prepare_events
 from clickweave.operators.validate import invalid_events, valid_events
-from clickweave.schemas import HTTP_ALLOWED_KEYS, MART_NAMES, PIPELINE_MARTS, PIPELINE_PREPARE, PREPARED_COLUMNS
+from clickweave.schemas import (
+    HTTP_ALLOWED_KEYS,
+    MART_NAMES,
+    PIPELINE_MARTS,
+    PIPELINE_PREPARE,
+    PREPARED_COLUMNS,
+    RAW_COLUMNS,
+)
 from clickweave.sinks.store import EventStore, day_list, days_between
 from clickweave.sources import csv as csv_source
 from clickweave.sources import http as http_source
@@ -86,13 +93,29 @@ def discover_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          CSV_SOURCE, CSV_BUCKET)
 
 
+def ingest_http_batch(store: EventStore, requests: DataFrame) -> DataFrame:
+    """Append the raw rows of accepted requests that the raw table does not hold yet.
+
+    Event ids derive from request id and position, so a rerun of the same
+    requests finds every id already stored and appends nothing. The lookup is
+    a join on (day, event_id), so only the days the batch touches are read.
+    """
+    raw = http_to_raw(requests).withColumn("day", F.to_date("event_time")).persist()
+    fresh = raw
+    if store.has_table("raw_events"):
+        stored = store.read("raw_events").where(F.col("source") == "http").select("day", "event_id")
+        fresh = raw.join(stored, ["day", "event_id"], "left_anti")
+    store.append(fresh, "raw_events")
+    raw.unpersist()
+    return fresh.drop("day")
+
+
 def http_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of the events of accepted HTTP requests, appended to the raw table."""
     prepare_session(spark)
     store = new_store(spark, "http_ingest")
-    raw = http_to_raw(read_table(spark, tables_dir, "event_requests"))
-    store.append(raw, "raw_events")
-    return store.read("raw_events").select(*raw.columns)
+    ingest_http_batch(store, read_table(spark, tables_dir, "event_requests"))
+    return store.read("raw_events").select(*RAW_COLUMNS)
 
 
 def unified_raw(spark: SparkSession, tables_dir: str, as_of: dt.datetime, store: EventStore | None = None) -> DataFrame:

@@ -56,15 +56,16 @@ class EventStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def _exists(self, table: str) -> bool:
-        p = self.path(table)
-        if "://" in p:
+    def has_table(self, table: str) -> bool:
+        """Whether ``table`` has been written (possibly with no rows)."""
+        schemas = os.path.join(self.root, "_schemas", table)
+        if "://" in schemas:
             try:
-                self.spark.read.parquet(p).schema
+                self.spark.read.parquet(schemas).schema
                 return True
             except Exception:
                 return False
-        return os.path.isdir(p) and any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(p))
+        return os.path.isdir(schemas)
 
     def _layout(self, df: DataFrame, table: str) -> DataFrame:
         """Cluster rows by day and sort them by time within each file.

@@ -148,3 +148,12 @@ def test_channel_kpi_daily_law(spark, sf0001, name):
     invalid = validate.invalid_events(unified).count()
     assert prepared.count() + removed + invalid == unified.count()
     assert kpi.agg(F.sum("events")).first()[0] == prepared.count()
+
+
+def test_http_rerun_writes_nothing_new(spark, sf0001):
+    store = jobs.new_store(spark, "http-rerun")
+    requests = read_table(spark, sf0001, "event_requests")
+    first = jobs.ingest_http_batch(store, requests).count()
+    second = jobs.ingest_http_batch(store, requests).count()
+    assert first > 0 and second == 0
+    assert store.read("raw_events").count() == first
