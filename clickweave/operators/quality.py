@@ -201,3 +201,54 @@ def table_sizes(spark, tables_dir: str, names=STORE_TABLES) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.withColumn("size", readable_size("bytes"))
+
+
+def source_quality_daily(raw: DataFrame, valid: DataFrame, prep: DataFrame) -> DataFrame:
+    """Per arrival day and source channel: deliveries, rejected rows and removed redeliveries.
+
+    ``raw_rows`` counts deliveries received that day; ``invalid_rows`` those
+    failing the table-level check; ``redeliveries`` the valid rows that
+    deduplication removed (valid rows minus prepared rows of that arrival day
+    and source, where a prepared row's arrival day is that of its kept copy).
+    Three one-pass aggregates are joined on (day, source), which has one row per
+    day and channel.
+    """
+    keys = [event_day("received_time").alias("day"), F.col("source")]
+    r = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))
+    v = valid.groupBy(event_day("cleaned_time").alias("day"), "source").agg(F.count(F.lit(1)).alias("valid_rows"))
+    p = prep.groupBy(event_day("cleaned_time").alias("day"), "source").agg(F.count(F.lit(1)).alias("prepared_rows"))
+    out = r.join(v, ["day", "source"], "left").join(p, ["day", "source"], "left").fillna(0)
+    return out.select(
+        "day", "source", "raw_rows",
+        (F.col("raw_rows") - F.col("valid_rows")).alias("invalid_rows"),
+        (F.col("valid_rows") - F.col("prepared_rows")).alias("redeliveries"),
+        F.when(F.col("raw_rows") == 0, F.lit(0.0))
+        .otherwise((F.col("raw_rows") - F.col("valid_rows")) / F.col("raw_rows")).alias("invalid_share"),
+    ).orderBy("day", "source")
+
+
+# Arrival delay classes (upper bounds in seconds), from near real time to the
+# 100-day backfill horizon; a negative delay means the client clock runs ahead.
+DELAY_BUCKETS = [("0_negative", 0), ("1_under_1m", 60), ("2_under_1h", 3600), ("3_under_1d", 86400),
+                 ("4_under_7d", 7 * 86400), ("5_under_30d", 30 * 86400), ("6_under_100d", 100 * 86400)]
+
+
+def arrival_delay_profile(raw: DataFrame) -> DataFrame:
+    """How late deliveries arrive, per source: counts per delay class and their share.
+
+    Delay is arrival time minus event time in whole seconds. The profile shows
+    how long a stream would have to wait (its watermark) to drop no event.
+    """
+    delay = F.unix_seconds(F.col("received_time")) - F.unix_seconds(F.col("event_time"))
+    bucket = F.when(delay < 0, F.lit(DELAY_BUCKETS[0][0]))
+    for name, bound in DELAY_BUCKETS[1:]:
+        bucket = bucket.when(delay < bound, F.lit(name))
+    bucket = bucket.otherwise(F.lit("7_100d_or_more"))
+    counts = raw.groupBy("source", bucket.alias("delay_class")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(delay).alias("max_delay_sec"))
+    totals = raw.groupBy("source").agg(F.count(F.lit(1)).alias("source_rows"))
+    # One row per source channel: a bounded broadcast.
+    return (counts.join(F.broadcast(totals), "source")
+            .select("source", "delay_class", "rows", (F.col("rows") / F.col("source_rows")).alias("share"),
+                    "max_delay_sec")
+            .orderBy("source", "delay_class"))

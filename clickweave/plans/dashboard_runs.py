@@ -784,3 +784,42 @@ SELECT to_timestamp(floor(epoch(ts) / 60) * 60) AS interval_start,
        count_if(status BETWEEN 400 AND 499) / 60.0 AS rate_4xx, count_if(status BETWEEN 500 AND 599) / 60.0 AS rate_5xx
 FROM request_log GROUP BY 1
 """
+
+
+def source_quality_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per arrival day and channel: deliveries, rejected rows and removed redeliveries."""
+    ev = load_events(spark, tables_dir, as_of)
+    return quality.source_quality_daily(ev.raw, ev.valid, ev.prepared)
+
+
+SOURCE_QUALITY_DAILY_SQL = EVENT_CTES + """,
+r AS (SELECT CAST(received_time AT TIME ZONE 'UTC' AS DATE) AS day, source, count(*) AS raw_rows FROM raw_events GROUP BY 1, 2),
+v AS (SELECT CAST(cleaned_time AT TIME ZONE 'UTC' AS DATE) AS day, source, count(*) AS valid_rows FROM valid GROUP BY 1, 2),
+p AS (SELECT CAST(cleaned_time AT TIME ZONE 'UTC' AS DATE) AS day, source, count(*) AS prepared_rows FROM prepared GROUP BY 1, 2)
+SELECT r.day, r.source, r.raw_rows::BIGINT AS raw_rows, (r.raw_rows - coalesce(v.valid_rows, 0))::BIGINT AS invalid_rows,
+       (coalesce(v.valid_rows, 0) - coalesce(p.prepared_rows, 0))::BIGINT AS redeliveries,
+       CASE WHEN r.raw_rows = 0 THEN 0.0 ELSE (r.raw_rows - coalesce(v.valid_rows, 0)) / r.raw_rows END AS invalid_share
+FROM r LEFT JOIN v ON r.day = v.day AND r.source = v.source LEFT JOIN p ON r.day = p.day AND r.source = p.source
+"""
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late deliveries arrive, per source channel, in delay classes."""
+    prepare_session(spark)
+    return quality.arrival_delay_profile(read_table(spark, tables_dir, "raw_events"))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT source, CAST(floor(epoch(received_time)) - floor(epoch(event_time)) AS BIGINT) AS delay FROM raw_events
+),
+b AS (
+  SELECT source, delay, CASE WHEN delay < 0 THEN '0_negative' WHEN delay < 60 THEN '1_under_1m'
+    WHEN delay < 3600 THEN '2_under_1h' WHEN delay < 86400 THEN '3_under_1d' WHEN delay < 604800 THEN '4_under_7d'
+    WHEN delay < 2592000 THEN '5_under_30d' WHEN delay < 8640000 THEN '6_under_100d' ELSE '7_100d_or_more' END AS delay_class
+  FROM d
+)
+SELECT source, delay_class, count(*)::BIGINT AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY source) AS share, max(delay) AS max_delay_sec
+FROM b GROUP BY 1, 2
+"""

@@ -35,7 +35,8 @@ CASES = [
     (dashboard_runs, "latency_quantiles"), (dashboard_runs, "error_rates"),
     (jobs, "http_event_errors"), (jobs, "request_verdicts"), (jobs, "discover_new_files"),
     (jobs, "http_ingest"), (stream_runs, "kafka_stream_ingest"), (stream_runs, "export_contract_csv"),
-    (stream_runs, "export_event_json"),
+    (stream_runs, "export_event_json"), (dashboard_runs, "source_quality_daily"),
+    (dashboard_runs, "arrival_delay_profile"),
 ]
 
 
