@@ -50,7 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = sc.getCheckpointDir()
+    if not found:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # Named in the session but not yet applied to the context: apply it so
+            # that DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(configured)
+            found = sc.getCheckpointDir() or configured
     if found:
         if found.startswith("file:"):
             found = found[len("file:"):]
