@@ -253,3 +253,23 @@ def days_between(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
 
 def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[c for c in cols if c in df.columns])
+
+
+# Tables whose days are rewritten as a whole; the others are append-only.
+DAY_VERSIONED_TABLES = {"prepared_events", "session_metrics_5m"} | WHOLE_VERSION_TABLES
+
+
+def write_table(df: DataFrame, name: str, store: EventStore, days: DataFrame | None = None) -> None:
+    """Write ``df`` into table ``name`` of ``store`` by the table's kind.
+
+    Append tables get the rows added; day-versioned tables get the days of
+    ``df`` (or the given ``days``) replaced.
+    """
+    if name in DAY_VERSIONED_TABLES:
+        time_col = TABLE_LAYOUT.get(name, ("event_time", []))[0]
+        if days is None:
+            days = df.select(event_day(time_col).alias("day")).distinct() if "day" not in df.columns \
+                else df.select("day").distinct()
+        store.replace_days(df, name, days)
+    else:
+        store.append(df, name)
