@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import is_allowed_type, text
-from clickweave.schemas import INVALID_COLUMNS, RAW_COLUMNS, VALID_COLUMNS, VALIDATION_ERROR_CODE
+from clickweave.schemas import INVALID_COLUMNS, VALID_COLUMNS, VALIDATION_ERROR_CODE
 
 
 def passes_check() -> Column:
@@ -58,9 +58,3 @@ def invalid_events(raw: DataFrame) -> DataFrame:
         .withColumn("error_message", error_message())
         .select(*INVALID_COLUMNS)
     )
-
-
-def split_raw(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides of the check over one input."""
-    raw = raw.select(*RAW_COLUMNS)
-    return valid_events(raw), invalid_events(raw)

@@ -337,11 +337,6 @@ def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return written
 
 
-def read_mart(store: EventStore, name: str) -> DataFrame:
-    """Current rows of a stored mart."""
-    return store.read_current(name)
-
-
 # HTTP contract checks.
 
 def request_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

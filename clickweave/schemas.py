@@ -84,14 +84,6 @@ HTTP_ALLOWED_KEYS = [
     "props_json", "payload_json", "device_id",
 ]
 
-# Text fields read from a stream message.
-STREAM_TEXT_FIELDS = [
-    "type", "url", "event_type", "page_url", "session_id", "user_id", "device_id",
-    "device_type", "referrer", "ip", "created_at", "received_at", "user_agent",
-    "props_json",
-]
-
+# Cursor names of the pipelines that keep one.
 PIPELINE_PREPARE = "prepare_events"
 PIPELINE_MARTS = "analytics_marts"
-PIPELINE_CSV = "csv_ingest"
-PIPELINE_SESSION_METRICS = "session_metrics"

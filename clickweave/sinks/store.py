@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -251,10 +250,6 @@ def days_between(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 
 
-def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in cols if c in df.columns])
-
-
 # Tables whose days are rewritten as a whole; the others are append-only.
 DAY_VERSIONED_TABLES = {"prepared_events", "session_metrics_5m"} | WHOLE_VERSION_TABLES
 

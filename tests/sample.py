@@ -63,9 +63,3 @@ def ten_event_rows() -> list[dict]:
 def raw_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], RAW_SCHEMA)
 
-
-def write_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> str:
-    """Store frames as ``<folder>/<name>.parquet``, the layout the jobs read."""
-    for name, df in tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    return folder

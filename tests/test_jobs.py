@@ -12,10 +12,9 @@ from clickweave.config import new_run_dir
 from clickweave.operators import marts, prepare, validate
 from clickweave.plans import jobs, stream_runs
 from clickweave.schemas import PREPARED_COLUMNS
-from clickweave.sinks.store import EventStore
 from clickweave.sources.tables import read_table
 from clickweave.streaming.pipelines import stream_ingest, stream_prepare
-from tests.sample import SAMPLE_AS_OF, raw_frame, raw_row, ten_event_rows, write_tables
+from tests.sample import SAMPLE_AS_OF, raw_frame, raw_row, ten_event_rows
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 6, 1, tzinfo=UTC)
@@ -157,3 +156,29 @@ def test_http_rerun_writes_nothing_new(spark, sf0001):
     second = jobs.ingest_http_batch(store, requests).count()
     assert first > 0 and second == 0
     assert store.read("raw_events").count() == first
+
+
+def test_write_table_appends_or_replaces_by_kind(spark):
+    from clickweave.sinks.store import write_table
+
+    store = jobs.new_store(spark, "write-table")
+    raw = raw_frame(spark, ten_event_rows())
+    write_table(raw, "raw_events", store)
+    write_table(raw, "raw_events", store)
+    assert store.read("raw_events").count() == 20
+    prep = prepare.prepare_events(validate.valid_events(raw), SAMPLE_AS_OF)
+    write_table(prep, "prepared_events", store)
+    write_table(prep, "prepared_events", store)
+    assert store.read_current("prepared_events").count() == 10
+
+
+def test_event_stream_reader_reads_stored_message_frames(spark, sf0001):
+    from clickweave.sources.kafka import kafka_to_raw, read_event_stream
+
+    messages = read_table(spark, sf0001, "stream_messages")
+    folder = new_run_dir(spark, "messages")
+    messages.write.parquet(os.path.join(folder, "in"))
+    stream = read_event_stream(spark, "parquet", schema=messages.schema, path=os.path.join(folder, "in"))
+    q = kafka_to_raw(stream).writeStream.format("memory").queryName("stream_raw").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("stream_raw").count() == kafka_to_raw(messages).count() > 0
