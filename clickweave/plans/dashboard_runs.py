@@ -615,6 +615,16 @@ UNION ALL SELECT 'user_cohorts_daily', count(*) FROM cohorts
 """
 
 
+# Rows per mart and day written by a refresh over the window, in DuckDB.
+REFRESH_MARTS_SQL = MART_CTES + """
+SELECT 'kpi_daily' AS mart, day, count(*)::BIGINT AS row_count FROM kpi GROUP BY day
+UNION ALL SELECT 'pages_daily', day, count(*) FROM pages GROUP BY day
+UNION ALL SELECT 'session_quality_daily', day, count(*) FROM quality GROUP BY day
+UNION ALL SELECT 'referrer_daily', day, count(*) FROM refs GROUP BY day
+UNION ALL SELECT 'user_cohorts_daily', day, count(*) FROM cohorts GROUP BY day
+"""
+
+
 def freshness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest arrival in raw events and latest prepared event, with their age."""
     ev = load_events(spark, tables_dir, as_of)

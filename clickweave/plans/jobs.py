@@ -525,3 +525,58 @@ SELECT event_id,
        || '}' AS message
 FROM raw_events
 """
+
+# Stored raw table read back with its day partition, in DuckDB.
+WRITE_EVENT_TABLES_SQL = """
+SELECT event_id, event_time, received_time, user_id, session_id, source, source_offset, source_row_number,
+       CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
+FROM raw_events
+"""
+
+# Raw rows that survive 30 days of retention at the default instant, in DuckDB.
+APPLY_RETENTION_SQL = """
+SELECT event_id, event_time, received_time, user_id, session_id, source, source_object, source_row_number,
+       source_offset
+FROM raw_events WHERE event_time > TIMESTAMPTZ '2026-06-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+
+# Preparation of the valid rows cleaned after the stored cursor, in DuckDB.
+INCREMENTAL_PREPARE_SQL = """
+WITH cursor AS (
+  SELECT coalesce(max(last_ts) FILTER (WHERE pipeline = 'prepare_events'), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS last_ts
+  FROM etl_state
+),
+valid AS (
+  SELECT r.*, r.received_time AS cleaned_time FROM raw_events r, cursor c
+  WHERE coalesce(user_id, '') <> '' AND coalesce(session_id, '') <> '' AND coalesce(page_url, '') <> ''
+    AND event_type IN ('click', 'view', 'purchase', 'signup', 'login', 'logout')
+    AND r.received_time > c.last_ts AND r.received_time <= TIMESTAMPTZ '2026-06-01 00:00:00+00' - INTERVAL 10 SECOND
+),
+keyed AS (
+  SELECT *, CASE source
+              WHEN 'kafka' THEN concat_ws(':', source_topic, CAST(source_partition AS VARCHAR), CAST(source_offset AS VARCHAR))
+              WHEN 'csv' THEN concat_ws(':', source_object, CAST(source_row_number AS VARCHAR))
+              ELSE event_id END AS dedup_key
+  FROM valid
+),
+dedup AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY dedup_key ORDER BY cleaned_time DESC, event_id DESC, event_time DESC,
+      user_id DESC, session_id DESC, device_id DESC, event_type DESC, page_url DESC, referrer DESC,
+      user_agent DESC, ip DESC, props_json DESC, source DESC, source_topic DESC, source_partition DESC,
+      source_offset DESC, source_object DESC, source_row_number DESC, ingest_run_id DESC) = 1
+),
+p AS (SELECT *, CASE WHEN json_valid(props_json) THEN props_json END AS pj FROM dedup)
+SELECT dedup_key, event_time, user_id, session_id, event_type, page_url,
+       split_part(page_url, '?', 1) AS page_path,
+       CASE WHEN strpos(page_url, '?') > 0 THEN substr(page_url, strpos(page_url, '?') + 1) ELSE '' END AS page_query,
+       cleaned_time,
+       coalesce(CASE WHEN json_type(pj, '$.event_title') = 'VARCHAR' THEN json_extract_string(pj, '$.event_title') END, '') AS props_event_title,
+       coalesce(CASE WHEN json_type(pj, '$.element_id') = 'VARCHAR' THEN json_extract_string(pj, '$.element_id') END, '') AS props_element_id,
+       coalesce(CASE WHEN trunc(TRY_CAST(json_extract_string(pj, '$.x') AS DOUBLE)) BETWEEN -2147483648 AND 2147483647
+                     THEN CAST(trunc(TRY_CAST(json_extract_string(pj, '$.x') AS DOUBLE)) AS INTEGER) END, 0) AS props_x,
+       coalesce(CASE WHEN trunc(TRY_CAST(json_extract_string(pj, '$.y') AS DOUBLE)) BETWEEN -2147483648 AND 2147483647
+                     THEN CAST(trunc(TRY_CAST(json_extract_string(pj, '$.y') AS DOUBLE)) AS INTEGER) END, 0) AS props_y,
+       TIMESTAMPTZ '2026-06-01 00:00:00+00' AS prepared_time
+FROM p
+"""

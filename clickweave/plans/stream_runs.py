@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT_AS_OF, as_utc, new_run_dir, prepare_session
+from clickweave.plans.event_store import EVENT_CTES
 from clickweave.plans.jobs import new_store
+from clickweave.plans.mart_runs import SESSION_METRICS_5M_SQL
 from clickweave.sinks import exports
 from clickweave.sources import csv as csv_source
 from clickweave.sources.tables import read_table, table_path
@@ -61,6 +63,12 @@ def stream_prepare_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
         "props_x", "props_y")
 
 
+# The stream's final prepared rows equal a batch preparation, in DuckDB.
+STREAM_PREPARE_SQL = EVENT_CTES + """
+SELECT dedup_key, event_time, user_id, session_id, event_type, page_path, page_query, props_x, props_y FROM prepared
+"""
+
+
 def stream_session_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Keep five-minute session metrics current from the prepared stream."""
     store = _prepared_stream(spark, tables_dir, as_of, True)
@@ -69,6 +77,10 @@ def stream_session_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
         "signups", "logouts", "uniq_pages")
 
 
+# The stream's final session metrics equal the batch metrics, in DuckDB.
+STREAM_SESSION_METRICS_SQL = SESSION_METRICS_5M_SQL
+
+
 def export_contract_csv(spark: SparkSession, tables_dir: str, rows_per_file: int = 20000) -> DataFrame:
     """Export raw events as contract CSV files and return the files read back through the CSV reader."""
     prepare_session(spark)

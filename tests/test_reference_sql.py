@@ -36,7 +36,8 @@ CASES = [
     (jobs, "http_event_errors"), (jobs, "request_verdicts"), (jobs, "discover_new_files"),
     (jobs, "http_ingest"), (stream_runs, "kafka_stream_ingest"), (stream_runs, "export_contract_csv"),
     (stream_runs, "export_event_json"), (dashboard_runs, "source_quality_daily"),
-    (dashboard_runs, "arrival_delay_profile"),
+    (dashboard_runs, "arrival_delay_profile"), (jobs, "write_event_tables"), (jobs, "incremental_prepare"),
+    (dashboard_runs, "refresh_marts"), (stream_runs, "stream_prepare"), (stream_runs, "stream_session_metrics"),
 ]
 
 
@@ -45,9 +46,13 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+RUNS = {"refresh_marts": jobs.refresh_marts_job, "stream_prepare": stream_runs.stream_prepare_run,
+        "apply_retention": jobs.retention}
+
+
+@pytest.mark.parametrize("module,name", CASES + [(jobs, "apply_retention")], ids=[n for _, n in CASES] + ["apply_retention"])
 def test_matches_reference_sql(spark, sf001, con, module, name):
-    df = getattr(module, name)(spark, sf001)
+    df = RUNS[name](spark, sf001) if name in RUNS else getattr(module, name)(spark, sf001)
     assert_same(df, con, getattr(module, name.upper() + "_SQL", None) or getattr(jobs, name.upper() + "_SQL"))
 
 
