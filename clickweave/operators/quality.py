@@ -103,11 +103,16 @@ def ingest_rate(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def invalid_percent_today(raw: DataFrame, invalid: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Invalid rows as a percent of raw rows received since midnight; NULL when none arrived."""
+    """Invalid rows as a percent of raw rows received since midnight; NULL when none arrived.
+
+    Both tables' rows of the day are tagged and counted in one aggregation.
+    """
     midnight = lit_ts(dt.datetime.combine(as_of.date(), dt.time(0), tzinfo=dt.timezone.utc))
-    total = raw.where(F.col("received_time") >= midnight).agg(F.count(F.lit(1)).alias("total_today"))
-    inv = invalid.where(F.col("received_time") >= midnight).agg(F.count(F.lit(1)).alias("invalid_today"))
-    return inv.crossJoin(total).select(
+    tagged = (raw.where(F.col("received_time") >= midnight).select(F.lit(False).alias("is_invalid"))
+              .unionByName(invalid.where(F.col("received_time") >= midnight).select(F.lit(True).alias("is_invalid"))))
+    counts = tagged.agg(F.count_if(F.col("is_invalid")).alias("invalid_today"),
+                        F.count_if(~F.col("is_invalid")).alias("total_today"))
+    return counts.select(
         "invalid_today", "total_today",
         F.when(F.col("total_today") > 0,
                F.bround(F.lit(100.0) * F.col("invalid_today") / F.col("total_today"), 2)).alias("invalid_percent"))

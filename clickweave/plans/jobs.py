@@ -57,6 +57,7 @@ def ingest_csv_batch(store: EventStore, listing: DataFrame, run_id: str, as_of:
     """
     keys = listing.select("object_key", "etag")
     new = csv_source.discover_new_files(keys, store.read_plain("ingested_objects"), source, bucket, prefix)
+    # Materialised: once the ledger is appended, recomputing the anti join would find nothing new.
     new = new.checkpoint()
     files = listing.join(new.select("object_key"), "object_key", "left_semi")
     raw = csv_source.csv_to_raw(csv_source.read_contract_csv(files), run_id, as_of)
