@@ -117,8 +117,10 @@ def read_contract_csv(files: DataFrame) -> DataFrame:
     ``files`` has ``object_key`` and ``content``. The header is skipped, empty
     fields are NULL and blank lines are not records.
     """
-    return files.select("object_key", "content").mapInPandas(_file_parser(list(CSV_COLUMNS), _BATCH_ROWS),
-                                                              PARSED_SCHEMA)
+    # Spread the files over tasks by key: parsing is the costly step, and a
+    # listing often arrives as few partitions holding many files.
+    spread = files.select("object_key", "content").repartition("object_key")
+    return spread.mapInPandas(_file_parser(list(CSV_COLUMNS), _BATCH_ROWS), PARSED_SCHEMA)
 
 
 def csv_to_raw(records: DataFrame, run_id: str, as_of: dt.datetime) -> DataFrame:
