@@ -93,18 +93,38 @@ def incremental_slice(df: DataFrame, ts_col: str, last_ts: dt.datetime | Column,
     return df.where((F.col(ts_col) > low) & (F.col(ts_col) <= lit_ts(upper)))
 
 
-def prepare_events(valid: DataFrame, prepared_time: dt.datetime) -> DataFrame:
+# Columns each enrichment is derived from.
+DERIVED_FROM = {"page_path": "page_url", "page_query": "page_url", "props_event_title": "props_json",
+                "props_element_id": "props_json", "props_x": "props_json", "props_y": "props_json"}
+
+
+def prepare_events(valid: DataFrame, prepared_time: dt.datetime, columns: Sequence[str] | None = None) -> DataFrame:
     """Deduplicate valid events by delivery identity and enrich them.
 
     One row per ``dedup_key``, the latest ``cleaned_time`` winning. Paths and
     typed properties are computed after the deduplication, so the JSON is parsed
     once per surviving row. ``prepared_time`` is the processing instant of the
     run, which versions the row in the prepared table.
+
+    ``columns`` names the prepared columns a consumer needs; only those (and
+    what they derive from) are read and carried through the shuffle. Between
+    deliveries tied on ``cleaned_time`` the greatest ``event_id`` wins, then the
+    greatest carried columns, so the pick is deterministic either way.
     """
-    checked = valid.where(is_allowed_type("event_type"))
-    deduped = latest_wins(with_dedup_key(checked), ["dedup_key"], "cleaned_time")
-    enriched = extract_props(split_page_url(deduped.withColumn("prepared_time", lit_ts(prepared_time))))
-    return enriched.select(*PREPARED_COLUMNS)
+    checked = with_dedup_key(valid.where(is_allowed_type("event_type")))
+    if columns is None:
+        wanted = list(PREPARED_COLUMNS)
+    else:
+        wanted = [c for c in PREPARED_COLUMNS if c in set(columns) | {"dedup_key", "cleaned_time", "event_id"}]
+    bases = {DERIVED_FROM.get(c, c) for c in wanted}
+    carried = [c for c in checked.columns if c in bases and c != "dedup_key"]
+    deduped = latest_wins(checked.select("dedup_key", *carried), ["dedup_key"], "cleaned_time")
+    out = deduped.withColumn("prepared_time", lit_ts(prepared_time))
+    if "page_url" in carried:
+        out = split_page_url(out)
+    if "props_json" in carried:
+        out = extract_props(out)
+    return out.select(*[c for c in wanted if c in out.columns])
 
 
 def window_start_5m(col: str = "event_time") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.config import DEFAULT_AS_OF, prepare_session
 from clickweave.operators import charts, dashboards, marts, quality, telemetry
-from clickweave.plans.event_store import EVENT_CTES, EventFrames, load_events
+from clickweave.plans.event_store import EVENT_CTES, MART_COLUMNS, EventFrames, load_events
 from clickweave.sources.tables import read_table
 
 
@@ -82,7 +82,7 @@ cohorts AS (
 
 def dau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily active users for the last 30 days, from the KPI mart."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return dashboards.dau(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -91,7 +91,7 @@ DAU_SQL = MART_CTES + "SELECT day, users::BIGINT AS dau FROM kpi WHERE day >= DA
 
 def ctr_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily views, clicks and click-to-view ratio for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return dashboards.ctr_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -102,7 +102,7 @@ FROM kpi WHERE day >= DATE '2026-05-02'"""
 
 def conversion_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily clicks, purchases and purchases per view for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return dashboards.conversion_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -113,7 +113,7 @@ FROM kpi WHERE day >= DATE '2026-05-02'"""
 
 def invalid_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily event count, invalid count and invalid share for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return dashboards.invalid_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -124,7 +124,7 @@ FROM kpi WHERE day >= DATE '2026-05-02'"""
 
 def session_duration_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sessions, mean and upper-median duration and bounce rate per day, from the session mart."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["session_quality_daily"])
     return dashboards.session_duration_by_day(_mart(ev, "session_quality_daily"), ev.today)
 
 
@@ -135,7 +135,7 @@ FROM quality WHERE day >= DATE '2026-05-02'"""
 
 def new_vs_returning(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily new and returning users with the new share, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["user_cohorts_daily"])
     return dashboards.new_vs_returning(_mart(ev, "user_cohorts_daily"), ev.today)
 
 
@@ -146,7 +146,7 @@ FROM cohorts WHERE day >= DATE '2026-05-02'"""
 
 def activity_segments(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily heavy, medium and light user counts, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["user_cohorts_daily"])
     return dashboards.activity_segments(_mart(ev, "user_cohorts_daily"), ev.today)
 
 
@@ -157,7 +157,7 @@ FROM cohorts WHERE day >= DATE '2026-05-02'"""
 
 def ctr_by_page(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 20 page paths by views over the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
     return dashboards.ctr_by_page(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -170,7 +170,7 @@ ORDER BY total_views DESC, page_url LIMIT 20"""
 
 def top_pages_by_views(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 page paths by views with clicks, click rate and summed daily users."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
     return dashboards.top_pages_by_views(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -184,7 +184,7 @@ ORDER BY total_views DESC, page_url LIMIT 10"""
 
 def top_referrers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 referrers by events over 30 days from the referrer mart."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"])
     return dashboards.top_referrers(_mart(ev, "referrer_daily"), ev.today)
 
 
@@ -197,7 +197,7 @@ ORDER BY total_events DESC, referrer LIMIT 10"""
 
 def active_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily, rolling weekly and rolling monthly active users for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
     return dashboards.active_users(ev.prepared, ev.today)
 
 
@@ -215,7 +215,7 @@ GROUP BY d.day
 
 def wau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, rolling: bool = True) -> DataFrame:
     """Rolling seven-day active users for each of the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
     return dashboards.wau(ev.prepared, ev.today, rolling)
 
 
@@ -229,7 +229,7 @@ FROM days d JOIN ud ON ud.day BETWEEN d.day - 6 AND d.day GROUP BY d.day
 
 def mau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, rolling: bool = True) -> DataFrame:
     """Rolling thirty-day active users for each of the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
     return dashboards.mau(ev.prepared, ev.today, rolling)
 
 
@@ -243,7 +243,7 @@ FROM days d JOIN ud ON ud.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
 
 def ctr_heatmap(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Views, clicks and click rate per day and hour over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"])
     return dashboards.ctr_heatmap(ev.prepared, ev.today)
 
 
@@ -258,7 +258,7 @@ FROM prepared WHERE day >= DATE '2026-05-25' GROUP BY 1, 2
 
 def funnel_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily view, click and purchase counts with step ratios, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"])
     return dashboards.funnel_daily(ev.prepared, ev.today)
 
 
@@ -275,7 +275,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY day
 
 def session_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily session statistics computed from events, with interpolated medians."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "session_id"])
     return dashboards.session_stats(ev.prepared, ev.today)
 
 
@@ -297,7 +297,7 @@ _DEVICE_CLASS_SQL = """CASE WHEN contains(user_agent, 'Mobile') OR (contains(use
 
 def device_distribution(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events and users per device class from the user agent, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent", "user_id"])
     return dashboards.device_distribution(ev.prepared, ev.today)
 
 
@@ -309,7 +309,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY 1
 
 def device_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily events per device class over the last 14 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent"])
     return dashboards.device_trend(ev.prepared, ev.today)
 
 
@@ -321,7 +321,7 @@ FROM prepared WHERE day >= DATE '2026-05-18' GROUP BY 1, 2
 
 def top_pages_by_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 full page URLs by exact distinct users over 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "page_url", "user_id", "event_type"])
     return dashboards.top_pages_by_users(ev.prepared, ev.today)
 
 
@@ -335,7 +335,7 @@ ORDER BY unique_users DESC, page_url LIMIT 10
 
 def direct_vs_referral(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events, users and sessions of direct versus referred traffic, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "referrer", "user_id", "session_id"])
     return dashboards.direct_vs_referral(ev.prepared, ev.today)
 
 
@@ -348,7 +348,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY 1
 
 def events_per_minute(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-minute events, users, views and clicks over the last hour."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "event_type"])
     return dashboards.events_per_minute(ev.prepared, ev.as_of)
 
 
@@ -362,7 +362,7 @@ FROM prepared WHERE event_time >= TIMESTAMPTZ '2026-05-31 23:00:00+00' GROUP BY
 
 def active_now(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Users, sessions and events in the last five minutes."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"])
     return dashboards.active_now(ev.prepared, ev.as_of)
 
 
@@ -375,7 +375,7 @@ FROM prepared WHERE event_time >= TIMESTAMPTZ '2026-05-31 23:55:00+00'
 
 def invalid_by_error(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Invalid events per arrival day and error code over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return dashboards.invalid_by_error(ev.invalid, ev.today)
 
 
@@ -387,7 +387,7 @@ FROM invalid WHERE received_time >= TIMESTAMPTZ '2026-05-25 00:00:00+00' GROUP B
 
 def element_clicks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 20 clicked page elements over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type", "props_element_id", "user_id", "props_x", "props_y"])
     return dashboards.element_clicks(ev.prepared, ev.today)
 
 
@@ -401,7 +401,7 @@ GROUP BY 1 ORDER BY clicks DESC, element_id LIMIT 20
 
 def click_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Click counts per 50-pixel screen cell over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type", "props_x", "props_y"])
     return dashboards.click_grid(ev.prepared, ev.today)
 
 
@@ -418,14 +418,14 @@ def metric_query(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, mart
                  metrics=("events", "users", "avg_ctr"), by=("day",), days: int = 30,
                  limit: int | None = 1000) -> DataFrame:
     """Named or ad-hoc metrics over a mart, grouped, over the last full days, with a row limit."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS[mart])
     return charts.metric_query(_mart(ev, mart), mart, list(metrics), list(by),
                                charts.last_full_days(ev.today, days), limit)
 
 
 def chart_dau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed daily active users per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return charts.chart_dau(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -436,7 +436,7 @@ GROUP BY day ORDER BY day LIMIT 1000"""
 
 def chart_ctr(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean daily click-through rate per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return charts.chart_ctr(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -447,7 +447,7 @@ GROUP BY day"""
 
 def chart_conversion(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean daily conversion per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return charts.chart_conversion(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -458,7 +458,7 @@ GROUP BY day"""
 
 def chart_session_duration(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean session duration per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["session_quality_daily"])
     return charts.chart_session_duration(_mart(ev, "session_quality_daily"), ev.today)
 
 
@@ -469,7 +469,7 @@ WHERE day BETWEEN DATE '2026-05-02' AND DATE '2026-05-31' GROUP BY day"""
 
 def chart_top_pages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed views and clicks of the 10 most viewed paths over 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
     return charts.chart_top_pages(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -481,7 +481,7 @@ ORDER BY views DESC, page_url LIMIT 10"""
 
 def chart_traffic_sources(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed events of the 10 largest referrers over 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"])
     return charts.chart_traffic_sources(_mart(ev, "referrer_daily"), ev.today)
 
 
@@ -493,7 +493,7 @@ ORDER BY events DESC, referrer LIMIT 10"""
 
 def chart_new_vs_returning(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """New and returning users per day over 30 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["user_cohorts_daily"])
     return charts.chart_new_vs_returning(_mart(ev, "user_cohorts_daily"), ev.today)
 
 
@@ -504,7 +504,7 @@ WHERE day BETWEEN DATE '2026-05-02' AND DATE '2026-05-31' GROUP BY day"""
 
 def chart_bounce_rate(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean daily bounce rate over the last 7 full days."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["session_quality_daily"])
     return charts.chart_bounce_rate(_mart(ev, "session_quality_daily"), ev.today)
 
 
@@ -516,7 +516,7 @@ SELECT avg(bounce_rate) AS bounce_rate FROM quality WHERE day BETWEEN DATE '2026
 
 def table_profile(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row, user and session counts and time range of raw, prepared and invalid events."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"])
     return quality.table_profile(ev.raw, ev.prepared, ev.invalid)
 
 
@@ -534,7 +534,7 @@ SELECT 'invalid_events', count(*), NULL, NULL, NULL, NULL FROM invalid
 
 def event_type_share(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Count and percentage of prepared events per event type."""
-    return quality.event_type_share(load_events(spark, tables_dir, as_of).prepared)
+    return quality.event_type_share(load_events(spark, tables_dir, as_of, ["event_type"]).prepared)
 
 
 EVENT_TYPE_SHARE_SQL = EVENT_CTES + """
@@ -545,7 +545,7 @@ FROM prepared GROUP BY event_type ORDER BY cnt DESC, event_type
 
 def device_id_share(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Count and percentage of prepared events per device id value."""
-    return quality.device_id_share(load_events(spark, tables_dir, as_of).prepared)
+    return quality.device_id_share(load_events(spark, tables_dir, as_of, ["device_id"]).prepared)
 
 
 DEVICE_ID_SHARE_SQL = EVENT_CTES + """
@@ -556,7 +556,7 @@ FROM prepared GROUP BY device_id ORDER BY cnt DESC, device
 
 def top_urls_by_events(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All-time top 10 full URLs by prepared events."""
-    return quality.top_urls_by_events(load_events(spark, tables_dir, as_of).prepared)
+    return quality.top_urls_by_events(load_events(spark, tables_dir, as_of, ["page_url", "user_id"]).prepared)
 
 
 TOP_URLS_BY_EVENTS_SQL = EVENT_CTES + """
@@ -567,7 +567,7 @@ FROM prepared GROUP BY page_url ORDER BY events DESC, page_url LIMIT 10
 
 def top_referrers_by_events(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All-time top 10 non-empty referrers by prepared events."""
-    return quality.top_referrers_by_events(load_events(spark, tables_dir, as_of).prepared)
+    return quality.top_referrers_by_events(load_events(spark, tables_dir, as_of, ["referrer", "user_id"]).prepared)
 
 
 TOP_REFERRERS_BY_EVENTS_SQL = EVENT_CTES + """
@@ -578,7 +578,7 @@ FROM prepared WHERE referrer <> '' GROUP BY referrer ORDER BY events DESC, refer
 
 def top_error_codes(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 error codes of invalid events."""
-    return quality.top_error_codes(load_events(spark, tables_dir, as_of).invalid)
+    return quality.top_error_codes(load_events(spark, tables_dir, as_of, []).invalid)
 
 
 TOP_ERROR_CODES_SQL = EVENT_CTES + """
@@ -588,7 +588,7 @@ SELECT error_code, count(*)::BIGINT AS cnt FROM invalid GROUP BY error_code ORDE
 
 def daily_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events, users and sessions per day over the last 7 days, newest first."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"])
     return quality.daily_volume(ev.prepared, ev.today)
 
 
@@ -601,7 +601,7 @@ FROM prepared WHERE day >= DATE '2026-05-25' GROUP BY day ORDER BY day DESC
 
 def mart_row_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row count of each of the five daily marts over the refresh window."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, sorted({c for cols in MART_COLUMNS.values() for c in cols}))
     names = ["kpi_daily", "pages_daily", "session_quality_daily", "referrer_daily", "user_cohorts_daily"]
     return quality.mart_row_counts({n: _mart(ev, n) for n in names})
 
@@ -627,7 +627,7 @@ UNION ALL SELECT 'user_cohorts_daily', day, count(*) FROM cohorts GROUP BY day
 
 def freshness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest arrival in raw events and latest prepared event, with their age."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return quality.freshness(ev.raw, ev.prepared, ev.as_of)
 
 
@@ -644,7 +644,7 @@ FROM prepared
 
 def ingest_rate(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Raw rows received in the last five minutes and the rate per second."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return quality.ingest_rate(ev.raw, ev.as_of)
 
 
@@ -656,7 +656,7 @@ FROM raw_events WHERE received_time >= TIMESTAMPTZ '2026-05-31 23:55:00+00'
 
 def invalid_percent_today(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Invalid rows as a percent of raw rows received today."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return quality.invalid_percent_today(ev.raw, ev.invalid, ev.as_of)
 
 
@@ -670,7 +670,7 @@ FROM (SELECT count(*) AS n FROM invalid WHERE received_time >= TIMESTAMPTZ '2026
 
 def recent_csv_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """CSV rows received within the last 30 minutes: count and latest times."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return quality.recent_csv_check(ev.raw, ev.as_of)
 
 
@@ -682,13 +682,14 @@ FROM raw_events WHERE source = 'csv' AND received_time > TIMESTAMPTZ '2026-05-31
 
 def latest_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Newest five rows each of raw, prepared, invalid and KPI tables."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     return quality.latest_rows(ev.raw, ev.prepared, ev.invalid, _mart(ev, "kpi_daily"))
 
 
 def latest_session_trace(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Time-ordered trace of the session that owns the newest prepared event."""
-    return quality.latest_session_trace(load_events(spark, tables_dir, as_of).prepared)
+    cols = ["event_time", "session_id", "event_type", "page_url", "props_element_id"]
+    return quality.latest_session_trace(load_events(spark, tables_dir, as_of, cols).prepared)
 
 
 LATEST_SESSION_TRACE_SQL = EVENT_CTES + """,
@@ -798,7 +799,7 @@ FROM request_log GROUP BY 1
 
 def source_quality_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per arrival day and channel: deliveries, rejected rows and removed redeliveries."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["source", "cleaned_time"])
     return quality.source_quality_daily(ev.raw, ev.valid, ev.prepared)
 
 

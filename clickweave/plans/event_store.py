@@ -32,18 +32,30 @@ class EventFrames:
         return self.as_of.date()
 
 
-def load_events(spark: SparkSession, tables_dir: str, as_of=None) -> EventFrames:
+def load_events(spark: SparkSession, tables_dir: str, as_of=None, columns=None) -> EventFrames:
     """Raw events of ``tables_dir`` and the frames derived from them.
 
     ``as_of`` is the processing instant: it stamps ``prepared_time`` and anchors
-    every "last N days" range.
+    every "last N days" range. ``columns`` limits the prepared frame to the
+    columns a query reads, so the scan and the deduplication shuffle carry no
+    others.
     """
     prepare_session(spark)
     as_of = as_utc(as_of)
     raw = read_table(spark, tables_dir, "raw_events")
     valid = valid_events(raw)
     return EventFrames(raw=raw, valid=valid, invalid=invalid_events(raw),
-                       prepared=prepare_events(valid, as_of), as_of=as_of)
+                       prepared=prepare_events(valid, as_of, columns), as_of=as_of)
+
+
+# Prepared columns each mart reads.
+MART_COLUMNS = {
+    "kpi_daily": ["event_time", "user_id", "session_id", "event_type"],
+    "pages_daily": ["event_time", "page_path", "event_type", "user_id", "session_id", "props_json"],
+    "session_quality_daily": ["event_time", "session_id"],
+    "referrer_daily": ["event_time", "referrer", "user_id", "session_id", "event_type"],
+    "user_cohorts_daily": ["event_time", "user_id"],
+}
 
 
 # DuckDB statements that state the same derivations over the stored raw table;

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.config import DEFAULT_AS_OF
 from clickweave.operators import marts, prepare
-from clickweave.plans.event_store import EVENT_CTES, load_events
+from clickweave.plans.event_store import EVENT_CTES, MART_COLUMNS, load_events
 
 
 def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ PREPARE_EVENTS_SQL = EVENT_CTES + "SELECT * EXCLUDE (day) FROM prepared"
 def mart_window(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                 backfill_days: int = 120, full_days_only: bool = False) -> DataFrame:
     """The day range a mart refresh recomputes, and whether it runs."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, ["event_time"])
     return marts.mart_window(ev.prepared, ev.as_of, backfill_days, full_days_only)
 
 
@@ -63,7 +63,7 @@ def _window(ev, start_day=None, end_day=None):
 def kpi_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
               start_day=None, end_day=None) -> DataFrame:
     """Daily KPIs of prepared events with the day's invalid-event count."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
     start, end = _window(ev, start_day, end_day)
     return marts.kpi_daily(ev.prepared, ev.invalid, start, end)
 
@@ -94,7 +94,7 @@ FROM p LEFT JOIN i ON p.day = i.day
 def pages_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                 start_day=None, end_day=None) -> DataFrame:
     """Daily traffic per page path."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
     start, end = _window(ev, start_day, end_day)
     return marts.pages_daily(ev.prepared, start, end)
 
@@ -113,7 +113,7 @@ FROM pw GROUP BY day, page_path
 def session_quality_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                           start_day=None, end_day=None) -> DataFrame:
     """Daily session quality with upper medians."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["session_quality_daily"])
     start, end = _window(ev, start_day, end_day)
     return marts.session_quality_daily(ev.prepared, start, end)
 
@@ -143,7 +143,7 @@ FROM r GROUP BY day
 def referrer_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                    start_day=None, end_day=None) -> DataFrame:
     """Daily traffic per referrer with its share of the day."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"])
     start, end = _window(ev, start_day, end_day)
     return marts.referrer_daily(ev.prepared, start, end)
 
@@ -166,7 +166,7 @@ FROM r
 def user_cohorts_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                        start_day=None, end_day=None) -> DataFrame:
     """Daily new versus returning users and activity segments."""
-    ev = load_events(spark, tables_dir, as_of)
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["user_cohorts_daily"])
     start, end = _window(ev, start_day, end_day)
     return marts.user_cohorts_daily(ev.prepared, start, end)
 
@@ -188,7 +188,7 @@ GROUP BY ud.day
 
 def session_metrics_5m(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per five-minute window, session and user: counts by type and distinct paths."""
-    return prepare.session_metrics_5m(load_events(spark, tables_dir, as_of).prepared)
+    return prepare.session_metrics_5m(load_events(spark, tables_dir, as_of, ["event_time", "session_id", "user_id", "event_type", "page_path"]).prepared)
 
 
 SESSION_METRICS_5M_SQL = EVENT_CTES + """
@@ -208,7 +208,7 @@ def merge_session_metric_partials(spark: SparkSession, tables_dir: str, as_of=DE
     separate loads: counts add exactly, while the distinct page counts of the
     parts are summed and can exceed the exact figure.
     """
-    prep = load_events(spark, tables_dir, as_of).prepared
+    prep = load_events(spark, tables_dir, as_of, ["event_time", "session_id", "user_id", "event_type", "page_path", "source"]).prepared
     partials = prepare.session_metrics_5m(prep, extra_keys=["source"])
     return prepare.merge_additive(partials, prepare.SESSION_METRIC_KEYS, prepare.SESSION_METRIC_COUNTS)
 
