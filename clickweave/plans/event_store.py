@@ -59,7 +59,7 @@ MART_COLUMNS = {
 
 
 # DuckDB statements that state the same derivations over the stored raw table;
-# every reference query below starts with them. Ties on cleaned_time are broken
+# every DuckDB statement of the package starts with them. Ties on cleaned_time are broken
 # by the remaining columns in table order, as the Spark operator does.
 EVENT_CTES = """
 WITH valid AS (

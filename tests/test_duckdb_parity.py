@@ -51,12 +51,12 @@ RUNS = {"refresh_marts": jobs.refresh_marts_job, "stream_prepare": stream_runs.s
 
 
 @pytest.mark.parametrize("module,name", CASES + [(jobs, "apply_retention")], ids=[n for _, n in CASES] + ["apply_retention"])
-def test_matches_reference_sql(spark, sf001, con, module, name):
+def test_matches_duckdb_statement(spark, sf001, con, module, name):
     df = RUNS[name](spark, sf001) if name in RUNS else getattr(module, name)(spark, sf001)
     assert_same(df, con, getattr(module, name.upper() + "_SQL", None) or getattr(jobs, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", ["kpi_daily", "user_cohorts_daily", "session_quality_daily", "prepare_events"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_statement_on_odd_rows(spark, odd_dir, name):
     df = getattr(mart_runs, name)(spark, odd_dir)
     assert_same(df, duck(odd_dir), getattr(mart_runs, name.upper() + "_SQL"))
