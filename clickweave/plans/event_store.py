@@ -59,8 +59,9 @@ MART_COLUMNS = {
 
 
 # DuckDB statements that state the same derivations over the stored raw table;
-# every DuckDB statement of the package starts with them. Ties on cleaned_time are broken
-# by the remaining columns in table order, as the Spark operator does.
+# every DuckDB statement of the package starts with them. Ties on cleaned_time
+# go to the greatest event_id, then the remaining columns in table order; the
+# Spark operator also ranks event_id first, then the columns it carries.
 EVENT_CTES = """
 WITH valid AS (
   SELECT event_id, event_time, user_id, session_id, device_id, event_type, page_url, referrer,
