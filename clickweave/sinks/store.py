@@ -91,23 +91,38 @@ class EventStore:
         laid.write.mode("append").partitionBy("day").parquet(self.path(table))
 
     def _remember_schema(self, table: str, df: DataFrame) -> None:
-        """Record a table's schema, so that a table whose writes were all empty still reads."""
+        """Record a table's schema, so that a table whose writes were all empty still reads.
+
+        On a file system path the schema is a small JSON file; on object storage
+        it is written through Spark.
+        """
         p = os.path.join(self.root, "_schemas", table)
-        if "://" not in p and os.path.isdir(p):
+        if "://" not in p:
+            if not os.path.isdir(p):
+                os.makedirs(p, exist_ok=True)
+                with open(os.path.join(p, "schema.json"), "w", encoding="utf-8") as fh:
+                    fh.write(df.schema.json())
             return
-        self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1) \
-            .write.mode("append").parquet(p)
+        if not self.has_table(table):
+            self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1) \
+                .write.mode("append").parquet(p)
+
+    def _stored_schema(self, table: str):
+        from pyspark.sql.types import StructType
+
+        p = os.path.join(self.root, "_schemas", table)
+        if "://" not in p:
+            with open(os.path.join(p, "schema.json"), encoding="utf-8") as fh:
+                return StructType.fromJson(json.loads(fh.read()))
+        return StructType.fromJson(json.loads(self.spark.read.parquet(p).first()["schema"]))
 
     def _read_files(self, table: str) -> DataFrame:
         from pyspark.errors import AnalysisException
-        from pyspark.sql.types import StructType
 
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException:
-            p = os.path.join(self.root, "_schemas", table)
-            schema = StructType.fromJson(json.loads(self.spark.read.parquet(p).first()["schema"]))
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self._stored_schema(table))
 
     def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Idempotent append for one micro-batch: rewriting batch ``batch_id`` replaces its files."""
