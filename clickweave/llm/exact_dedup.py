@@ -17,7 +17,11 @@ from clickweave.config import new_run_dir
 from clickweave.llm.storage import stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    # Else each partition of the state reserves several MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 BROADCAST_ROWS = 1_000_000  # of two numbers each: some 32 MB
 
 
@@ -65,13 +69,15 @@ def _keep_state(arrivals: DataFrame, folder: str) -> DataFrame:
     def write(changed: DataFrame, number: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/state/batch={number}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (state.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True)
          .option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.schema(state.schema.add("batch", "integer")).parquet(f"{folder}/state")
     return (changes.groupBy("digest").agg(F.max_by(F.struct("keep", "size"), "batch").alias("last"))
             .select("digest", "last.keep", "last.size"))
