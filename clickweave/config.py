@@ -36,6 +36,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     joins into broadcasts only after measuring the actual size of a side.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Of a key repeated in a JSON object, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

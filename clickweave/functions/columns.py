@@ -104,13 +104,36 @@ def _json_string_field(variant: Column, path: str) -> Column:
                   F.try_variant_get(variant, path, "string")).otherwise(F.lit(""))
 
 
+# A cast alone would also take texts such as "7d".
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+JSON_END = "end of the value"
+
+
+def parse_whole_json(text: Column) -> Column:
+    """The text as a VARIANT if all of it is exactly one JSON value, else NULL.
+
+    The parser itself stops after the first value. Read as the first of two elements
+    of an array, a value with anything after it is malformed or leaves another count.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')))
+    last = F.try_variant_get(pair, "$[1]", "string")
+    return F.when(last == JSON_END, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def is_whole_json(text: Column) -> Column:
+    """Whether all of the text is exactly one JSON value; repeated keys are no fault."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{JSON_END}"]')), "array<string>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == JSON_END), F.lit(False))
+
+
 def _json_int_field(variant: Column, path: str) -> Column:
     """Integer at ``path``: numbers and numeric text truncated toward zero.
 
     Values outside the int range, null, other text or a missing key give 0.
     """
     as_text = F.try_variant_get(variant, path, "string")
-    num = as_text.try_cast("double")
+    num = F.when(as_text.rlike(NUMBER_PATTERN), as_text.try_cast("double"))
     whole = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
     in_range = whole.between(F.lit(-2147483648), F.lit(2147483647))
     return F.when(in_range, whole.cast("int")).otherwise(F.lit(0))
@@ -123,7 +146,7 @@ def props_object(props: str | Column = "props_json") -> Column:
     scalars yield the defaults without a separate type check.
     """
     c = F.col(props) if isinstance(props, str) else props
-    return F.try_parse_json(c)
+    return parse_whole_json(c)
 
 
 def props_fields_of(obj: Column) -> dict[str, Column]:

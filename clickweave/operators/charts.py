@@ -82,16 +82,16 @@ def chart_dau(kpi: DataFrame, today: dt.date) -> DataFrame:
 
 
 def chart_ctr(kpi: DataFrame, today: dt.date) -> DataFrame:
-    return metric_query(kpi, "kpi_daily", ["avg_ctr"], ["day"], last_full_days(today, 30), 1000)
+    return metric_query(kpi, "kpi_daily", ["avg_ctr"], ["day"], last_full_days(today, 30))
 
 
 def chart_conversion(kpi: DataFrame, today: dt.date) -> DataFrame:
-    return metric_query(kpi, "kpi_daily", ["avg_conversion"], ["day"], last_full_days(today, 30), 1000)
+    return metric_query(kpi, "kpi_daily", ["avg_conversion"], ["day"], last_full_days(today, 30))
 
 
 def chart_session_duration(quality: DataFrame, today: dt.date) -> DataFrame:
     return metric_query(quality, "session_quality_daily", ["avg_duration_sec"], ["day"],
-                        last_full_days(today, 30), 1000)
+                        last_full_days(today, 30))
 
 
 def chart_top_pages(pages: DataFrame, today: dt.date) -> DataFrame:
@@ -109,7 +109,7 @@ def chart_traffic_sources(referrers: DataFrame, today: dt.date) -> DataFrame:
 
 def chart_new_vs_returning(cohorts: DataFrame, today: dt.date) -> DataFrame:
     return metric_query(cohorts, "user_cohorts_daily", ["new_users", "returning_users"], ["day"],
-                        last_full_days(today, 30), 1000) \
+                        last_full_days(today, 30)) \
         .select("day", F.col("new_users").cast("bigint").alias("new_users"),
                 F.col("returning_users").cast("bigint").alias("returning_users"))
 

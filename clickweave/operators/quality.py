@@ -30,13 +30,14 @@ def table_profile(raw: DataFrame, prep: DataFrame, invalid: DataFrame) -> DataFr
 def value_share(prep: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """Count and percent of total (2 decimals, half to even) per value, by count descending.
 
-    The total is a scalar subquery rather than a window over all groups, so a
-    column with millions of values is not gathered into one task.
+    The total is a scalar subquery over the groups' counts rather than a window over
+    all groups, so a column with millions of values is not gathered into one task, and
+    both read the same shuffled groups.
     """
-    total = prep.agg(F.count(F.lit(1)).alias("total")).scalar()
     out = name or col
-    return (prep.groupBy(F.col(col).alias(out)).agg(F.count(F.lit(1)).alias("cnt"))
-            .withColumn("percent", F.bround(F.lit(100.0) * F.col("cnt") / total, 2))
+    counts = prep.groupBy(F.col(col).alias(out)).agg(F.count(F.lit(1)).alias("cnt"))
+    total = counts.agg(F.sum("cnt").alias("total")).scalar()
+    return (counts.withColumn("percent", F.bround(F.lit(100.0) * F.col("cnt") / total, 2))
             .orderBy(F.desc("cnt"), F.asc(out)))
 
 

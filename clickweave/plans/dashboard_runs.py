@@ -416,8 +416,8 @@ FROM prepared WHERE event_type = 'click' AND day >= DATE '2026-05-25' GROUP BY 1
 
 def metric_query(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, mart: str = "kpi_daily",
                  metrics=("events", "users", "avg_ctr"), by=("day",), days: int = 30,
-                 limit: int | None = 1000) -> DataFrame:
-    """Named or ad-hoc metrics over a mart, grouped, over the last full days, with a row limit."""
+                 limit: int | None = None) -> DataFrame:
+    """Named or ad-hoc metrics over a mart, grouped, over the last full days; all rows unless limited."""
     ev = load_events(spark, tables_dir, as_of, MART_COLUMNS[mart])
     return charts.metric_query(_mart(ev, mart), mart, list(metrics), list(by),
                                charts.last_full_days(ev.today, days), limit)

@@ -27,7 +27,7 @@ from clickweave.schemas import (
     PREPARED_COLUMNS,
     RAW_COLUMNS,
 )
-from clickweave.sinks.store import EventStore, day_list, days_between
+from clickweave.sinks.store import EventStore, day_list, days_between, write_table
 from clickweave.sources import csv as csv_source
 from clickweave.sources import http as http_source
 from clickweave.sources.http import http_to_raw
@@ -163,11 +163,11 @@ def channel_kpi_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 def store_events(store: EventStore, raw_rows: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Write valid, invalid and prepared tables for raw rows already in the store.
 
-    Prepared events replace the days they touch. Returns the tables read back.
+    Each table's days are replaced whole, so a second run over the same rows changes
+    nothing. Returns the tables read back.
     """
-    valid = valid_events(raw_rows)
-    store.append(valid, "valid_events")
-    store.append(invalid_events(raw_rows), "invalid_events")
+    write_table(valid_events(raw_rows), "valid_events", store, day_list(raw_rows))
+    write_table(invalid_events(raw_rows), "invalid_events", store, day_list(raw_rows, "received_time"))
     valid_back = store.read("valid_events").drop("day")
     prepared = prepare_events(valid_back, as_of)
     store.replace_days(prepared, "prepared_events", day_list(valid_back))
@@ -184,7 +184,7 @@ def write_event_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     prepare_session(spark)
     as_of = as_utc(as_of)
     store = new_store(spark, "write_event_tables")
-    store.append(read_table(spark, tables_dir, "raw_events"), "raw_events")
+    write_table(read_table(spark, tables_dir, "raw_events"), "raw_events", store)
     store_events(store, store.read("raw_events").drop("day"), as_of)
     return store.read("raw_events").select("event_id", "event_time", "received_time", "user_id", "session_id",
                                            "source", "source_offset", "source_row_number", "day")
@@ -225,8 +225,7 @@ def prepare_increment(store: EventStore, valid: DataFrame, as_of: dt.datetime, d
 
     The merge rewrites only the event days the slice touches: existing rows
     of those days and the new rows go through latest-wins on ``dedup_key``
-    (newest ``prepared_time``, then newest ``cleaned_time``). A redelivery
-    repeats its event time, so its older copy lives in the same day. The cursor
+    (newest ``prepared_time``, then newest ``cleaned_time``). The cursor
     moves to ``as_of - delay`` after the prepared table is committed. Returns
     the prepared rows of the slice.
     """
@@ -240,26 +239,30 @@ def prepare_increment(store: EventStore, valid: DataFrame, as_of: dt.datetime, d
     return batch
 
 
-def merge_into_prepared(store: EventStore, batch: DataFrame) -> None:
+def merge_into_prepared(store: EventStore, batch: DataFrame) -> DataFrame:
     """Merge prepared rows into the day-versioned prepared table, latest version per key winning.
 
-    The merged rows go to a new version, so reading the current version while
-    writing needs no intermediate copy.
+    A redelivery may carry another event day than the copy it replaces. So the days
+    to rewrite are those of the batch and those on which the table holds one of its
+    keys; finding the latter reads two columns of the table. The merged rows go to a
+    new version, so reading the current version while writing needs no intermediate
+    copy. Returns the rewritten days.
     """
-    touched = day_list(batch).persist()
-    try:
-        existing = store.read_current("prepared_events").join(F.broadcast(touched), "day", "left_semi")
-        existing = existing.select(*PREPARED_COLUMNS)
-        combined = existing.unionByName(batch.select(*PREPARED_COLUMNS))
-    except FileNotFoundError:
-        combined = batch.select(*PREPARED_COLUMNS)
+    touched = day_list(batch)
+    combined = batch.select(*PREPARED_COLUMNS)
+    if store.has_versions("prepared_events"):
+        existing = store.read_current("prepared_events")
+        older = existing.select("dedup_key", "day").join(batch.select("dedup_key"), "dedup_key", "left_semi")
+        touched = touched.union(older.select("day")).distinct().checkpoint()
+        existing = existing.join(F.broadcast(touched), "day", "left_semi")
+        combined = existing.select(*PREPARED_COLUMNS).unionByName(combined)
     ordered = combined.withColumn("_version", F.struct("prepared_time", "cleaned_time"))
     merged = latest_wins(ordered.drop("prepared_time", "cleaned_time")
                          .withColumn("prepared_time", F.col("_version.prepared_time"))
                          .withColumn("cleaned_time", F.col("_version.cleaned_time")),
                          ["dedup_key"], "_version").drop("_version").select(*PREPARED_COLUMNS)
     store.replace_days(merged, "prepared_events", touched)
-    touched.unpersist()
+    return touched
 
 
 def incremental_prepare(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, delay_seconds: int = 10) -> DataFrame:

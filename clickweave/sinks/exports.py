@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.config import new_run_dir
 from clickweave.functions.columns import iso_millis, props_fields
 from clickweave.schemas import CSV_COLUMNS
 
@@ -75,13 +76,17 @@ def event_messages(raw: DataFrame) -> DataFrame:
 def batch_messages(messages: DataFrame, batch_size: int) -> DataFrame:
     """Group messages into JSON arrays of at most ``batch_size``, in event id order.
 
-    The global position comes from a range-partitioned sort plus per-partition
-    offsets (one small row per partition), so no step gathers all rows into
-    one task; each array holds at most ``batch_size`` messages.
+    The messages are dealt into ranges of event ids once and stored with the number
+    of their range. Positions come from the stored numbers plus one small row per
+    range, so no step gathers all rows into one task, and a later re-run of a task
+    cannot deal them differently.
     """
-    sorted_msgs = messages.repartitionByRange("event_id").sortWithinPartitions("event_id")
-    with_pid = sorted_msgs.withColumn("pid", F.spark_partition_id())
-    local = with_pid.withColumn("rn", F.row_number().over(Window.partitionBy("pid").orderBy("event_id")) - 1)
+    path = f"{new_run_dir(messages.sparkSession, 'message-order')}/ranges"
+    ranges = messages.repartitionByRange("event_id").withColumn("pid", F.spark_partition_id())
+    ranges.write.parquet(path)
+    stored = messages.sparkSession.read.schema(ranges.schema).parquet(path)
+    order = Window.partitionBy("pid").orderBy("event_id", "message")
+    local = stored.withColumn("rn", F.row_number().over(order) - 1)
     counts = local.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.withColumn("offset", F.sum("n").over(Window.orderBy("pid")) - F.col("n"))
     positioned = local.join(F.broadcast(offsets.select("pid", "offset")), "pid").withColumn(

@@ -2,10 +2,10 @@
 
 Two kinds of table:
 
-* Append tables (raw, valid and invalid events, the file ledger) are
+* Append tables (events as channels deliver them, the file ledger) are
   partitioned by ``day`` and only ever appended to. Retention records a
   horizon; readers see rows newer than it.
-* Day-versioned tables (prepared events, session metrics, marts) are rewritten
+* Day-versioned tables (stored event tables, session metrics, marts) are rewritten
   a day at a time. A rewrite adds the new rows under ``day=D/version=V`` and
   then appends one manifest row per rewritten day, including days that became
   empty. Readers take, per day, the newest version in the manifest. Writing
@@ -24,7 +24,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ class EventStore:
             try:
                 self.spark.read.parquet(schemas).schema
                 return True
-            except Exception:
+            except AnalysisException:
                 return False
         return os.path.isdir(schemas)
 
@@ -117,11 +119,11 @@ class EventStore:
         return StructType.fromJson(json.loads(self.spark.read.parquet(p).first()["schema"]))
 
     def _read_files(self, table: str) -> DataFrame:
-        from pyspark.errors import AnalysisException
-
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return self.spark.createDataFrame([], self._stored_schema(table))
 
     def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
@@ -133,7 +135,7 @@ class EventStore:
 
     def read(self, table: str) -> DataFrame:
         """Current rows of an append table (rows past the retention horizon are hidden)."""
-        df = self._read_files(table)
+        df = self.read_current(table) if self.has_versions(table) else self._read_files(table)
         if "batch_id" in df.columns:
             df = df.drop("batch_id")
         horizon = self._retention_horizon(table)
@@ -163,13 +165,28 @@ class EventStore:
     def _manifest_path(self, table: str) -> str:
         return os.path.join(self.root, "_manifest", table)
 
-    def next_version(self, table: str) -> int:
-        """One more than the newest version recorded for ``table`` (1 for a new table)."""
+    def has_versions(self, table: str) -> bool:
+        """Whether a rewrite of ``table`` has been committed."""
         p = self._manifest_path(table)
-        if "://" not in p and not os.path.isdir(p):
-            return 1
-        row = self.spark.read.parquet(p).agg(F.max("version").alias("v")).first()
-        return (row["v"] or 0) + 1
+        if "://" not in p:
+            return os.path.isdir(p)
+        try:
+            self.spark.read.parquet(p).schema
+            return True
+        except AnalysisException:
+            return False
+
+    def next_version(self, table: str) -> int:
+        """A version above all committed ones, different for every attempt.
+
+        The upper half counts rewrites; the lower half is drawn anew each time. So
+        the files of an attempt that died before its manifest row never mix with
+        those of the retry.
+        """
+        newest = 0
+        if self.has_versions(table):
+            newest = self.spark.read.parquet(self._manifest_path(table)).agg(F.max("version")).first()[0] or 0
+        return ((newest >> 32) + 1 << 32) | uuid.uuid4().int & 0xFFFFFFFF
 
     def replace_days(self, df: DataFrame, table: str, days: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``df`` the content of the given days; days without rows become empty.
@@ -207,8 +224,7 @@ class EventStore:
         broadcast semi join on the partition columns, which also prunes the
         scan to the current day folders.
         """
-        p = self._manifest_path(table)
-        if "://" not in p and not os.path.isdir(p):
+        if not self.has_versions(table):
             raise FileNotFoundError(f"table {table} has no committed versions under {self.root}")
         current = self.current_versions(table).where(F.col("rows") > 0).select("day", "version")
         rows = self._read_files(table)
@@ -265,21 +281,12 @@ def days_between(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 
 
-# Tables whose days are rewritten as a whole; the others are append-only.
-DAY_VERSIONED_TABLES = {"prepared_events", "session_metrics_5m"} | WHOLE_VERSION_TABLES
-
-
 def write_table(df: DataFrame, name: str, store: EventStore, days: DataFrame | None = None) -> None:
-    """Write ``df`` into table ``name`` of ``store`` by the table's kind.
+    """Make ``df`` the whole content of its days (or the given ``days``) in table ``name``.
 
-    Append tables get the rows added; day-versioned tables get the days of
-    ``df`` (or the given ``days``) replaced.
+    Writing the same rows again changes nothing.
     """
-    if name in DAY_VERSIONED_TABLES:
-        time_col = TABLE_LAYOUT.get(name, ("event_time", []))[0]
-        if days is None:
-            days = df.select(event_day(time_col).alias("day")).distinct() if "day" not in df.columns \
-                else df.select("day").distinct()
-        store.replace_days(df, name, days)
-    else:
-        store.append(df, name)
+    if days is None:
+        days = df.select("day").distinct() if "day" in df.columns \
+            else day_list(df, TABLE_LAYOUT.get(name, ("event_time", []))[0])
+    store.replace_days(df, name, days)

@@ -83,24 +83,26 @@ def _file_parser(columns: list[str], batch_rows: int):
 
         import pandas as pd
 
+        csv.field_size_limit(2**31 - 1)
         names = ["object_key", "source_row_number"] + columns
-        width = len(columns)
         for batch in batches:
             for key, content in zip(batch["object_key"], batch["content"]):
                 if content is None:
                     continue
                 out: list[list] = []
-                header_seen = False
+                places = None
                 n = 0
                 for rec in csv.reader(io.StringIO(content, newline="")):
                     if not rec:
                         continue
-                    if not header_seen:
-                        header_seen = True
+                    if places is None:
+                        header = [name.strip().lstrip("\ufeff") for name in rec]
+                        places = [header.index(c) if c in header else len(header) for c in columns]
                         continue
-                    fields = [(v if v != "" else None) for v in rec[:width]]
-                    fields += [None] * (width - len(fields))
-                    out.append([key, n] + fields)
+                    if len(rec) > len(header):
+                        rec[len(header) - 1:] = [",".join(rec[len(header) - 1:])]
+                    rec += [""] * (len(header) + 1 - len(rec))
+                    out.append([key, n] + [rec[at] or None for at in places])
                     n += 1
                     if len(out) >= batch_rows:
                         yield pd.DataFrame(out, columns=names)
@@ -114,8 +116,10 @@ def _file_parser(columns: list[str], batch_rows: int):
 def read_contract_csv(files: DataFrame) -> DataFrame:
     """Records of contract CSV files, tagged with file key and 0-based record number.
 
-    ``files`` has ``object_key`` and ``content``. The header is skipped, empty
-    fields are NULL and blank lines are not records.
+    ``files`` has ``object_key`` and ``content``. Columns are found by their names in
+    the header, in any order; a column that the header lacks is NULL, as are empty
+    fields. Blank lines are not records. Fields beyond the header come from unquoted
+    commas in the last column and are put back there.
     """
     # Spread the files over tasks by key: parsing is the costly step, and a
     # listing often arrives as few partitions holding many files.

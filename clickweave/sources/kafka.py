@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.columns import name_uuid, parse_event_time
+from clickweave.functions.columns import is_whole_json, name_uuid, parse_event_time
 from clickweave.schemas import RAW_COLUMNS
 
 # Keys read from a message, each as text; objects keep their compact JSON text.
@@ -50,7 +50,7 @@ def kafka_to_raw(messages: DataFrame, payload_fallback: bool = True) -> DataFram
     ignores it), else '{}'. Types are kept as sent. The event id is derived from
     topic, partition and offset, so a re-read gives the same id.
     """
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
+    is_object = F.json_object_keys(F.col("value")).isNotNull() & is_whole_json(F.col("value"))
     parsed = messages.where(is_object).withColumn("m", F.from_json("value", MESSAGE_STRUCT, _JSON_OPTIONS))
     m = F.col("m")
 

@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweave.functions.columns import count_type
-from clickweave.operators.prepare import prepare_events, session_metrics_5m, with_dedup_key
+from clickweave.operators.prepare import prepare_events, session_metrics_5m
 from clickweave.operators.validate import invalid_events, valid_events
-from clickweave.sinks.store import EventStore, day_list
+from clickweave.sinks.store import EventStore
 from clickweave.sources.kafka import kafka_to_raw
 
 
@@ -49,9 +48,7 @@ def _merge_prepared(store: EventStore, batch_valid: DataFrame, as_of: dt.datetim
     """Merge one batch of valid rows into the prepared table; return the touched days."""
     from clickweave.plans.jobs import merge_into_prepared
 
-    prepared = prepare_events(batch_valid, as_of)
-    merge_into_prepared(store, prepared)
-    return day_list(prepared)
+    return merge_into_prepared(store, prepare_events(batch_valid, as_of))
 
 
 def stream_prepare(raw_stream: DataFrame, store: EventStore, checkpoint: str, as_of: dt.datetime,
@@ -80,32 +77,3 @@ def stream_prepare(raw_stream: DataFrame, store: EventStore, checkpoint: str, as
     writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 minutes")
     return writer.start()
-
-
-# Bounded-state variants. They trade completeness for state that does not grow
-# without limit: rows later than the watermark are dropped, which the pipelines
-# above never do. Use them only where a lateness bound is acceptable.
-
-def dedup_within_watermark(valid_stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Valid rows with redeliveries removed, keeping dedup state for ``delay`` of event time.
-
-    Unlike latest-wins, the first delivery seen is kept.
-    """
-    keyed = with_dedup_key(valid_stream).withWatermark("event_time", delay)
-    return keyed.dropDuplicatesWithinWatermark(["dedup_key"])
-
-
-def windowed_session_metrics(prepared_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Five-minute session metrics with an event-time watermark.
-
-    Distinct pages are counted as the size of the set of paths, since streaming
-    aggregation has no distinct count; the set is bounded by the distinct paths
-    of one session in five minutes.
-    """
-    return (prepared_stream.withWatermark("event_time", delay)
-            .groupBy(F.window("event_time", "5 minutes").start.alias("window_start"), "session_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("events_count"), count_type("click").alias("clicks"),
-                 count_type("view").alias("views"), count_type("purchase").alias("purchases"),
-                 count_type("login").alias("logins"), count_type("signup").alias("signups"),
-                 count_type("logout").alias("logouts"),
-                 F.size(F.collect_set("page_path")).cast("bigint").alias("uniq_pages")))

@@ -1,8 +1,7 @@
 """Small event tables built by the tests.
 
-The ten events below are a worked example of one day of a shop: one long
-session with views, clicks and a purchase, and two one-event sessions. They
-are made up for the tests; the expected figures were worked out by hand.
+The sample day is made up for the tests: four visitors of a cookery site, five sessions.
+The expected figures were counted by hand.
 """
 
 from __future__ import annotations
@@ -15,25 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 UTC = dt.timezone.utc
-DESKTOP = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0 Safari/537.36"
-IPHONE_NO_MOBILE_WORD = "Mozilla/5.0 (iPhone; CPU iPhone OS 17_0 like Mac OS X) AppleWebKit/605.1.15 Version/17.0 Safari/604.1"
-ANDROID_PHONE = "Mozilla/5.0 (Linux; Android 14; Pixel 8) AppleWebKit/537.36 Chrome/120.0 Mobile Safari/537.36"
+DESKTOP = "Mozilla/5.0 (X11; Linux x86_64; rv:128.0) Gecko/20100101 Firefox/128.0"
+TABLET = "Mozilla/5.0 (iPad; CPU OS 18_1 like Mac OS X) AppleWebKit/605.1.15 Version/18.1 Safari/605.1.15"
+PHONE = "Mozilla/5.0 (Android 15; Mobile; rv:131.0) Gecko/131.0 Firefox/131.0"
 
-TEN_EVENTS = [
-    ("10:00:00", "1001", "A", "view", "/", "https://search.example/?q=shop", 0, 0, DESKTOP),
-    ("10:00:15", "1001", "A", "click", "/catalog", "/", 150, 25, DESKTOP),
-    ("10:00:16", "1001", "A", "view", "/catalog?category=electronics", "/catalog", 0, 0, DESKTOP),
-    ("10:01:30", "1001", "A", "click", "/product/42", "/catalog?category=electronics", 450, 320, DESKTOP),
-    ("10:01:31", "1001", "A", "view", "/product/42", "/catalog?category=electronics", 0, 0, DESKTOP),
-    ("10:02:45", "1001", "A", "click", "/product/42", "/catalog?category=electronics", 800, 400, DESKTOP),
-    ("10:05:00", "1001", "A", "purchase", "/checkout/success", "/checkout", 600, 500, DESKTOP),
-    ("10:30:00", "1001", "A", "logout", "/account", "/account/orders", 1200, 50, DESKTOP),
-    ("11:00:00", "2002", "B", "login", "/login", "https://social-one.example/", 180, 450, IPHONE_NO_MOBILE_WORD),
-    ("12:30:00", "3003", "C", "signup", "/register", "https://social-two.example/", 200, 600, ANDROID_PHONE),
+SAMPLE_EVENTS = [
+    ("08:12:00", "71", "ana-1", "login", "/account", "", 40, 60, TABLET),
+    ("08:12:20", "71", "ana-1", "view", "/recipes", "", 0, 0, TABLET),
+    ("08:13:05", "71", "ana-1", "view", "/recipes?diet=vegan", "/recipes", 0, 0, TABLET),
+    ("08:14:10", "71", "ana-1", "click", "/recipes?diet=vegan", "/recipes", 310, 95, TABLET),
+    ("08:16:40", "71", "ana-1", "view", "/recipes/lentil-soup", "/recipes?diet=vegan", 0, 0, TABLET),
+    ("08:20:00", "71", "ana-1", "click", "/recipes/lentil-soup", "/recipes?diet=vegan", 75, 820, TABLET),
+    ("19:45:30", "85", "ben-1", "view", "/offers", "https://mail.example/spring", 0, 0, DESKTOP),
+    ("19:46:00", "85", "ben-1", "click", "/offers", "https://mail.example/spring", 75, 849, DESKTOP),
+    ("19:50:30", "85", "ben-1", "purchase", "/basket/done", "/basket", 12, 700, DESKTOP),
+    ("21:05:00", "71", "ana-2", "view", "/recipes", "", 0, 0, TABLET),
+    ("22:00:00", "93", "cleo-1", "signup", "/join", "https://mail.example/spring", 5, 5, PHONE),
+    ("22:01:00", "93", "cleo-1", "view", "/offers", "/join", 0, 0, PHONE),
+    ("23:30:00", "104", "dan-1", "view", "/offers", "", 0, 0, DESKTOP),
 ]
 
-SAMPLE_DAY = dt.date(2026, 1, 15)
-SAMPLE_AS_OF = dt.datetime(2026, 1, 16, 0, 0, tzinfo=UTC)
+SAMPLE_DAY = dt.date(2026, 3, 3)
+SAMPLE_AS_OF = dt.datetime(2026, 3, 4, 0, 0, tzinfo=UTC)
 
 
 def raw_row(n: int, t: dt.datetime, user: str, session: str, etype: str, url: str, ref: str,
@@ -50,13 +52,12 @@ def raw_row(n: int, t: dt.datetime, user: str, session: str, etype: str, url: st
     return row
 
 
-def ten_event_rows() -> list[dict]:
+def sample_rows() -> list[dict]:
     rows = []
-    for i, (clock, user, session, etype, url, ref, x, y, agent) in enumerate(TEN_EVENTS):
-        h, m, s = (int(p) for p in clock.split(":"))
-        t = dt.datetime(2026, 1, 15, h, m, s, tzinfo=UTC)
-        props = json.dumps({"event_title": etype, "element_id": f"#el-{i}", "x": x, "y": y})
-        rows.append(raw_row(i + 1, t, user, session, etype, url, ref, props, agent))
+    for i, (clock, user, session, kind, url, referrer, x, y, agent) in enumerate(SAMPLE_EVENTS):
+        time = dt.datetime.combine(SAMPLE_DAY, dt.time.fromisoformat(clock), UTC)
+        props = json.dumps({"event_title": kind, "element_id": f"part-{i}", "x": x, "y": y})
+        rows.append(raw_row(i + 1, time, user, session, kind, url, referrer, props, agent))
     return rows
 
 

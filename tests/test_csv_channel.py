@@ -75,18 +75,18 @@ def test_export_round_trip(spark, tmp_path):
 
 def test_event_messages_round_trip_through_readers(spark):
     from clickweave.sources import http, kafka
-    from tests.sample import raw_frame, ten_event_rows
+    from tests.sample import raw_frame, sample_rows
 
-    raw = raw_frame(spark, ten_event_rows())
+    raw = raw_frame(spark, sample_rows())
     msgs = exports.event_messages(raw)
     frames = msgs.select(F.col("message").alias("value"), F.lit("t").alias("topic"),
                          F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
                          F.lit(AS_OF).cast("timestamp").alias("timestamp"))
     back = kafka.kafka_to_raw(frames)
-    assert back.count() == 10
+    assert back.count() == 13
     assert back.where(F.col("props_json") == "{}").count() == 0
     batched = exports.batch_messages(msgs, 3).withColumn("request_id", F.col("batch")).withColumn(
         "received_time", F.lit(AS_OF).cast("timestamp"))
     assert batched.count() == 4
     verdicts = http.request_verdicts(batched).collect()
-    assert sum(v.accepted for v in verdicts) == 10
+    assert sum(v.accepted for v in verdicts) == 13

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from clickweave.operators import charts, marts, prepare, quality, validate
-from tests.sample import SAMPLE_AS_OF, SAMPLE_DAY, raw_frame, raw_row, ten_event_rows
+from tests.sample import SAMPLE_AS_OF, SAMPLE_DAY, raw_frame, raw_row, sample_rows
 
 UTC = dt.timezone.utc
 T = dt.datetime(2026, 1, 15, 12, 0, tzinfo=UTC)
@@ -40,13 +40,13 @@ def test_arrival_delay_classes(spark):
 
 
 def test_metric_query_with_named_and_sql_metrics(spark):
-    raw = raw_frame(spark, ten_event_rows())
+    raw = raw_frame(spark, sample_rows())
     prep = prepare.prepare_events(validate.valid_events(raw), SAMPLE_AS_OF)
     kpi = marts.kpi_daily(prep, validate.invalid_events(raw), SAMPLE_DAY, SAMPLE_DAY)
     r = charts.metric_query(kpi, "kpi_daily", ["events", "avg_ctr", "sum(purchases) / sum(views) AS rate"],
                             ["day"], (SAMPLE_DAY, SAMPLE_DAY), 10).collect()
-    assert [(x.day, x.events, x.avg_ctr) for x in r] == [(SAMPLE_DAY, 10, 1.0)]
-    assert r[0].rate == pytest.approx(1 / 3)
+    assert [(x.day, x.events, x.avg_ctr) for x in r] == [(SAMPLE_DAY, 13, 3 / 7)]
+    assert r[0].rate == pytest.approx(1 / 7)
     empty = charts.chart_bounce_rate(marts.session_quality_daily(prep, SAMPLE_DAY, SAMPLE_DAY),
                                      dt.date(2026, 3, 1)).collect()
     assert empty[0].bounce_rate is None

@@ -12,9 +12,10 @@ from clickweave.config import new_run_dir
 from clickweave.operators import marts, prepare, validate
 from clickweave.plans import jobs, stream_runs
 from clickweave.schemas import PREPARED_COLUMNS
+from clickweave.sinks.store import write_table
 from clickweave.sources.tables import read_table
 from clickweave.streaming.pipelines import stream_ingest, stream_prepare
-from tests.sample import SAMPLE_AS_OF, raw_frame, raw_row, ten_event_rows
+from tests.sample import SAMPLE_AS_OF, raw_frame, raw_row, sample_rows
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 6, 1, tzinfo=UTC)
@@ -102,25 +103,25 @@ def test_retention_hides_old_rows(spark):
 
 def test_refresh_marts_rerun_and_emptied_day(spark):
     store = jobs.new_store(spark, "marts")
-    rows = ten_event_rows() + [raw_row(99, dt.datetime(2026, 1, 16, 9, tzinfo=UTC), "9", "Z", "view", "/", "")]
+    rows = sample_rows() + [raw_row(99, dt.datetime(2026, 3, 4, 9, tzinfo=UTC), "9", "Z", "view", "/", "")]
     store.append(raw_frame(spark, rows), "raw_events")
     jobs.store_events(store, store.read("raw_events").drop("day"), SAMPLE_AS_OF)
     first = rows_of(jobs.refresh_marts(store, SAMPLE_AS_OF), ["mart", "day", "row_count"])
     again = rows_of(jobs.refresh_marts(store, SAMPLE_AS_OF), ["mart", "day", "row_count"])
     assert first == again
     assert store.read_current("kpi_daily").count() == 2
-    # The event of the 16th is withdrawn: its day, inside the window, must become empty in every mart.
-    empty_day = store.read_current("prepared_events").where(F.col("day") == F.lit("2026-01-16"))
+    # The event of the 4th is withdrawn: its day, inside the window, must become empty in every mart.
+    empty_day = store.read_current("prepared_events").where(F.col("day") == F.lit("2026-03-04"))
     store.replace_days(empty_day.limit(0).drop("day"), "prepared_events",
-                       spark.createDataFrame([(dt.date(2026, 1, 16),)], "day date"))
+                       spark.createDataFrame([(dt.date(2026, 3, 4),)], "day date"))
     jobs.refresh_marts(store, SAMPLE_AS_OF)
-    assert [r.day for r in store.read_current("kpi_daily").collect()] == [dt.date(2026, 1, 15)]
+    assert [r.day for r in store.read_current("kpi_daily").collect()] == [dt.date(2026, 3, 3)]
     assert store.cursor("analytics_marts") == SAMPLE_AS_OF
 
 
 def test_refresh_without_events_moves_cursor_only(spark):
     store = jobs.new_store(spark, "marts-empty")
-    store.replace_days(raw_frame(spark, ten_event_rows()).limit(0).transform(validate.valid_events)
+    store.replace_days(raw_frame(spark, sample_rows()).limit(0).transform(validate.valid_events)
                        .transform(lambda v: prepare.prepare_events(v, SAMPLE_AS_OF)), "prepared_events",
                        spark.createDataFrame([], "day date"))
     assert jobs.refresh_marts(store, SAMPLE_AS_OF) is None
@@ -128,10 +129,10 @@ def test_refresh_without_events_moves_cursor_only(spark):
 
 
 def test_mart_window_rules(spark):
-    prep = prepare.prepare_events(validate.valid_events(raw_frame(spark, ten_event_rows())), SAMPLE_AS_OF)
+    prep = prepare.prepare_events(validate.valid_events(raw_frame(spark, sample_rows())), SAMPLE_AS_OF)
     w = marts.mart_window(prep, SAMPLE_AS_OF).first()
-    assert (w.start_day, w.end_day, w.run) == (dt.date(2026, 1, 15), dt.date(2026, 1, 16), True)
-    w = marts.mart_window(prep, dt.datetime(2026, 1, 15, 5, tzinfo=UTC), full_days_only=True).first()
+    assert (w.start_day, w.end_day, w.run) == (dt.date(2026, 3, 3), dt.date(2026, 3, 4), True)
+    w = marts.mart_window(prep, dt.datetime(2026, 3, 3, 5, tzinfo=UTC), full_days_only=True).first()
     assert w.run is False
     w = marts.mart_window(prep.limit(0), SAMPLE_AS_OF).first()
     assert w.run is False and w.start_day is None
@@ -158,18 +159,16 @@ def test_http_rerun_writes_nothing_new(spark, sf0001):
     assert store.read("raw_events").count() == first
 
 
-def test_write_table_appends_or_replaces_by_kind(spark):
-    from clickweave.sinks.store import write_table
-
+def test_writing_a_table_again_changes_nothing(spark):
     store = jobs.new_store(spark, "write-table")
-    raw = raw_frame(spark, ten_event_rows())
+    raw = raw_frame(spark, sample_rows())
     write_table(raw, "raw_events", store)
     write_table(raw, "raw_events", store)
-    assert store.read("raw_events").count() == 20
+    assert store.read("raw_events").count() == 13
     prep = prepare.prepare_events(validate.valid_events(raw), SAMPLE_AS_OF)
     write_table(prep, "prepared_events", store)
     write_table(prep, "prepared_events", store)
-    assert store.read_current("prepared_events").count() == 10
+    assert store.read_current("prepared_events").count() == 13
 
 
 def test_event_stream_reader_reads_stored_message_frames(spark, sf0001):
@@ -182,3 +181,39 @@ def test_event_stream_reader_reads_stored_message_frames(spark, sf0001):
     q = kafka_to_raw(stream).writeStream.format("memory").queryName("stream_raw").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("stream_raw").count() == kafka_to_raw(messages).count() > 0
+
+
+def test_retry_of_a_rewrite_that_died_before_its_commit(spark, monkeypatch):
+    store = jobs.new_store(spark, "killed-rewrite")
+    prep = prepare.prepare_events(validate.valid_events(raw_frame(spark, sample_rows())), SAMPLE_AS_OF)
+    for _ in range(2):
+        with monkeypatch.context() as broken:
+            broken.setattr(store, "_manifest_path", lambda table: (_ for _ in ()).throw(OSError("killed"))
+                           if os.path.isdir(store.path(table)) else os.path.join(store.root, "_manifest", table))
+            with pytest.raises(OSError):
+                jobs.merge_into_prepared(store, prep)
+                jobs.merge_into_prepared(store, prep)
+        jobs.merge_into_prepared(store, prep)
+        assert store.read_current("prepared_events").count() == 13
+
+
+def test_second_run_on_one_store_changes_nothing(spark):
+    store = jobs.new_store(spark, "lasting")
+    raw = raw_frame(spark, sample_rows() + [raw_row(50, SAMPLE_AS_OF - dt.timedelta(hours=1), "", "s", "view", "/", "")])
+    for _ in range(2):
+        write_table(raw, "raw_events", store)
+        stored = jobs.store_events(store, raw, SAMPLE_AS_OF)
+        assert [stored[k].count() for k in ("raw", "valid", "invalid", "prepared")] == [14, 13, 1, 13]
+
+
+def test_redelivery_on_another_day_replaces_the_older_copy(spark):
+    first = dt.datetime(2026, 3, 3, 12, tzinfo=UTC)
+    old = raw_row(1, first, "u", "s", "view", "/", "", received=first)
+    new = raw_row(1, first + dt.timedelta(days=5), "u", "s", "view", "/", "", received=first + dt.timedelta(days=6))
+    store = jobs.new_store(spark, "moved-day")
+    for row in (old, new):
+        valid = validate.valid_events(raw_frame(spark, [row]))
+        days = jobs.merge_into_prepared(store, prepare.prepare_events(valid, row["received_time"]))
+    assert sorted(r.day for r in days.collect()) == [dt.date(2026, 3, 3), dt.date(2026, 3, 8)]
+    assert [r.event_time for r in store.read_current("prepared_events").collect()] == \
+        [r.event_time for r in raw_frame(spark, [new]).collect()]

@@ -1,4 +1,4 @@
-"""Hand-worked figures for the ten-event sample day."""
+"""Hand-worked figures for the sample day."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators import dashboards, marts, prepare, validate
-from tests.sample import SAMPLE_AS_OF, SAMPLE_DAY, raw_frame, ten_event_rows
+from tests.sample import SAMPLE_AS_OF, SAMPLE_DAY, raw_frame, sample_rows
 
 
 @pytest.fixture(scope="module")
 def frames(spark):
-    raw = raw_frame(spark, ten_event_rows())
+    raw = raw_frame(spark, sample_rows())
     valid = validate.valid_events(raw)
     prep = prepare.prepare_events(valid, SAMPLE_AS_OF).cache()
     return raw, prep, validate.invalid_events(raw)
@@ -26,31 +26,31 @@ def test_kpi_daily(frames):
     assert len(r) == 1
     r = r[0]
     assert (r.day, r.events, r.users, r.sessions, r.views, r.clicks, r.purchases, r.invalid_events) == \
-        (SAMPLE_DAY, 10, 3, 3, 3, 3, 1, 0)
-    assert r.ctr == 1.0
-    assert r.conversion == pytest.approx(1 / 3)
+        (SAMPLE_DAY, 13, 4, 5, 7, 3, 1, 0)
+    assert r.ctr == pytest.approx(3 / 7)
+    assert r.conversion == pytest.approx(1 / 7)
     assert r.invalid_share == 0.0
-    assert r.avg_events_per_session == pytest.approx(10 / 3)
+    assert r.avg_events_per_session == pytest.approx(2.6)
 
 
 def test_pages_daily(frames):
     _, prep, _ = frames
     rows = {r.page_url: r for r in marts.pages_daily(prep, SAMPLE_DAY, SAMPLE_DAY).collect()}
-    assert len(rows) == 7
-    assert (rows["/catalog"].views, rows["/catalog"].clicks) == (1, 1)
-    assert rows["/product/42"].ctr == 2.0
-    assert rows["/login"].ctr == 0.0
+    assert len(rows) == 6
+    assert (rows["/recipes"].views, rows["/recipes"].clicks) == (3, 1)
+    assert rows["/recipes/lentil-soup"].ctr == 1.0
+    assert rows["/account"].ctr == 0.0
 
 
 def test_session_quality_daily(frames):
     _, prep, _ = frames
     r = marts.session_quality_daily(prep, SAMPLE_DAY, SAMPLE_DAY).collect()[0]
-    assert r.sessions == 3
-    assert r.avg_events_per_session == pytest.approx(10 / 3)
-    assert r.median_events_per_session == 1.0
-    assert r.avg_duration_sec == pytest.approx(600.0)
-    assert r.median_duration_sec == 0.0
-    assert r.bounce_rate == pytest.approx(2 / 3)
+    assert r.sessions == 5
+    assert r.avg_events_per_session == pytest.approx(2.6)
+    assert r.median_events_per_session == 2.0
+    assert r.avg_duration_sec == pytest.approx(168.0)
+    assert r.median_duration_sec == 60.0
+    assert r.bounce_rate == pytest.approx(0.4)
 
 
 def test_upper_median_of_four_values(spark):
@@ -62,42 +62,42 @@ def test_upper_median_of_four_values(spark):
 def test_referrer_daily(frames):
     _, prep, _ = frames
     rows = marts.referrer_daily(prep, SAMPLE_DAY, SAMPLE_DAY).collect()
-    assert len(rows) == 8
-    assert max(r.traffic_share for r in rows) == pytest.approx(0.3)
+    assert len(rows) == 6
+    assert max((r.traffic_share, r.referrer) for r in rows) == (pytest.approx(4 / 13), "(direct)")
     assert sum(r.traffic_share for r in rows) == pytest.approx(1.0)
 
 
 def test_user_cohorts_daily(frames):
     _, prep, _ = frames
     r = marts.user_cohorts_daily(prep, SAMPLE_DAY, SAMPLE_DAY).collect()[0]
-    assert (r.new_users, r.returning_users, r.heavy_users, r.medium_users, r.light_users) == (3, 0, 1, 0, 2)
+    assert (r.new_users, r.returning_users, r.heavy_users, r.medium_users, r.light_users) == (4, 0, 1, 2, 1)
     assert r.new_users + r.returning_users == r.heavy_users + r.medium_users + r.light_users
 
 
 def test_session_metrics_5m(frames):
     _, prep, _ = frames
     rows = prepare.session_metrics_5m(prep).collect()
-    assert len(rows) == 5
-    first = [r for r in rows if r.session_id == "A" and r.window_start.hour == 10 and r.window_start.minute == 0][0]
-    assert (first.events_count, first.uniq_pages, first.clicks, first.views) == (6, 3, 3, 3)
+    assert len(rows) == 8
+    first = min((r for r in rows if r.session_id == "ana-1"), key=lambda r: r.window_start)
+    assert (first.events_count, first.uniq_pages, first.clicks, first.views) == (4, 2, 1, 2)
 
 
 def test_device_distribution(frames):
     _, prep, _ = frames
     rows = {r.device_type: r.events for r in dashboards.device_distribution(prep, SAMPLE_AS_OF.date()).collect()}
-    assert rows == {"Desktop": 9, "Mobile": 1}
+    assert rows == {"Desktop": 4, "Mobile": 2, "Tablet": 7}
 
 
 def test_click_grid(frames):
     _, prep, _ = frames
     cells = {(r.x_bucket, r.y_bucket): r.clicks for r in dashboards.click_grid(prep, SAMPLE_AS_OF.date()).collect()}
-    assert cells == {(150, 0): 1, (450, 300): 1, (800, 400): 1}
+    assert cells == {(300, 50): 1, (50, 800): 2}
 
 
 def test_active_users_laws(frames):
     _, prep, _ = frames
     r = dashboards.active_users(prep, SAMPLE_AS_OF.date()).collect()
-    assert [(x.day, x.dau, x.wau, x.mau) for x in r] == [(SAMPLE_DAY, 3, 3, 3)]
+    assert [(x.day, x.dau, x.wau, x.mau) for x in r] == [(SAMPLE_DAY, 4, 4, 4)]
 
 
 def test_rolling_users_count_earlier_days(spark):
@@ -110,3 +110,11 @@ def test_rolling_users_count_earlier_days(spark):
     got = {r.day.day: (r.dau, r.wau, r.mau) for r in dashboards.active_users(prep, dt.date(2026, 2, 1)).collect()}
     # Hand-counted: distinct users over the trailing 7 and 30 days of each active day.
     assert got == {5: (1, 2, 2), 8: (1, 2, 2), 20: (1, 1, 3), 25: (1, 2, 3), 30: (1, 2, 4)}
+
+
+def test_session_stats_and_funnel(frames):
+    _, prep, _ = frames
+    stats = dashboards.session_stats(prep, SAMPLE_AS_OF.date()).first().asDict()
+    assert stats["sessions"] == 5
+    assert {"day": SAMPLE_DAY, "views": 7, "clicks": 3, "purchases": 1}.items() <= \
+        dashboards.funnel_daily(prep, SAMPLE_AS_OF.date()).first().asDict().items()

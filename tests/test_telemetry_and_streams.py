@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
-from clickweave.config import new_run_dir
-from clickweave.operators import prepare, telemetry, validate
-from clickweave.streaming.pipelines import dedup_within_watermark, windowed_session_metrics
-from tests.sample import SAMPLE_AS_OF, raw_frame, ten_event_rows
+from clickweave.operators import telemetry
 
 UTC = dt.timezone.utc
 
@@ -51,23 +47,3 @@ def test_rates_and_errors(spark):
                      ("status", "502"): 2}
     totals = {(r.path, r.status): (r.requests, r.duration_sum) for r in telemetry.request_totals(df).collect()}
     assert totals[("/events", 404)][0] == 3
-
-
-def test_bounded_stream_variants(spark):
-    raw = raw_frame(spark, ten_event_rows() + ten_event_rows())
-    folder = new_run_dir(spark, "bounded")
-    raw.coalesce(1).write.parquet(os.path.join(folder, "raw"))
-    stream = spark.readStream.schema(raw.schema).parquet(os.path.join(folder, "raw"))
-    deduped = dedup_within_watermark(validate.valid_events(stream), "1 day")
-    q = deduped.writeStream.format("memory").queryName("dedup_out").trigger(availableNow=True).start()
-    q.awaitTermination()
-    assert spark.table("dedup_out").count() == 10
-    prepared = prepare.extract_props(prepare.split_page_url(validate.valid_events(stream)))
-    metrics = windowed_session_metrics(prepared, "1 hour")
-    q = metrics.writeStream.outputMode("complete").format("memory").queryName("metrics_out") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    batch = prepare.session_metrics_5m(prepare.prepare_events(validate.valid_events(raw), SAMPLE_AS_OF))
-    got = {(r.session_id, r.window_start): (r.events_count, r.uniq_pages) for r in spark.table("metrics_out").collect()}
-    want = {(r.session_id, r.window_start): (2 * r.events_count, r.uniq_pages) for r in batch.collect()}
-    assert got == want
