@@ -87,6 +87,6 @@ def test_event_messages_round_trip_through_readers(spark):
     assert back.where(F.col("props_json") == "{}").count() == 0
     batched = exports.batch_messages(msgs, 3).withColumn("request_id", F.col("batch")).withColumn(
         "received_time", F.lit(AS_OF).cast("timestamp"))
-    assert batched.count() == 4
+    assert batched.count() == 5
     verdicts = http.request_verdicts(batched).collect()
     assert sum(v.accepted for v in verdicts) == 13
