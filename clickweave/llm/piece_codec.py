@@ -23,7 +23,7 @@ from clickweave.llm.word_windows import STEP, mix
 
 NORMAL, BYTE = 1, 6
 BLANK = "▁"
-REMEMBERED = 200_000  # words whose pieces a task keeps at hand
+REMEMBERED = 500_000  # words whose pieces a task keeps at hand, some 100 bytes each
 PAIR_BITS = 21  # a table of two million neighbouring pieces whose fate is known
 CELLS = 1 << 20  # characters of words that advance together
 
@@ -65,7 +65,7 @@ class PieceCodec:
         self.screen[self.keys >> np.uint64(44)] = True
         self.pairs, self.apart = np.full(1 << PAIR_BITS, -1, dtype=np.int64), np.zeros(1 << PAIR_BITS, dtype=bool)
         self.lead = len(self.library.encode("\n"))
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids of each word, four bytes each
 
     def _hash(self, piece: str) -> np.uint64:
         points = np.frombuffer(piece.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
@@ -93,7 +93,7 @@ class PieceCodec:
             self.apart[slots[new][owner]] = apart[new][owner]
         return apart
 
-    def _advance(self, words: list[str], length: int) -> list[list[int]]:
+    def _advance(self, words: list[str], length: int) -> list[bytes]:
         """Pieces of words that all have `length` characters."""
         points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.uint64)
         values = mix(points + np.uint64(1))
@@ -114,20 +114,29 @@ class PieceCodec:
             free[bound] = self._stay_apart(before[bound], piece[bound])
             last[:, end], back[:, end] = self.count + points[:, end - 1].astype(np.int64), end - 1
             last[rows[free], end], back[rows[free], end] = piece[free], begin[free]
-        return [self._follow(pieces, begin, length) for pieces, begin in zip(last.tolist(), back.tolist())]
-
-    def _follow(self, last: list[int], back: list[int], end: int) -> list[int]:
-        found: list[int] = []
-        while end:
-            piece = last[end]
-            if piece < self.count:
-                found.append(piece)
-            else:
-                found.extend(self.bytes[list(chr(piece - self.count).encode("utf-8"))[::-1]].tolist())
-            end = back[end]
-        return found[::-1]
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        return self._follow(last, back)
+
+    def _follow(self, last: np.ndarray, back: np.ndarray) -> list[bytes]:
+        """Ids along the pointers back from the end of each word, all words together."""
+        rows, end, found = np.arange(len(last)), np.full(len(last), last.shape[1] - 1), []
+        while end.any():
+            found.append(last[rows, end])
+            end = back[rows, end]
+        path = np.stack(found[::-1], axis=1)
+        taken = path >= 0
+        data, edges = path[taken].astype(np.int32).tobytes(), np.concatenate([[0], np.cumsum(taken.sum(axis=1)) * 4]).tolist()
+        ids = [data[a:b] for a, b in zip(edges, edges[1:])]
+        for row in np.flatnonzero((path >= self.count).any(axis=1)).tolist():
+            ids[row] = np.concatenate([self._spell(piece) for piece in path[row][taken[row]].tolist()]).astype(np.int32).tobytes()
+        return ids
+
+    def _spell(self, piece: int) -> np.ndarray:
+        """A piece's own id, or the ids of the bytes of a character that is no piece."""
+        if piece < self.count:
+            return np.array([piece])
+        return self.bytes[list(chr(piece - self.count).encode("utf-8"))]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, without begin and end marks; none for a missing or empty text."""
         split = [self.splitter.findall((self.prefix + t).replace(BLANK, " ")) if t else [] for t in texts]
         if len(self.words) > REMEMBERED:
@@ -139,13 +148,12 @@ class PieceCodec:
             step = max(1, CELLS // length)
             for at in range(0, len(words), step):
                 self.words.update(zip(words[at: at + step], self._advance(words[at: at + step], length)))
-        known = self.words
-        return [[i for word in words for i in known[word]] for words in split]
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the given ids. Bytes that are no valid text become replacement marks."""
-        surface = self.surface
-        return b"".join([surface[i] for i in ids]).decode("utf-8", "replace").removeprefix(self.prefix)
+        return b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(self.prefix)
 
 
 def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
