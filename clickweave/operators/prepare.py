@@ -98,7 +98,22 @@ DERIVED_FROM = {"page_path": "page_url", "page_query": "page_url", "props_event_
                 "props_element_id": "props_json", "props_x": "props_json", "props_y": "props_json"}
 
 
-def prepare_events(valid: DataFrame, prepared_time: dt.datetime, columns: Sequence[str] | None = None) -> DataFrame:
+def deciding_deliveries(valid: DataFrame, since: dt.datetime) -> DataFrame:
+    """Valid rows that decide which events from ``since`` on survive the deduplication.
+
+    The latest delivery of an event wins. So whatever arrived before the first delivery
+    with an event time in the range can replace none of them. That arrival time is a
+    scalar subquery over two columns, and the filter on it reaches the scan: a query over
+    the last minutes does not shuffle, and mostly does not read, the history before.
+    """
+    always = lit_ts(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc))
+    first = (valid.where(F.col("event_time") >= lit_ts(since))
+             .agg(F.min(F.coalesce(F.col("cleaned_time"), always)).alias("first")).scalar())
+    return valid.where((F.col("cleaned_time") >= first) | F.col("cleaned_time").isNull())
+
+
+def prepare_events(valid: DataFrame, prepared_time: dt.datetime, columns: Sequence[str] | None = None,
+                   since: dt.datetime | None = None) -> DataFrame:
     """Deduplicate valid events by delivery identity and enrich them.
 
     One row per ``dedup_key``, the latest ``cleaned_time`` winning. Paths and
@@ -110,7 +125,13 @@ def prepare_events(valid: DataFrame, prepared_time: dt.datetime, columns: Sequen
     what they derive from) are read and carried through the shuffle. Between
     deliveries tied on ``cleaned_time`` the greatest ``event_id`` wins, then the
     greatest carried columns, so the pick is deterministic either way.
+
+    With ``since``, only events from that time on are returned, the same ones as in a
+    preparation of everything; ``columns`` must then include ``event_time``.
     """
+    if since is not None:
+        recent = prepare_events(deciding_deliveries(valid, since), prepared_time, columns)
+        return recent.where(F.col("event_time") >= lit_ts(since))
     checked = with_dedup_key(valid.where(is_allowed_type("event_type")))
     if columns is None:
         wanted = list(PREPARED_COLUMNS)

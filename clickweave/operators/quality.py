@@ -252,9 +252,7 @@ def arrival_delay_profile(raw: DataFrame) -> DataFrame:
     bucket = bucket.otherwise(F.lit("7_100d_or_more"))
     counts = raw.groupBy("source", bucket.alias("delay_class")).agg(
         F.count(F.lit(1)).alias("rows"), F.max(delay).alias("max_delay_sec"))
-    totals = raw.groupBy("source").agg(F.count(F.lit(1)).alias("source_rows"))
-    # One row per source channel: a bounded broadcast.
-    return (counts.join(F.broadcast(totals), "source")
-            .select("source", "delay_class", "rows", (F.col("rows") / F.col("source_rows")).alias("share"),
-                    "max_delay_sec")
+    # At most eight rows per channel are left here, so the window costs no second scan and is never large.
+    of_source = F.sum("rows").over(Window.partitionBy("source"))
+    return (counts.select("source", "delay_class", "rows", (F.col("rows") / of_source).alias("share"), "max_delay_sec")
             .orderBy("source", "delay_class"))

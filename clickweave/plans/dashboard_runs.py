@@ -8,6 +8,8 @@ as a DuckDB query over the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.config import DEFAULT_AS_OF, prepare_session
@@ -197,7 +199,7 @@ ORDER BY total_events DESC, referrer LIMIT 10"""
 
 def active_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily, rolling weekly and rolling monthly active users for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"], last=dt.timedelta(days=59))
     return dashboards.active_users(ev.prepared, ev.today)
 
 
@@ -215,7 +217,7 @@ GROUP BY d.day
 
 def wau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, rolling: bool = True) -> DataFrame:
     """Rolling seven-day active users for each of the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"], last=dt.timedelta(days=59))
     return dashboards.wau(ev.prepared, ev.today, rolling)
 
 
@@ -229,7 +231,7 @@ FROM days d JOIN ud ON ud.day BETWEEN d.day - 6 AND d.day GROUP BY d.day
 
 def mau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, rolling: bool = True) -> DataFrame:
     """Rolling thirty-day active users for each of the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id"], last=dt.timedelta(days=59))
     return dashboards.mau(ev.prepared, ev.today, rolling)
 
 
@@ -243,7 +245,7 @@ FROM days d JOIN ud ON ud.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
 
 def ctr_heatmap(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Views, clicks and click rate per day and hour over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"], last=dt.timedelta(days=7))
     return dashboards.ctr_heatmap(ev.prepared, ev.today)
 
 
@@ -258,7 +260,7 @@ FROM prepared WHERE day >= DATE '2026-05-25' GROUP BY 1, 2
 
 def funnel_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily view, click and purchase counts with step ratios, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type"], last=dt.timedelta(days=30))
     return dashboards.funnel_daily(ev.prepared, ev.today)
 
 
@@ -275,7 +277,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY day
 
 def session_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily session statistics computed from events, with interpolated medians."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "session_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "session_id"], last=dt.timedelta(days=30))
     return dashboards.session_stats(ev.prepared, ev.today)
 
 
@@ -297,7 +299,7 @@ _DEVICE_CLASS_SQL = """CASE WHEN contains(user_agent, 'Mobile') OR (contains(use
 
 def device_distribution(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events and users per device class from the user agent, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent", "user_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent", "user_id"], last=dt.timedelta(days=30))
     return dashboards.device_distribution(ev.prepared, ev.today)
 
 
@@ -309,7 +311,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY 1
 
 def device_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily events per device class over the last 14 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_agent"], last=dt.timedelta(days=14))
     return dashboards.device_trend(ev.prepared, ev.today)
 
 
@@ -321,7 +323,7 @@ FROM prepared WHERE day >= DATE '2026-05-18' GROUP BY 1, 2
 
 def top_pages_by_users(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 full page URLs by exact distinct users over 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "page_url", "user_id", "event_type"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "page_url", "user_id", "event_type"], last=dt.timedelta(days=30))
     return dashboards.top_pages_by_users(ev.prepared, ev.today)
 
 
@@ -335,7 +337,7 @@ ORDER BY unique_users DESC, page_url LIMIT 10
 
 def direct_vs_referral(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events, users and sessions of direct versus referred traffic, last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "referrer", "user_id", "session_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "referrer", "user_id", "session_id"], last=dt.timedelta(days=30))
     return dashboards.direct_vs_referral(ev.prepared, ev.today)
 
 
@@ -348,7 +350,7 @@ FROM prepared WHERE day >= DATE '2026-05-02' GROUP BY 1
 
 def events_per_minute(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-minute events, users, views and clicks over the last hour."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "event_type"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "event_type"], last=dt.timedelta(hours=1))
     return dashboards.events_per_minute(ev.prepared, ev.as_of)
 
 
@@ -362,7 +364,7 @@ FROM prepared WHERE event_time >= TIMESTAMPTZ '2026-05-31 23:00:00+00' GROUP BY
 
 def active_now(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Users, sessions and events in the last five minutes."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"], last=dt.timedelta(minutes=5))
     return dashboards.active_now(ev.prepared, ev.as_of)
 
 
@@ -387,7 +389,8 @@ FROM invalid WHERE received_time >= TIMESTAMPTZ '2026-05-25 00:00:00+00' GROUP B
 
 def element_clicks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 20 clicked page elements over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type", "props_element_id", "user_id", "props_x", "props_y"])
+    columns = ["event_time", "event_type", "props_element_id", "user_id", "props_x", "props_y"]
+    ev = load_events(spark, tables_dir, as_of, columns, last=dt.timedelta(days=7))
     return dashboards.element_clicks(ev.prepared, ev.today)
 
 
@@ -401,7 +404,7 @@ GROUP BY 1 ORDER BY clicks DESC, element_id LIMIT 20
 
 def click_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Click counts per 50-pixel screen cell over the last 7 days."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type", "props_x", "props_y"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "event_type", "props_x", "props_y"], last=dt.timedelta(days=7))
     return dashboards.click_grid(ev.prepared, ev.today)
 
 
@@ -588,7 +591,7 @@ SELECT error_code, count(*)::BIGINT AS cnt FROM invalid GROUP BY error_code ORDE
 
 def daily_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Events, users and sessions per day over the last 7 days, newest first."""
-    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"])
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "session_id"], last=dt.timedelta(days=7))
     return quality.daily_volume(ev.prepared, ev.today)
 
 

@@ -32,20 +32,25 @@ class EventFrames:
         return self.as_of.date()
 
 
-def load_events(spark: SparkSession, tables_dir: str, as_of=None, columns=None) -> EventFrames:
+def load_events(spark: SparkSession, tables_dir: str, as_of=None, columns=None,
+                last: dt.timedelta | None = None) -> EventFrames:
     """Raw events of ``tables_dir`` and the frames derived from them.
 
     ``as_of`` is the processing instant: it stamps ``prepared_time`` and anchors
     every "last N days" range. ``columns`` limits the prepared frame to the
     columns a query reads, so the scan and the deduplication shuffle carry no
-    others.
+    others. ``last`` limits it to the events of that time before ``as_of``, from
+    midnight on if it is a day or more.
     """
     prepare_session(spark)
     as_of = as_utc(as_of)
     raw = read_table(spark, tables_dir, "raw_events")
     valid = valid_events(raw)
+    since = as_of - last if last else None
+    if last and last.days:
+        since = since.replace(hour=0, minute=0, second=0, microsecond=0)
     return EventFrames(raw=raw, valid=valid, invalid=invalid_events(raw),
-                       prepared=prepare_events(valid, as_of, columns), as_of=as_of)
+                       prepared=prepare_events(valid, as_of, columns, since), as_of=as_of)
 
 
 # Prepared columns each mart reads.

@@ -217,3 +217,23 @@ def test_redelivery_on_another_day_replaces_the_older_copy(spark):
     assert sorted(r.day for r in days.collect()) == [dt.date(2026, 3, 3), dt.date(2026, 3, 8)]
     assert [r.event_time for r in store.read_current("prepared_events").collect()] == \
         [r.event_time for r in raw_frame(spark, [new]).collect()]
+
+
+@pytest.mark.parametrize("since", [dt.datetime(2026, 3, 10, tzinfo=UTC), dt.datetime(2026, 5, 31, 23, tzinfo=UTC), AS_OF])
+def test_preparing_recent_events_alone_gives_the_same_rows(spark, odd_dir, since):
+    valid = validate.valid_events(read_table(spark, odd_dir, "raw_events"))
+    whole = prepare.prepare_events(valid, AS_OF).where(F.col("event_time") >= F.lit(since))
+    recent = prepare.prepare_events(valid, AS_OF, since=since)
+    key = lambda df: sorted(map(repr, df.select(*COMPARED).collect()))
+    assert key(recent) == key(whole)
+
+
+def test_recent_event_replaced_by_an_older_one_is_gone(spark):
+    # Made-up deliveries of one event: the later one moves it out of the range.
+    first = dt.datetime(2026, 3, 3, 12, tzinfo=UTC)
+    rows = [raw_row(1, first, "u", "s", "view", "/", "", received=first),
+            raw_row(1, first - dt.timedelta(days=5), "u", "s", "view", "/", "", received=first + dt.timedelta(days=1)),
+            raw_row(2, first, "u", "s", "view", "/", "", received=first - dt.timedelta(hours=3))]
+    valid = validate.valid_events(raw_frame(spark, rows))
+    recent = prepare.prepare_events(valid, AS_OF, ["event_time"], since=first - dt.timedelta(days=1)).collect()
+    assert [r.event_id[-1] for r in recent] == ["2"]

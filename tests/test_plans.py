@@ -26,6 +26,21 @@ def test_time_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(received_time), GreaterThanOrEqual(received_time" in plan
 
 
+@pytest.mark.parametrize("fn", [dashboard_runs.active_now, dashboard_runs.ctr_heatmap, dashboard_runs.active_users,
+                                dashboard_runs.daily_volume])
+def test_recent_activity_reads_only_recent_arrivals(spark, sf001, fn):
+    plan = plan_text(fn(spark, sf001))
+    assert "PushedFilters: [Or(GreaterThanOrEqual(received_time,ScalarSubquery" in plan
+    assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
+
+
+def test_shares_deduplicate_once(spark, sf001):
+    shares = dashboard_runs.device_id_share(spark, sf001)
+    shares.collect()
+    plan = plan_text(shares)
+    assert "ReusedExchange" in plan or plan.count("Scan parquet") == 1
+
+
 def test_only_needed_columns_are_read(spark, sf001):
     plan = plan_text(dashboard_runs.request_totals(spark, sf001))
     assert "ReadSchema: struct<method:string,path:string,status:int,duration_seconds:double>" in plan
