@@ -1,10 +1,11 @@
 """Batch jobs over a folder of tables: channel ingestion, storing, retention,
 incremental preparation, mart refresh and exports.
 
-Each job writes into an event store under a fresh folder of the shared
-working folder (``spark.checkpoint.dir``) and returns what it committed, read
-back from the store. Jobs only move a cursor or append to the ledger after the
-tables they feed are committed, so a job that dies half-way is simply rerun.
+Each job writes into the event store it is given, or into one under a fresh folder
+of the shared working folder (``spark.checkpoint.dir``), and returns what it
+committed, read back from the store. Jobs only move a cursor or append to the
+ledger after the tables they feed are committed, so a job that dies half-way is
+simply rerun, and a second run on the same store changes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT_AS_OF, as_utc, new_run_dir, prepare_session
-from clickweave.functions.columns import lit_day
+from clickweave.functions.columns import lit_day, lit_ts
 from clickweave.operators import marts
 from clickweave.operators.prepare import incremental_slice, latest_wins, prepare_events
 from clickweave.operators.validate import invalid_events, valid_events
@@ -71,7 +72,8 @@ CSV_INGEST_COLUMNS = ["event_id", "event_time", "received_time", "user_id", "ses
                       "source_row_number", "raw_payload", "ingest_run_id"]
 
 
-def csv_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+def csv_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, run_id: str | None = None,
+               store: EventStore | None = None) -> DataFrame:
     """Load CSV event files not yet in the ledger into raw rows, then record them.
 
     The object listing (with contents) and the ledger are read from
@@ -79,8 +81,8 @@ def csv_ingest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, run_id
     """
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "csv_ingest")
-    store.append_plain(read_table(spark, tables_dir, "ingested_objects"), "ingested_objects")
+    store = store or new_store(spark, "csv_ingest")
+    store.init_plain(read_table(spark, tables_dir, "ingested_objects"), "ingested_objects")
     listing = read_table(spark, tables_dir, "csv_objects")
     loaded = ingest_csv_batch(store, listing, run_id or csv_source.default_run_id(as_of), as_of)
     return loaded.select(*CSV_INGEST_COLUMNS)
@@ -95,31 +97,38 @@ def discover_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_http_batch(store: EventStore, requests: DataFrame) -> DataFrame:
-    """Append the raw rows of accepted requests that the raw table does not hold yet.
+    """Append the raw rows of accepted requests that the raw table does not hold yet."""
+    return append_new(store, http_to_raw(requests))
 
-    Event ids derive from request id and position, so a rerun of the same
-    requests finds every id already stored and appends nothing. The lookup is
-    a join on (day, event_id), so only the days the batch touches are read.
+
+def append_new(store: EventStore, raw: DataFrame) -> DataFrame:
+    """Append raw rows, leaving out requests and messages that the raw table already holds.
+
+    Their event ids derive from request id and position, or from topic, partition and
+    offset, so a rerun finds every id and appends nothing. File rows are new by the
+    ledger. The lookup is a join on (day, event_id), so only the days the batch touches
+    are read.
     """
-    raw = http_to_raw(requests).withColumn("day", F.to_date("event_time")).persist()
+    raw = raw.withColumn("day", F.to_date("event_time")).persist()
     fresh = raw
-    if store.has_table("raw_events"):
-        stored = store.read("raw_events").where(F.col("source") == "http").select("day", "event_id")
-        fresh = raw.join(stored, ["day", "event_id"], "left_anti")
+    if store.has_versions("raw_events"):
+        known = store.read("raw_events").where("source != 'csv'").select("source", "day", "event_id")
+        fresh = raw.join(known, ["source", "day", "event_id"], "left_anti").select(raw.columns)
     store.append(fresh, "raw_events")
     raw.unpersist()
     return fresh.drop("day")
 
 
-def http_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def http_ingest(spark: SparkSession, tables_dir: str, store: EventStore | None = None) -> DataFrame:
     """Raw rows of the events of accepted HTTP requests, appended to the raw table."""
     prepare_session(spark)
-    store = new_store(spark, "http_ingest")
+    store = store or new_store(spark, "http_ingest")
     ingest_http_batch(store, read_table(spark, tables_dir, "event_requests"))
     return store.read("raw_events").select(*RAW_COLUMNS)
 
 
-def unified_raw(spark: SparkSession, tables_dir: str, as_of: dt.datetime, store: EventStore | None = None) -> DataFrame:
+def unified_raw(spark: SparkSession, tables_dir: str, as_of: dt.datetime,
+                store: EventStore | None = None) -> DataFrame:
     """Raw rows of all three channels: HTTP requests, stream messages and new CSV files."""
     http = http_to_raw(read_table(spark, tables_dir, "event_requests"))
     stream = kafka_to_raw(read_table(spark, tables_dir, "stream_messages"))
@@ -137,7 +146,8 @@ def unify_channels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return unified_raw(spark, tables_dir, as_utc(as_of))
 
 
-def channel_kpi_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def channel_kpi_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                      store: EventStore | None = None) -> DataFrame:
     """End to end: load all channels, validate, deduplicate, store, and build daily KPIs from them.
 
     The KPIs cover every day with prepared rows. They are computed from the
@@ -145,14 +155,14 @@ def channel_kpi_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     """
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "channel_kpi_daily")
-    store.append_plain(read_table(spark, tables_dir, "ingested_objects"), "ingested_objects")
-    raw = unified_raw(spark, tables_dir, as_of, store)
-    store.append(raw, "raw_events")
+    store = store or new_store(spark, "channel_kpi_daily")
+    store.init_plain(read_table(spark, tables_dir, "ingested_objects"), "ingested_objects")
+    append_new(store, unified_raw(spark, tables_dir, as_of, store))
     listing = read_table(spark, tables_dir, "csv_objects").select("object_key", "etag")
     loaded = store.read("raw_events").where(F.col("source") == "csv").select(
         F.col("source_object").alias("object_key")).distinct()
-    new = listing.join(loaded, "object_key", "left_semi")
+    new = csv_source.discover_new_files(listing.join(loaded, "object_key", "left_semi"),
+                                        store.read_plain("ingested_objects"), CSV_SOURCE, CSV_BUCKET)
     store.append_plain(csv_source.ledger_rows(new, CSV_SOURCE, CSV_BUCKET, as_of), "ingested_objects")
     stored = store_events(store, store.read("raw_events").drop("day"), as_of)
     return marts.kpi_daily(stored["prepared"], stored["invalid"], None, None)
@@ -179,11 +189,12 @@ def store_events(store: EventStore, raw_rows: DataFrame, as_of: dt.datetime) ->
     }
 
 
-def write_event_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def write_event_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       store: EventStore | None = None) -> DataFrame:
     """Store raw, valid, invalid and prepared events partitioned by day; return raw read back."""
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "write_event_tables")
+    store = store or new_store(spark, "write_event_tables")
     write_table(read_table(spark, tables_dir, "raw_events"), "raw_events", store)
     store_events(store, store.read("raw_events").drop("day"), as_of)
     return store.read("raw_events").select("event_id", "event_time", "received_time", "user_id", "session_id",
@@ -191,23 +202,27 @@ def write_event_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def apply_retention(store: EventStore, as_of: dt.datetime, days: int = 30) -> None:
-    """Expire raw rows by event time and invalid rows by arrival time, ``days`` after ``as_of``.
+    """Remove raw rows by event time and invalid rows by arrival time, ``days`` after it.
 
+    Only days with expired rows are rewritten; of these, at most the last keeps some.
     Downstream tables keep their copies.
     """
     horizon = as_of - dt.timedelta(days=days)
-    store.set_retention("raw_events", "event_time", horizon)
-    store.set_retention("invalid_events", "received_time", horizon)
+    for table, time_col in (("raw_events", "event_time"), ("invalid_events", "received_time")):
+        old = store.read(table).where(F.col("day") <= lit_day(horizon.date()))
+        expired = old.where(F.col(time_col) <= lit_ts(horizon)).select("day").distinct()
+        store.replace_days(old.where(F.col(time_col) > lit_ts(horizon)), table, expired)
 
 
-def retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+def retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 30,
+              store: EventStore | None = None) -> DataFrame:
     """Store raw and invalid events, expire old rows, and return the raw rows that remain."""
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "apply_retention")
+    store = store or new_store(spark, "apply_retention")
     raw = read_table(spark, tables_dir, "raw_events")
-    store.append(raw, "raw_events")
-    store.append(invalid_events(raw), "invalid_events")
+    write_table(raw, "raw_events", store)
+    write_table(invalid_events(raw), "invalid_events", store)
     apply_retention(store, as_of, days)
     return store.read("raw_events").select("event_id", "event_time", "received_time", "user_id", "session_id",
                                            "source", "source_object", "source_row_number", "source_offset")
@@ -265,7 +280,8 @@ def merge_into_prepared(store: EventStore, batch: DataFrame) -> DataFrame:
     return touched
 
 
-def incremental_prepare(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, delay_seconds: int = 10) -> DataFrame:
+def incremental_prepare(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, delay_seconds: int = 10,
+                        store: EventStore | None = None) -> DataFrame:
     """Prepare only valid events cleaned since the stored cursor and merge them in.
 
     The store starts from the cursors of ``tables_dir``; its prepared table
@@ -274,12 +290,13 @@ def incremental_prepare(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     """
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "incremental_prepare")
+    store = store or new_store(spark, "incremental_prepare")
     store.init_cursors(read_table(spark, tables_dir, "etl_state"))
     valid = valid_events(read_table(spark, tables_dir, "raw_events"))
-    last_ts = store.cursor(PIPELINE_PREPARE)
-    earlier = prepare_events(valid.where(F.col("cleaned_time") <= F.lit(last_ts)), last_ts)
-    store.replace_days(earlier, "prepared_events", day_list(earlier))
+    if not store.has_versions("prepared_events"):
+        last_ts = store.cursor(PIPELINE_PREPARE)
+        earlier = prepare_events(valid.where(F.col("cleaned_time") <= F.lit(last_ts)), last_ts)
+        store.replace_days(earlier, "prepared_events", day_list(earlier))
     return prepare_increment(store, valid, as_of, delay_seconds).select(*INCREMENTAL_COLUMNS)
 
 
@@ -291,7 +308,8 @@ def refresh_marts(store: EventStore, as_of: dt.datetime, backfill_days: int = 12
     The window comes from the prepared table (the cursor never narrows it).
     Each mart replaces the window's days, stamped with ``calculated_at``; a day
     that lost its rows becomes empty. Returns the committed rows per mart and
-    day, or None when the window says not to run. The cursor moves either way.
+    day, or None when the window says not to run. The cursor moves either way, to a few seconds
+    before ``as_of``, since rows of the last moment may still be on their way.
     """
     stored = store.read_current("prepared_events")
     prep = stored.select(*PREPARED_COLUMNS)
@@ -323,17 +341,18 @@ def refresh_marts(store: EventStore, as_of: dt.datetime, backfill_days: int = 12
         written = outs[0]
         for o in outs[1:]:
             written = written.unionByName(o)
-    store.set_cursor(PIPELINE_MARTS, as_of)
+    store.set_cursor(PIPELINE_MARTS, as_of - dt.timedelta(seconds=10))
     return written
 
 
-def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, backfill_days: int = 120) -> DataFrame:
+def refresh_marts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, backfill_days: int = 120,
+                      store: EventStore | None = None) -> DataFrame:
     """Daily job: store the events, recompute the five marts over the window, move the cursor."""
     prepare_session(spark)
     as_of = as_utc(as_of)
-    store = new_store(spark, "refresh_marts")
+    store = store or new_store(spark, "refresh_marts")
     store.init_cursors(read_table(spark, tables_dir, "etl_state"))
-    store.append(read_table(spark, tables_dir, "raw_events"), "raw_events")
+    write_table(read_table(spark, tables_dir, "raw_events"), "raw_events", store)
     store_events(store, store.read("raw_events").drop("day"), as_of)
     written = refresh_marts(store, as_of, backfill_days)
     if written is None:

@@ -1,22 +1,15 @@
-"""The event store: partitioned Parquet tables under one root folder.
-
-Two kinds of table:
-
-* Append tables (events as channels deliver them, the file ledger) are
-  partitioned by ``day`` and only ever appended to. Retention records a
-  horizon; readers see rows newer than it.
-* Day-versioned tables (stored event tables, session metrics, marts) are rewritten
-  a day at a time. A rewrite adds the new rows under ``day=D/version=V`` and
-  then appends one manifest row per rewritten day, including days that became
-  empty. Readers take, per day, the newest version in the manifest. Writing
-  the manifest last makes a rewrite all-or-nothing: a job that dies before it
-  leaves no visible change.
-
-Nothing is ever deleted by the library; old versions and expired rows become
-invisible, and removing their files is left to the storage's lifecycle rules.
-Files are clustered by day with a rebalance (adaptive execution splits a day
-holding a large share of the rows over several tasks) and sorted by time within
-each file, so scans of a time range skip most row groups.
+"""The event store: Parquet tables under one root folder, partitioned by day.
+
+Every write adds files under ``day=D/version=V`` and then one manifest row per day. An
+append adds to what the day holds; a rewrite replaces it, also by nothing. Readers take,
+per day, the newest rewrite and the appends after it. The manifest comes last, so a write
+is all-or-nothing: a job that dies before it leaves no visible change, and its retry has a
+version of its own.
+
+The library deletes no files. Those of replaced versions are left to the storage's
+lifecycle rules. Files are clustered by day with a rebalance (adaptive execution splits a
+day holding a large share of the rows over several tasks) and sorted by time within each
+file, so scans of a time range skip most row groups.
 """
 
 from __future__ import annotations
@@ -30,12 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.columns import event_day, lit_ts
-
-# Day-versioned tables small enough to keep each version in one folder (marts):
-# one file per refresh instead of one per day; readers still prune by version.
-WHOLE_VERSION_TABLES = {"kpi_daily", "pages_daily", "session_quality_daily", "referrer_daily",
-                        "user_cohorts_daily"}
+from clickweave.functions.columns import event_day
 
 # Columns each table is sorted by within a day, and the time column its day comes from.
 TABLE_LAYOUT = {
@@ -47,6 +35,9 @@ TABLE_LAYOUT = {
 }
 
 
+MANIFEST = "day date, version bigint, rows bigint, replaces boolean, batch string"
+
+
 class EventStore:
     """Tables of one deployment under ``root`` (a folder every executor can reach)."""
 
@@ -80,17 +71,14 @@ class EventStore:
         if "day" not in df.columns:
             df = df.withColumn("day", event_day(time_col))
         order = ["day"] + [c for c in sort_cols if c in df.columns]
-        if table in WHOLE_VERSION_TABLES:
-            return df.hint("rebalance").sortWithinPartitions(*order)
         return df.hint("rebalance", "day").sortWithinPartitions(*order)
 
-    # Append tables.
-
-    def append(self, df: DataFrame, table: str) -> None:
-        """Append rows, partitioned by day and sorted for scans."""
-        laid = self._layout(df, table)
-        self._remember_schema(table, laid)
-        laid.write.mode("append").partitionBy("day").parquet(self.path(table))
+    def append(self, df: DataFrame, table: str, batch: str | None = None) -> None:
+        """Add rows to their days. A named ``batch`` that is already in the table is not added again."""
+        if batch is not None and self.has_versions(table):
+            if not self._manifest(table).where(F.col("batch") == batch).isEmpty():
+                return
+        self._commit(df, table, None, batch)
 
     def _remember_schema(self, table: str, df: DataFrame) -> None:
         """Record a table's schema, so that a table whose writes were all empty still reads.
@@ -126,47 +114,18 @@ class EventStore:
                 raise
             return self.spark.createDataFrame([], self._stored_schema(table))
 
-    def write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        """Idempotent append for one micro-batch: rewriting batch ``batch_id`` replaces its files."""
-        laid = self._layout(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table)
-        self._remember_schema(table, laid)
-        (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "day").parquet(self.path(table)))
-
     def read(self, table: str) -> DataFrame:
-        """Current rows of an append table (rows past the retention horizon are hidden)."""
-        df = self.read_current(table) if self.has_versions(table) else self._read_files(table)
-        if "batch_id" in df.columns:
-            df = df.drop("batch_id")
-        horizon = self._retention_horizon(table)
-        if horizon is not None:
-            ts_col, ts = horizon
-            df = df.where((F.col("day") >= F.lit(ts.date())) & (F.col(ts_col) > lit_ts(ts)))
-        return df
-
-    def set_retention(self, table: str, ts_col: str, horizon: dt.datetime) -> None:
-        """Expire rows with ``ts_col <= horizon``: readers no longer see them."""
-        rec = self.spark.createDataFrame([(table, ts_col, horizon)], "table string, ts_col string, horizon timestamp")
-        rec.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_retention"))
-
-    def _retention_horizon(self, table: str):
-        p = os.path.join(self.root, "_retention")
-        if "://" not in p and not os.path.isdir(p):
-            return None
-        rows = (self.spark.read.parquet(p).where(F.col("table") == table)
-                .orderBy(F.desc("horizon")).limit(1).collect())
-        if not rows:
-            return None
-        return rows[0]["ts_col"], rows[0]["horizon"].replace(tzinfo=dt.timezone.utc) \
-            if rows[0]["horizon"].tzinfo is None else rows[0]["horizon"]
-
-    # Day-versioned tables.
+        """Current rows of a table; none if it was never written."""
+        return self.read_current(table) if self.has_versions(table) else self._read_files(table).drop("version")
 
     def _manifest_path(self, table: str) -> str:
         return os.path.join(self.root, "_manifest", table)
 
+    def _manifest(self, table: str) -> DataFrame:
+        return self.spark.read.schema(MANIFEST).parquet(self._manifest_path(table))
+
     def has_versions(self, table: str) -> bool:
-        """Whether a rewrite of ``table`` has been committed."""
+        """Whether a write to ``table`` has been committed."""
         p = self._manifest_path(table)
         if "://" not in p:
             return os.path.isdir(p)
@@ -179,56 +138,57 @@ class EventStore:
     def next_version(self, table: str) -> int:
         """A version above all committed ones, different for every attempt.
 
-        The upper half counts rewrites; the lower half is drawn anew each time. So
+        The upper half counts writes; the lower half is drawn anew each time. So
         the files of an attempt that died before its manifest row never mix with
         those of the retry.
         """
         newest = 0
         if self.has_versions(table):
-            newest = self.spark.read.parquet(self._manifest_path(table)).agg(F.max("version")).first()[0] or 0
+            newest = self._manifest(table).agg(F.max("version")).first()[0] or 0
         return ((newest >> 32) + 1 << 32) | uuid.uuid4().int & 0xFFFFFFFF
 
-    def replace_days(self, df: DataFrame, table: str, days: DataFrame, version: int | None = None) -> DataFrame:
+    def replace_days(self, df: DataFrame, table: str, days: DataFrame) -> DataFrame:
         """Make ``df`` the content of the given days; days without rows become empty.
 
         ``days`` has one ``day`` column listing every day being replaced. Returns
-        the manifest rows written: ``day, version, rows``.
+        the manifest rows written, with ``day`` and ``rows``.
         """
-        version = version or self.next_version(table)
+        return self._commit(df, table, days)
+
+    def _commit(self, df: DataFrame, table: str, days: DataFrame | None, batch: str | None = None) -> DataFrame:
+        """Write rows under a new version, then its manifest rows; ``days`` are replaced, else added to."""
+        version = self.next_version(table)
         laid = self._layout(df, table).withColumn("version", F.lit(version).cast("bigint"))
         self._remember_schema(table, laid)
-        parts = ["version"] if table in WHOLE_VERSION_TABLES else ["day", "version"]
-        laid.write.mode("append").partitionBy(*parts).parquet(self.path(table))
-        if df.is_cached:
-            # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
-            written = self._layout(df, table).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-        else:
-            written = self._read_files(table).where(F.col("version") == version) \
-                .groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-        manifest = (days.select("day").distinct().join(written, "day", "left")
-                    .select("day", F.lit(version).cast("bigint").alias("version"),
-                            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
+        laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table))
+        # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
+        written = self._layout(df, table) if df.is_cached else self._read_files(table).where(F.col("version") == version)
+        counts = written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        if days is not None:
+            counts = counts.union(days.select("day", F.lit(0)))
+        manifest = counts.groupBy("day").agg(F.sum("rows").alias("rows")).select(
+            "day", F.lit(version).cast("bigint").alias("version"), "rows", F.lit(days is not None).alias("replaces"),
+            F.lit(batch).cast("string").alias("batch"))
         manifest.coalesce(1).write.mode("append").parquet(self._manifest_path(table))
-        return self.spark.read.parquet(self._manifest_path(table)).where(F.col("version") == version)
+        return self._manifest(table).where(F.col("version") == version)
 
     def current_versions(self, table: str) -> DataFrame:
-        """Newest version per day: ``day, version, rows`` (one row per day ever written)."""
-        m = self.spark.read.parquet(self._manifest_path(table))
-        newest = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("version")))
-        return m.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n")
+        """The versions that make up each day: its newest rewrite and all appends after it."""
+        start = F.max(F.when(F.col("replaces"), F.col("version"))).over(Window.partitionBy("day"))
+        return (self._manifest(table).withColumn("start", F.coalesce(start, F.lit(0)))
+                .where("version >= start AND rows > 0").select("day", "version"))
 
     def read_current(self, table: str) -> DataFrame:
-        """Rows of the newest version of each day.
+        """Rows of the current versions.
 
-        The manifest has one row per day and version, so the filter is a small
-        broadcast semi join on the partition columns, which also prunes the
-        scan to the current day folders.
+        The manifest is joined on the partition columns. While it is small, Spark
+        broadcasts it and reads only the current folders.
         """
         if not self.has_versions(table):
             raise FileNotFoundError(f"table {table} has no committed versions under {self.root}")
-        current = self.current_versions(table).where(F.col("rows") > 0).select("day", "version")
-        rows = self._read_files(table)
-        return rows.join(F.broadcast(current), ["day", "version"], "left_semi").drop("version")
+        rows, current = self._read_files(table), self.current_versions(table)
+        same = (rows["version"] == current["version"]) & rows["day"].eqNullSafe(current["day"])
+        return rows.join(current, same, "left_semi").drop("version")
 
     # Cursors and ledger.
 
@@ -239,14 +199,15 @@ class EventStore:
         return m.withColumn("_n", newest).where(F.col("_n") == 1).select("pipeline", "last_ts")
 
     def init_cursors(self, etl_state: DataFrame) -> None:
-        """Seed the cursor table from an existing state table."""
+        """Seed the cursor table from an existing state table, unless the store has cursors."""
+        if self._has_plain("etl_state"):
+            return
         (etl_state.select("pipeline", "last_ts", F.lit(0).cast("bigint").alias("seq"))
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "etl_state")))
 
     def cursor(self, pipeline: str) -> dt.datetime:
         """End of the last processed slice of ``pipeline``; the epoch when it never ran."""
-        p = os.path.join(self.root, "etl_state")
-        if "://" not in p and not os.path.isdir(p):
+        if not self._has_plain("etl_state"):
             return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         rows = self.read_cursors().where(F.col("pipeline") == pipeline).collect()
         if not rows or rows[0]["last_ts"] is None:
@@ -258,11 +219,24 @@ class EventStore:
         """Move the cursor; written only after the slice's tables are committed."""
         p = os.path.join(self.root, "etl_state")
         seq = 1
-        if "://" in p or os.path.isdir(p):
+        if self._has_plain("etl_state"):
             seq = (self.spark.read.parquet(p).agg(F.max("seq")).first()[0] or 0) + 1
         rec = self.spark.createDataFrame([(pipeline, last_ts, seq)], "pipeline string, last_ts timestamp, seq bigint")
         rec.coalesce(1).write.mode("append").parquet(p)
 
+    def _has_plain(self, table: str) -> bool:
+        try:
+            return bool(self.spark.read.parquet(self.path(table)).columns)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return False
+
+    def init_plain(self, df: DataFrame, table: str) -> None:
+        """Start an unpartitioned table from existing rows, unless the store has it."""
+        if not self._has_plain(table):
+            df.write.parquet(self.path(table))
+
     def append_plain(self, df: DataFrame, table: str) -> None:
         """Append a small unpartitioned table (for example the file ledger)."""
         df.coalesce(1).write.mode("append").parquet(self.path(table))

@@ -4,9 +4,8 @@ All three run the batch operators inside ``foreachBatch`` and write to the
 event store, so streaming and batch results are the same by construction.
 
 * Ingestion lands each micro-batch of messages as raw rows and routes them to
-  valid and invalid. Each batch is written under its batch id with partition
-  overwrite, so a batch that Spark replays after a failure replaces its own
-  output instead of adding to it; the checkpoint records which batches are done.
+  valid and invalid. The store remembers each batch by checkpoint and number, so a
+  batch that Spark replays after a failure is added once.
 * Preparation takes each micro-batch of raw rows, validates it and merges it
   into the prepared table by rewriting only the event days it touches. There is
   no event-time watermark: an event arriving 100 days late updates its old day.
@@ -33,10 +32,10 @@ def stream_ingest(messages: DataFrame, store: EventStore, checkpoint: str,
     """Continuously land messages as raw rows and route each row to valid or invalid."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        raw = kafka_to_raw(batch).persist()
-        store.write_batch(raw, "raw_events", batch_id)
-        store.write_batch(valid_events(raw), "valid_events", batch_id)
-        store.write_batch(invalid_events(raw), "invalid_events", batch_id)
+        raw, name = kafka_to_raw(batch).persist(), f"{checkpoint}#{batch_id}"
+        store.append(raw, "raw_events", name)
+        store.append(valid_events(raw), "valid_events", name)
+        store.append(invalid_events(raw), "invalid_events", name)
         raw.unpersist()
 
     writer = messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)

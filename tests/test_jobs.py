@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickweave.config import new_run_dir
 from clickweave.operators import marts, prepare, validate
 from clickweave.plans import jobs, stream_runs
-from clickweave.schemas import PREPARED_COLUMNS
+from clickweave.schemas import MART_NAMES, PREPARED_COLUMNS
 from clickweave.sinks.store import write_table
 from clickweave.sources.tables import read_table
 from clickweave.streaming.pipelines import stream_ingest, stream_prepare
@@ -89,7 +89,7 @@ def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf0001):
     assert store.read("valid_events").count() + store.read("invalid_events").count() == first
 
 
-def test_retention_hides_old_rows(spark):
+def test_retention_rewrites_days_with_old_rows(spark):
     t0 = dt.datetime(2026, 5, 1, 12, tzinfo=UTC)
     rows = [raw_row(1, t0 - dt.timedelta(days=40), "u", "s", "view", "/", ""),
             raw_row(2, AS_OF - dt.timedelta(days=30), "u", "s", "view", "/", ""),
@@ -97,8 +97,12 @@ def test_retention_hides_old_rows(spark):
             raw_row(4, AS_OF + dt.timedelta(hours=2), "u", "s", "view", "/", "")]
     store = jobs.new_store(spark, "retention")
     store.append(raw_frame(spark, rows), "raw_events")
+    store.append(validate.invalid_events(raw_frame(spark, rows)), "invalid_events")
     jobs.apply_retention(store, AS_OF, 30)
     assert sorted(r.event_id[-1] for r in store.read("raw_events").collect()) == ["3", "4"]
+    # The current files hold nothing that expired.
+    folders = [f"{store.path('raw_events')}/day={r.day}/version={r.version}" for r in store.current_versions("raw_events").collect()]
+    assert sorted(r.event_id[-1] for r in spark.read.parquet(*folders).collect()) == ["3", "4"]
 
 
 def test_refresh_marts_rerun_and_emptied_day(spark):
@@ -116,7 +120,7 @@ def test_refresh_marts_rerun_and_emptied_day(spark):
                        spark.createDataFrame([(dt.date(2026, 3, 4),)], "day date"))
     jobs.refresh_marts(store, SAMPLE_AS_OF)
     assert [r.day for r in store.read_current("kpi_daily").collect()] == [dt.date(2026, 3, 3)]
-    assert store.cursor("analytics_marts") == SAMPLE_AS_OF
+    assert store.cursor("analytics_marts") == SAMPLE_AS_OF - dt.timedelta(seconds=10)
 
 
 def test_refresh_without_events_moves_cursor_only(spark):
@@ -125,7 +129,7 @@ def test_refresh_without_events_moves_cursor_only(spark):
                        .transform(lambda v: prepare.prepare_events(v, SAMPLE_AS_OF)), "prepared_events",
                        spark.createDataFrame([], "day date"))
     assert jobs.refresh_marts(store, SAMPLE_AS_OF) is None
-    assert store.cursor("analytics_marts") == SAMPLE_AS_OF
+    assert store.cursor("analytics_marts") == SAMPLE_AS_OF - dt.timedelta(seconds=10)
 
 
 def test_mart_window_rules(spark):
@@ -237,3 +241,43 @@ def test_recent_event_replaced_by_an_older_one_is_gone(spark):
     valid = validate.valid_events(raw_frame(spark, rows))
     recent = prepare.prepare_events(valid, AS_OF, ["event_time"], since=first - dt.timedelta(days=1)).collect()
     assert [r.event_id[-1] for r in recent] == ["2"]
+
+
+JOBS = {"csv_ingest": jobs.csv_ingest, "http_ingest": jobs.http_ingest, "channel_kpi_daily": jobs.channel_kpi_daily,
+        "write_event_tables": jobs.write_event_tables, "apply_retention": jobs.retention,
+        "incremental_prepare": jobs.incremental_prepare, "refresh_marts": jobs.refresh_marts_job}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_second_run_of_a_job_on_its_store_changes_nothing(spark, sf0001, name):
+    store = jobs.new_store(spark, f"twice-{name}")
+
+    def state():
+        kept = ["raw_events", "valid_events", "invalid_events", "prepared_events", *MART_NAMES]
+        ledger = [store.read_plain("ingested_objects").count()] if os.path.isdir(store.path("ingested_objects")) else []
+        return [sorted(map(repr, store.read(t).collect())) for t in kept if store.has_versions(t)] + ledger
+
+    JOBS[name](spark, sf0001, store=store).count()
+    first = state()
+    JOBS[name](spark, sf0001, store=store).count()
+    assert first[0] and state() == first
+
+
+def test_appends_after_a_rewrite_and_repeated_batches(spark):
+    store = jobs.new_store(spark, "mixed-writes")
+    raw = raw_frame(spark, sample_rows())
+    write_table(raw, "raw_events", store)
+    for _ in range(2):
+        store.append(raw.limit(2), "raw_events", "stream#7")
+    assert store.read("raw_events").count() == 15
+    write_table(raw, "raw_events", store)
+    assert store.read("raw_events").count() == 13
+
+
+def test_marts_are_stored_by_day(spark):
+    store = jobs.new_store(spark, "mart-folders")
+    write_table(raw_frame(spark, sample_rows()), "raw_events", store)
+    jobs.store_events(store, store.read("raw_events").drop("day"), SAMPLE_AS_OF)
+    jobs.refresh_marts(store, SAMPLE_AS_OF)
+    for name in MART_NAMES:
+        assert [f for f in os.listdir(store.path(name)) if f.startswith("day=")] == ["day=2026-03-03"]
