@@ -6,6 +6,10 @@ content. Neighbouring blocks, and blocks with the same parent, pay for being lab
 differently. The cheapest labelling of all blocks together is a minimum cut, found by
 maximum flow. So a two-word paragraph stays with the article around it, and an advert in
 the middle of an article still goes.
+
+Some pages wrap everything, the article included, in a form or in an element named after
+its sidebar. Such a wrapper says nothing about the text in it, so whatever holds the page's
+main article does not count as surroundings.
 """
 
 from __future__ import annotations
@@ -27,51 +31,101 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidde
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = frozenset("nav footer aside form menu dialog button select".split())
+OUTSIDE = frozenset("nav footer aside menu dialog button select".split())
 INSIDE = frozenset("article main".split())
-# Words in class, id and role names that mark what surrounds an article.
+# Class, id and role names that mark what surrounds an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form gdpr header legal login masthead menu modal nav navbar "
     "navigation newsletter notice notification notifications overlay pagination popup privacy promo promotion promoted "
     "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription tags teaser toolbar topbar widget".split())
+# Words that such a name may be joined with: "site-header" and "comment-list", but not "has-sidebar" or "share-price".
+JOINED_WITH = frozenset(
+    "area bar block bottom box btn button buttons container fixed global group inner item items left link links list main "
+    "notice outer page panel primary right secondary section site sticky top wrap wrapper".split())
+OF_ARTICLE = frozenset("article entry post story".split())
 SPACE = re.compile(r"\s+")
 
-BIAS, ARTICLE, SURROUNDING, PER_WORD, MOST_WORDS, LINKED = -0.5, 3.0, -12.0, 0.05, 2.0, -4.0
+BIAS, ARTICLE, SURROUNDING, PER_WORD, MOST_WORDS, LINKED = -0.5, 3.0, -7.0, 0.05, 2.0, -4.0
 NEIGHBOURS, SIBLINGS = 1.5, 1.0
+DOUBT = 4.0  # how many times longer a text must be to be the main article in spite of one mark
 
 
 class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
     parents: tuple[int, ...]  # the elements around the block, from the outermost in
-    inside: bool  # in an element for main content
+    inside: bool  # in the main content
     outside: bool  # in an element for something else
 
 
-def _surrounds(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether an element is by its name something other than the article."""
-    if tag in OUTSIDE or (tag == "header" and not inside):
-        return True
-    if not attributes:
+class Element(NamedTuple):
+    tag: str
+    number: int
+    inside: bool
+    outside: bool
+    marks: tuple[int, ...]  # elements around it, or itself, that surround an article unless they hold it
+
+
+def _names_surroundings(name: str, inside: bool) -> bool:
+    """Whether a whole class, id or role name stands for something other than the article."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    listed = words & BOILERPLATE_NAMES
+    if not listed or not words <= BOILERPLATE_NAMES | JOINED_WITH | OF_ARTICLE:
         return False
-    if HIDDEN.search(attributes):
-        return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return listed != {"header"} or not (inside or words & OF_ARTICLE)
+
+
+def _open(tag: str, number: int, attributes: str, around: Element | None) -> Element:
+    """The element that a start tag opens."""
+    inside, outside, marks = around[2:] if around else (False, False, ())
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split() if attributes else []
+    if tag == "header" and not inside:
+        # An article without an element of its own can still have a header.
+        outside = outside or not any(OF_ARTICLE & set(re.split(r"[^a-z]+", name)) for name in names)
+    outside = outside or tag in OUTSIDE or bool(attributes and HIDDEN.search(attributes))
+    if tag == "form" or tag not in ("html", "body") and any(_names_surroundings(name, inside) for name in names):
+        marks += (number,)
+    return Element(tag, number, inside or tag in INSIDE, outside, marks)
+
+
+def _judge(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """Blocks by what their marks mean, once the page's main article is known.
+
+    That is the longest text outside links among blocks with the same parent. Each mark
+    around it makes it count for less, and an element for main content for more. Marked
+    elements that hold it do not surround it. A page without an element for main content
+    has it in these blocks, if any of them reads like a paragraph.
+    """
+    length, holders = {}, {}
+    for block, marks in found:
+        if not block.outside:
+            family = block.parents[:-1]
+            weight = DOUBT ** (block.inside - len(marks))
+            length[family] = length.get(family, 0.0) + weight * (len(block.text) - block.linked)
+            holders[family] = holders.get(family, frozenset(marks)) & frozenset(marks)
+    if not length:
+        return [block for block, _ in found]
+    main = max(length, key=length.get)
+    page = [block._replace(outside=block.outside or not holders[main].issuperset(marks)) for block, marks in found]
+    article = [b.parents[:-1] == main and not b.outside for b in page]
+    if any(b.inside and not b.outside for b in page) or all(evidence(b) <= 0 for b, own in zip(page, article) if own):
+        return page
+    return [b._replace(inside=b.inside or own) for b, own in zip(page, article)]
 
 
 def blocks(html: str | None) -> list[Block]:
     """Blocks of text in page order, with character references decoded and white space merged."""
-    found, stack, words, state = [], [], [], {"linked": 0, "link": 0}
+    found, stack, words, state = [], [], [], {"linked": 0, "link": 0}  # `found` has each block with its marks
 
     def flush() -> None:
         text = SPACE.sub(" ", unescape("".join(words))).strip()
         words.clear()
         if text:
-            inside, outside = stack[-1][2:] if stack else (False, False)
-            found.append(Block(text, min(state["linked"], len(text)), tuple(e[1] for e in stack), inside, outside))
+            inside, outside, marks = stack[-1][2:] if stack else (False, False, ())
+            block = Block(text, min(state["linked"], len(text)), tuple(e.number for e in stack), inside, outside)
+            found.append((block, marks))
         state["linked"] = 0
 
     def add(text: str) -> None:
@@ -96,17 +150,16 @@ def blocks(html: str | None) -> list[Block]:
         flush()
         if closing:
             state["link"] = 0
-            if any(e[0] == tag for e in stack):
-                while stack.pop()[0] != tag:
+            if any(e.tag == tag for e in stack):
+                while stack.pop().tag != tag:
                     pass
         elif tag not in EMPTY:
-            if tag in ("p", "li") and stack and stack[-1][0] == tag:
+            if tag in ("p", "li") and stack and stack[-1].tag == tag:
                 stack.pop()  # a new paragraph or item ends an open one
-            inside, outside = stack[-1][2:] if stack else (False, False)
-            stack.append((tag, number, inside or tag in INSIDE, outside or _surrounds(tag, mark[4], inside)))
+            stack.append(_open(tag, number, mark[4], stack[-1] if stack else None))
     add(html[at:])
     flush()
-    return found
+    return _judge(found)
 
 
 def evidence(block: Block) -> float:

@@ -85,6 +85,20 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got[2] == got[3] == got[5] == ""
 
 
+@pytest.mark.parametrize(("page", "want"), [
+    ('<nav>Menu</nav><div class="content has-sidebar"><h1>Title</h1><p>{}</p><div class="sidebar">More here</div></div>', "Title\n{}"),
+    ('<form id="page"><div class="site-header">Site</div><div><h1>Title</h1><p>{}</p></div><form class="search">Find</form></form>', "Title\n{}"),
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>{}</p></article><footer>Us</footer>', "Title\n{}"),
+    ('<div class="post"><header class="entry-header"><h1>Title</h1></header><p>{}</p></div>', "Title\n{}"),
+    ('<div class="sidebar-right"><div><p>{}</p></div><div class="sidebar"><p>See also these</p></div></div>', "{}"),
+    ('<article><p>{0}</p></article><div id="comments"><p>{0}</p><p>{0}</p></div>', "{}"),
+    ('<article><p>{0}</p><div class="ad"><p>{0}</p></div><p>{0}</p></article>', "{0}\n{0}"),
+])
+def test_main_text_keeps_an_article_inside_marked_wrappers(page, want):
+    text = "Some words of the article that go on for a while, so that it reads like a paragraph of a page. " * 3
+    assert html_text.main_text(page.format(text)) == want.format(text.strip())
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(1)
     for _ in range(50):
