@@ -109,7 +109,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5
     are read once per 16 MB of benchmark text, so a benchmark of any size can be searched.
     Repeated rows of `docs` are each reported, repeated items once.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     parts, size = [[]], 0
     for item, text in items.orderBy("item_id", "text").toLocalIterator():
@@ -137,4 +137,4 @@ def _search(rows: DataFrame, items: list[tuple[int, str]], shingle: int, thresho
                     "similarity": [s for _, _, s, _ in found], "first_word": [w for *_, w in found]}
         return work
 
-    return map_chunks(rows, prepare, "id long, item_id long, similarity double, first_word long")
+    return map_chunks(rows, prepare, f"id {rows.schema['id'].dataType.simpleString()}, item_id long, similarity double, first_word long")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import map_chunks
+from clickweave.llm.batches import text_function
 from clickweave.llm.components import connected_components
 from clickweave.llm.storage import stored
 
@@ -48,15 +48,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
     """`id` and `print` (the fingerprint's 64 bits as a signed number) of every row."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-
     def prepare():
-        def work(part):
-            values = np.array([fingerprint(t, shingle) for t in part["text"]], dtype=np.uint64)
-            return {"id": part["id"], "print": values.view(np.int64)}
+        def work(texts):
+            return {"print": np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)}
         return work
 
-    return map_chunks(rows, prepare, "id long, print long")
+    of_text = text_function(prepare, "print long")
+    return docs.select(F.col(id_col).alias("id"), of_text(F.col(text_col))["print"].alias("print"))
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +122,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
     """`id_col`, `fingerprint` (16 hexadecimal digits) and `component_id` of every row.
 
     Documents are linked if their fingerprints differ in at most `radius` bits;
-    `component_id` is the smallest id that links lead to, a document's own included.
+    `component_id` is the smallest id that links lead to, a document's own included. Ids may be
+    of any type that has an order.
     Missing and empty texts have fingerprint zero and are linked like any other. Repeated
     rows are each returned; rows without an id count for no group's smallest id. Other
     columns of `docs` are ignored.

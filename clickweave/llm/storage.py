@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickweave.config import new_run_dir
 
@@ -15,3 +17,16 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(frame.sparkSession, job)}/table"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def with_places(frame: DataFrame, name: str = "place") -> DataFrame:
+    """Add to each row of a stored table its `file` and its number `at` in that file.
+
+    Unlike an id in the data, a place is never missing or repeated, and every read of the
+    table gives the same one. A frame that is not read from files is stored first.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias(name)
+    try:
+        return frame.select("*", place)
+    except AnalysisException:
+        return stored(frame, "placed-rows").select("*", place)

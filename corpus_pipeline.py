@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickweave.config import prepare_session
 from clickweave.llm import decontaminate, exact_dedup, language_id, near_dedup, piece_codec
 from clickweave.llm.corpus_runs import held_out, tokenizer_path
-from clickweave.llm.storage import stored
+from clickweave.llm.storage import stored, with_places
 from clickweave.sources.tables import read_table
 
 
@@ -28,16 +28,25 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return exact_dedup.deduplicate(docs).where("kept").select(*docs.columns)
 
 
+def _without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of a table with places, less those at the given ones. Ids may be missing or repeated, places not."""
+    gone = dropped.select("place.file", "place.at").distinct()
+    same = (placed["place.file"] == gone["file"]) & (placed["place.at"] == gone["at"])
+    return placed.join(gone, same, "left_anti").drop("place")
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_dedup.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates; one without an id only if none has any."""
+    placed = with_places(docs)
+    keys = placed.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place").alias("key"))
+    groups = near_dedup.near_duplicates(keys, shingle=3, radius=3, id_col="key")
+    return _without(placed, groups.where("key.place != component_id.place").select("key.place"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    placed = with_places(docs)
+    return _without(placed, decontaminate.find_benchmark_items(placed, read_table(spark, sf_dir, "benchmark"), id_col="place"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
