@@ -1,12 +1,9 @@
 """Find benchmark items inside training documents.
 
-Each item is looked for in windows of its own number of words. Windows and items get a
-SimHash fingerprint. An index over the fingerprint's eight bytes returns every item within
-the radius: if all bits together differ in at most 23 places, some byte differs in at most
-two. The exact similarity of the word shingles, counted with repeats, then decides.
-
-A window that shares no shingle with an item has similarity zero, so only windows around a
-shared shingle get a fingerprint.
+Each item is looked for in windows of its own number of words. A window that shares no
+shingle with an item has similarity zero, so an index of the items' shingles finds every
+window that can match. The exact similarity of the word shingles, counted with repeats, then
+decides.
 """
 
 from __future__ import annotations
@@ -30,12 +27,6 @@ def plain(text: str | None) -> str:
     return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).decode("utf-8")
 
 
-def simhash(shingles: np.ndarray) -> np.ndarray:
-    """Fingerprints, as eight bytes each, of rows of shingle hashes."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(*shingles.shape, 8), axis=-1)
-    return np.packbits(bits.sum(axis=1, dtype=np.int32) * 2 > shingles.shape[1], axis=-1)
-
-
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shared part of two multisets of shingles: sum of the smaller counts over sum of the larger."""
     values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -44,28 +35,24 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint."""
+    """Benchmark items by shingle."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int, radius: int):
+    def __init__(self, items: list[tuple[int, str]], shingle: int):
         words = word_table(plain(text) for _, text in items)
         starts = window_starts(words, shingle)
         hashes, owner = WindowHasher(words).windows(shingle, starts), words.text_of_word()[starts]
-        self.shingle, self.radius, self.ids = shingle, radius, [i for i, _ in items]
+        self.shingle, self.ids = shingle, [i for i, _ in items]
         self.shingles = [hashes[owner == k] for k in range(len(items))]
         self.sizes = np.diff(words.first)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owners = hashes[order], owner[order]
         self.screen = np.zeros(1 << 20, dtype=bool)
         self.screen[hashes >> np.uint64(44)] = True
-        self.prints = np.stack([simhash(s[None])[0] if len(s) else np.zeros(8, np.uint8) for s in self.shingles])
-        values = np.arange(256, dtype=np.uint8)
-        # near[k, v]: items whose byte k differs from v in at most radius // 8 bits
-        self.near = np.stack([np.bitwise_count(values[:, None] ^ self.prints[None, :, k]) <= radius // 8 for k in range(8)])
 
-    def candidates(self, prints: np.ndarray, item: int) -> np.ndarray:
-        """Which fingerprints lie within the radius of an item's, looked up by byte."""
-        hit = np.flatnonzero(self.near[np.arange(8), prints, item].any(axis=1))
-        return hit[np.bitwise_count(prints[hit] ^ self.prints[item]).sum(axis=1) <= self.radius]
+    def candidates(self, rows: np.ndarray, item: int, threshold: float) -> np.ndarray:
+        """Which windows share enough shingles with an item to be as similar as `threshold`, repeats aside."""
+        shared = np.isin(rows, self.shingles[item]).sum(axis=1)
+        return np.flatnonzero(shared * (1 + threshold) >= threshold * (rows.shape[1] + len(self.shingles[item])) - 1e-6)
 
     def find(self, words, threshold: float) -> Iterator[tuple[int, int, float, int]]:
         """Text, item, similarity and first word of the most similar window of each pair."""
@@ -92,7 +79,7 @@ class ItemIndex:
                 for begin in range(0, len(whole), WINDOWS_AT_ONCE):
                     window = whole[begin: begin + WINDOWS_AT_ONCE]
                     rows = hashes[window[:, None] + np.arange(length)[None, :]]
-                    for c in self.candidates(simhash(rows), k):
+                    for c in self.candidates(rows, k, threshold):
                         alike = similarity(rows[c], self.shingles[k])
                         if alike >= threshold and alike > best.get(text[window[c]], (0,))[0]:
                             best[text[window[c]]] = (alike, window[c] - words.first[text[window[c]]])
@@ -100,7 +87,7 @@ class ItemIndex:
                 yield int(owner), int(k), alike, int(word)
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8, radius: int = 23,
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id_col`, `item_id`, `similarity` and `first_word` for each item that a document contains.
 
@@ -118,18 +105,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5
             size = 0
         parts[-1].append((item, text))
         size += len(text)
-    found = [_search(rows, part, shingle, threshold, radius) for part in parts if part]
+    found = [_search(rows, part, shingle, threshold) for part in parts if part]
     if not found:
-        found = [_search(rows.limit(0), [(0, "")], shingle, threshold, radius)]
+        found = [_search(rows.limit(0), [(0, "")], shingle, threshold)]
     whole = found[0]
     for more in found[1:]:
         whole = whole.union(more)
     return whole.withColumnRenamed("id", id_col)
 
 
-def _search(rows: DataFrame, items: list[tuple[int, str]], shingle: int, threshold: float, radius: int) -> DataFrame:
+def _search(rows: DataFrame, items: list[tuple[int, str]], shingle: int, threshold: float) -> DataFrame:
     def prepare():
-        index = ItemIndex(items, shingle, radius)
+        index = ItemIndex(items, shingle)
 
         def work(part):
             found = list(index.find(word_table(plain(t) for t in part["text"]), threshold))

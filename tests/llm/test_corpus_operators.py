@@ -231,6 +231,12 @@ def test_benchmark_items_equal_a_plain_search(spark):
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_two_repeated_shingles(spark):
+    docs = spark.createDataFrame([(1, "la di " * 20 + "la"), (2, "di la " * 20 + "di"), (3, "la la " * 20)], "doc_id long, text string")
+    got = decontaminate.find_benchmark_items(docs, docs.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")).collect()
+    assert {r["doc_id"]: r["similarity"] for r in got} == {1: 1.0, 2: pytest.approx(36 / 38)}
+
+
 def test_components_of_a_chain_a_hub_and_a_pair(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(201, 200), (5, 5), (None, 3), (300, 300)]
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
