@@ -1,25 +1,30 @@
 """Find benchmark items inside training documents.
 
-Each item is looked for in windows of its own number of words. A window that shares no
-shingle with an item has similarity zero, so an index of the items' shingles finds every
-window that can match. The exact similarity of the word shingles, counted with repeats, then
-decides.
+Each item is looked for in windows of its own number of words, and the similarity of the word
+shingles, counted with repeats, decides. A window that shares no shingle with an item has
+similarity zero, so items and documents are joined on their shingles. Of the documents only
+shingles that may occur in an item take part: a bitmap of fixed size tells which.
+
+The similarity needs no text: what a window shares with an item follows from the shingles
+found in both, and how many there are in all from the numbers of words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from itertools import count
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.batches import map_chunks
+from clickweave.llm.storage import stored
 from clickweave.llm.word_windows import WindowHasher, window_starts, word_table
 
 PUNCTUATION = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
-ITEM_BYTES = 16 << 20  # of benchmark text looked up in one pass over the documents
-WINDOWS_AT_ONCE = 4096
+BITMAP_BITS = 24
 
 
 def plain(text: str | None) -> str:
@@ -27,64 +32,91 @@ def plain(text: str | None) -> str:
     return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).decode("utf-8")
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared part of two multisets of shingles: sum of the smaller counts over sum of the larger."""
-    values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    left, right = np.bincount(at[: len(a)], minlength=len(values)), np.bincount(at[len(a):], minlength=len(values))
-    return float(np.minimum(left, right).sum() / np.maximum(left, right).sum())
-
-
-class ItemIndex:
-    """Benchmark items by shingle."""
-
-    def __init__(self, items: list[tuple[int, str]], shingle: int):
-        words = word_table(plain(text) for _, text in items)
-        starts = window_starts(words, shingle)
-        hashes, owner = WindowHasher(words).windows(shingle, starts), words.text_of_word()[starts]
-        self.shingle, self.ids = shingle, [i for i, _ in items]
-        self.shingles = [hashes[owner == k] for k in range(len(items))]
-        self.sizes = np.diff(words.first)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owners = hashes[order], owner[order]
-        self.screen = np.zeros(1 << 20, dtype=bool)
-        self.screen[hashes >> np.uint64(44)] = True
-
-    def candidates(self, rows: np.ndarray, item: int, threshold: float) -> np.ndarray:
-        """Which windows share enough shingles with an item to be as similar as `threshold`, repeats aside."""
-        shared = np.isin(rows, self.shingles[item]).sum(axis=1)
-        return np.flatnonzero(shared * (1 + threshold) >= threshold * (rows.shape[1] + len(self.shingles[item])) - 1e-6)
-
-    def find(self, words, threshold: float) -> Iterator[tuple[int, int, float, int]]:
-        """Text, item, similarity and first word of the most similar window of each pair."""
-        starts = window_starts(words, self.shingle)
-        hashes = np.zeros(len(words.start), dtype=np.uint64)
-        hashes[starts] = WindowHasher(words).windows(self.shingle, starts)
-        hits = starts[self.screen[hashes[starts] >> np.uint64(44)]]
-        low, high = np.searchsorted(self.hashes, hashes[hits]), np.searchsorted(self.hashes, hashes[hits], "right")
-        count = high - low
-        at = np.repeat(hits, count)
-        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        item = self.owners[np.repeat(low, count) + inside]
-        text = words.text_of_word()
-        for k in np.unique(item):
-            size, best = self.sizes[k], {}
-            around = np.unique(at[item == k][:, None] - np.arange(size - self.shingle + 1)[None, :])
-            around = around[around >= 0]
-            # A text shorter than the item is one window by itself.
-            first, last = words.first[text[around]], words.first[text[around] + 1]
-            around = np.unique(np.clip(around, first, np.maximum(first, last - size)))
-            stop = np.minimum(around + size, words.first[text[around] + 1]) - self.shingle + 1
-            for length in np.unique(stop - around):
-                whole = around[stop - around == length]
-                for begin in range(0, len(whole), WINDOWS_AT_ONCE):
-                    window = whole[begin: begin + WINDOWS_AT_ONCE]
-                    rows = hashes[window[:, None] + np.arange(length)[None, :]]
-                    for c in self.candidates(rows, k, threshold):
-                        alike = similarity(rows[c], self.shingles[k])
-                        if alike >= threshold and alike > best.get(text[window[c]], (0,))[0]:
-                            best[text[window[c]]] = (alike, window[c] - words.first[text[window[c]]])
-            for owner, (alike, word) in best.items():
-                yield int(owner), int(k), alike, int(word)
+def item_shingles(items: DataFrame, shingle: int) -> DataFrame:
+    """One row per item and distinct shingle: its `hash` and how many `times` the item has it.
+
+    `size` is the item's number of words and `length` that of its shingles.
+    """
+    def prepare():
+        def work(part):
+            words = word_table(plain(t) for t in part["text"])
+            hasher, out = WindowHasher(words), {k: [] for k in ("item_id", "item", "hash", "times", "size", "length")}
+            for k, (first, last) in enumerate(zip(words.first, words.first[1:])):
+                size = int(last - first)
+                if size >= shingle:
+                    length = shingle
+                    found, times = np.unique(hasher.windows(length, np.arange(first, last - length + 1)), return_counts=True)
+                    for name, value in (("item_id", part["item_id"][k]), ("item", part["item"][k]), ("size", size),
+                                        ("length", length)):
+                        out[name] += [value] * len(found)
+                    out["hash"] += found.view(np.int64).tolist()
+                    out["times"] += times.tolist()
+            return out
+        return work
+
+    return map_chunks(items.select("item_id", F.xxhash64("text").alias("item"), "text"), prepare,
+                      "item_id long, item long, hash long, times long, size long, length long")
+
+
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """Which values the upper bits of the hashes take, as 2 MB of bits however many hashes there are."""
+    bits = hashes.select(F.shiftrightunsigned("hash", 64 - BITMAP_BITS).alias("upper")).select(
+        F.shiftright("upper", 6).alias("place"), F.expr("shiftleft(1L, cast(upper & 63 AS int))").alias("bit"))
+    found = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(1 << BITMAP_BITS - 6, dtype=np.int64)
+    out[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def shared_shingles(rows: DataFrame, lengths: list[int], known: np.ndarray) -> DataFrame:
+    """The shingles of each row's text that the bitmap knows, with the word `at` which they begin.
+
+    `row` tells rows apart, also those without an id or with the same one; `words` is the
+    text's number of words.
+    """
+    def prepare():
+        numbers = count(TaskContext.get().partitionId() << 40)
+
+        def work(part):
+            words = word_table(plain(t) for t in part["text"])
+            hasher, text, row = WindowHasher(words), words.text_of_word(), np.array([next(numbers) for _ in part["text"]])
+            hits, hashes = [], []
+            for length in lengths:
+                starts = window_starts(words, length)
+                found = hasher.windows(length, starts)
+                upper = found >> np.uint64(64 - BITMAP_BITS)
+                hit = np.flatnonzero(known[upper >> np.uint64(6)] >> (upper & np.uint64(63)) & np.uint64(1))
+                hits.append(starts[hit])
+                hashes.append(found[hit])
+            at = np.concatenate(hits)
+            of = text[at]
+            return {"row": row[of], "id": [part["id"][t] for t in of], "words": np.diff(words.first)[of],
+                    "at": at - words.first[of], "hash": np.concatenate(hashes).view(np.int64)}
+        return work
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return map_chunks(rows, prepare, f"row long, id {kind}, words long, at long, hash long")
+
+
+def best_window(shingles: list[tuple[int, int, int]], width: int) -> tuple[int, int]:
+    """Most shingles that a window of `width` shares with an item, and the first word of the first such window.
+
+    `shingles` has the place, the hash and the times in the item of each shingle found in both.
+    """
+    shingles = sorted(shingles)
+    seen, shared, low, best = Counter(), 0, 0, (0, 0)
+    for at, value, times in shingles:
+        seen[value] += 1
+        shared += seen[value] <= times
+        start = max(0, at - width + 1)
+        while shingles[low][0] < start:
+            _, gone, most = shingles[low]
+            shared -= seen[gone] <= most
+            seen[gone] -= 1
+            low += 1
+        if shared > best[0]:
+            best = (shared, start)
+    return best
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8,
@@ -92,36 +124,35 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5
     """`id_col`, `item_id`, `similarity` and `first_word` for each item that a document contains.
 
     Case and ASCII punctuation are ignored. Items with fewer words than a shingle are too
-    short to tell from ordinary speech and never match; nor do missing texts. The documents
-    are read once per 16 MB of benchmark text, so a benchmark of any size can be searched.
-    Repeated rows of `docs` are each reported, repeated items once.
+    short to tell from ordinary speech and never match; nor do missing texts. Repeated rows of
+    `docs` are each reported, repeated items once.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    parts, size = [[]], 0
-    for item, text in items.orderBy("item_id", "text").toLocalIterator():
-        if size + len(text) > ITEM_BYTES and parts[-1]:
-            parts.append([])
-            size = 0
-        parts[-1].append((item, text))
-        size += len(text)
-    found = [_search(rows, part, shingle, threshold) for part in parts if part]
-    if not found:
-        found = [_search(rows.limit(0), [(0, "")], shingle, threshold)]
-    whole = found[0]
-    for more in found[1:]:
-        whole = whole.union(more)
-    return whole.withColumnRenamed("id", id_col)
-
-
-def _search(rows: DataFrame, items: list[tuple[int, str]], shingle: int, threshold: float) -> DataFrame:
-    def prepare():
-        index = ItemIndex(items, shingle)
+    wanted = stored(item_shingles(items, shingle), "benchmark-shingles")
+    lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [shingle]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    hits = shared_shingles(rows, lengths, bitmap(wanted)).join(wanted, "hash")
+    # A similar window shares at least this part of the item's shingles.
+    pairs = (hits.groupBy("row", "item_id", "item")
+             .agg(F.first("id").alias("id"), F.first("words").alias("words"), F.first("size").alias("size"),
+                  F.first("length").alias("length"), F.collect_list(F.struct("at", "hash", "times")).alias("found"))
+             .where(F.size("found") >= threshold * (F.col("size") - F.col("length") + 1) - 1e-6)
+             .select("id", "item_id", "words", "size", "length", *(F.col("found")[c].alias(c) for c in ("at", "hash", "times"))))
 
+    def prepare():
         def work(part):
-            found = list(index.find(word_table(plain(t) for t in part["text"]), threshold))
-            return {"id": [part["id"][t] for t, *_ in found], "item_id": [index.ids[k] for _, k, *_ in found],
-                    "similarity": [s for _, _, s, _ in found], "first_word": [w for *_, w in found]}
+            out = {"id": [], "item_id": [], "similarity": [], "first_word": []}
+            for doc, item, words, size, length, *found in zip(*(part[c] for c in pairs_columns)):
+                width = size - length + 1
+                shared, first = best_window(list(zip(*found)), width)
+                alike = shared / (width + min(width, words - length + 1) - shared)
+                if alike >= threshold:
+                    for name, value in zip(out, (doc, item, alike, first)):
+                        out[name].append(value)
+            return out
         return work
 
-    return map_chunks(rows, prepare, f"id {rows.schema['id'].dataType.simpleString()}, item_id long, similarity double, first_word long")
+    pairs_columns = pairs.columns
+    kind = rows.schema["id"].dataType.simpleString()
+    found = map_chunks(pairs, prepare, f"id {kind}, item_id long, similarity double, first_word long", size_of="at")
+    return found.withColumnRenamed("id", id_col)

@@ -231,6 +231,17 @@ def test_benchmark_items_equal_a_plain_search(spark):
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_texts_stay_on_the_executors(spark, monkeypatch):
+    fetched = []
+    for name in ("collect", "toLocalIterator", "toPandas", "toArrow"):
+        plain = getattr(type(spark.range(0)), name)
+        monkeypatch.setattr(type(spark.range(0)), name, lambda self, *a, f=plain, **b: (fetched.append(self.columns), f(self, *a, **b))[1])
+    docs = spark.createDataFrame([(1, " ".join(f"t{i}" for i in range(30)))], "doc_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, docs.withColumnRenamed("doc_id", "item_id"))
+    assert not [columns for columns in fetched if "text" in columns]
+    assert found.count() == 1
+
+
 def test_benchmark_items_of_two_repeated_shingles(spark):
     docs = spark.createDataFrame([(1, "la di " * 20 + "la"), (2, "di la " * 20 + "di"), (3, "la la " * 20)], "doc_id long, text string")
     got = decontaminate.find_benchmark_items(docs, docs.where("doc_id = 1").withColumnRenamed("doc_id", "item_id")).collect()
