@@ -11,6 +11,7 @@ found in both, and how many there are in all from the numbers of words.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import count
 
@@ -25,29 +26,42 @@ from clickweave.llm.word_windows import WindowHasher, window_starts, word_table
 
 PUNCTUATION = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 BITMAP_BITS = 24
+SHORTEST_QUOTE = 24  # bytes; what is shorter, such as "yes" or "all of the above", also occurs by chance
+
+
+# Characters of scripts without blanks between words: Thai, Lao, Burmese, Khmer, kana and Chinese.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U000323af])")
 
 
 def plain(text: str | None) -> str:
-    """Lower case without ASCII punctuation, so that neither hides a copy."""
+    """Lower case without ASCII punctuation, so that neither hides a copy.
+
+    In scripts without blanks between words, each character becomes a word.
+    """
+    if text and not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
     return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).decode("utf-8")
 
 
 def item_shingles(items: DataFrame, shingle: int) -> DataFrame:
     """One row per item and distinct shingle: its `hash` and how many `times` the item has it.
 
-    `size` is the item's number of words and `length` that of its shingles.
+    `size` is the item's number of words and `length` that of its shingles: an item with fewer
+    words than a shingle is one shingle by itself. `alone` marks items that are too short to
+    be looked for inside longer texts.
     """
     def prepare():
         def work(part):
             words = word_table(plain(t) for t in part["text"])
-            hasher, out = WindowHasher(words), {k: [] for k in ("item_id", "item", "hash", "times", "size", "length")}
+            hasher, out = WindowHasher(words), {k: [] for k in ("item_id", "item", "hash", "times", "size", "length", "alone")}
             for k, (first, last) in enumerate(zip(words.first, words.first[1:])):
                 size = int(last - first)
-                if size >= shingle:
-                    length = shingle
+                if size:
+                    length = min(shingle, size)
                     found, times = np.unique(hasher.windows(length, np.arange(first, last - length + 1)), return_counts=True)
+                    alone = size < shingle and int(words.end[last - 1] - words.start[first]) < SHORTEST_QUOTE
                     for name, value in (("item_id", part["item_id"][k]), ("item", part["item"][k]), ("size", size),
-                                        ("length", length)):
+                                        ("length", length), ("alone", alone)):
                         out[name] += [value] * len(found)
                     out["hash"] += found.view(np.int64).tolist()
                     out["times"] += times.tolist()
@@ -55,7 +69,7 @@ def item_shingles(items: DataFrame, shingle: int) -> DataFrame:
         return work
 
     return map_chunks(items.select("item_id", F.xxhash64("text").alias("item"), "text"), prepare,
-                      "item_id long, item long, hash long, times long, size long, length long")
+                      "item_id long, item long, hash long, times long, size long, length long, alone boolean")
 
 
 def bitmap(hashes: DataFrame) -> np.ndarray:
@@ -123,15 +137,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id_col`, `item_id`, `similarity` and `first_word` for each item that a document contains.
 
-    Case and ASCII punctuation are ignored. Items with fewer words than a shingle are too
-    short to tell from ordinary speech and never match; nor do missing texts. Repeated rows of
-    `docs` are each reported, repeated items once.
+    Case and ASCII punctuation are ignored. Items with fewer words than a shingle must occur
+    word for word; the shortest of them, under 24 bytes, only match a text that has nothing
+    else. Missing texts never match. Repeated rows of `docs` are each reported, repeated items
+    once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     wanted = stored(item_shingles(items, shingle), "benchmark-shingles")
     lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [shingle]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = shared_shingles(rows, lengths, bitmap(wanted)).join(wanted, "hash")
+    hits = shared_shingles(rows, lengths, bitmap(wanted)).join(wanted, "hash").where("NOT alone OR words = size")
     # A similar window shares at least this part of the item's shingles.
     pairs = (hits.groupBy("row", "item_id", "item")
              .agg(F.first("id").alias("id"), F.first("words").alias("words"), F.first("size").alias("size"),

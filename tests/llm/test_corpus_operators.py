@@ -224,13 +224,22 @@ def test_benchmark_items_equal_a_plain_search(spark):
         for k, item in enumerate(items):
             for at in range(max(1, len(words) - len(item) + 1)):
                 a, b = shingles(words[at:at + len(item)]), shingles(item)
-                if b and sum((a & b).values()) >= 0.8 * sum((a | b).values()):
+                if b and sum((a & b).values()) >= 0.8 * sum((a | b).values()) or words == item:
                     want.add((d, k))
     got = decontaminate.find_benchmark_items(docs, bench).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == want and len(got) == len(want) >= 6
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = ["Photosynthesis produces glucose?", "yes", "日本の首都はどこですか", "東京"]
+    texts = ["Today: photosynthesis produces glucose, they say", "Yes!", "yes we can", "問題。日本の首都はどこですか。答えは東京です", "東京",
+             "photosynthesis never produces glucose", "PHOTOSYNTHESIS PRODUCES GLUCOSE"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in got) == [(0, 0, 1.0), (1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0), (6, 0, 1.0)]
+
+
 def test_benchmark_texts_stay_on_the_executors(spark, monkeypatch):
     fetched = []
     for name in ("collect", "toLocalIterator", "toPandas", "toArrow"):
