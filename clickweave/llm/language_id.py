@@ -10,15 +10,17 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.batches import map_chunks, text_function
+from clickweave.llm.storage import stored
 
 RANKS = 400
 LETTER_BITS = 21
 UNKNOWN = "und"
-MOST_LANGUAGES = 1000
+BROADCAST_ROWS = 100_000  # of a label and a number each
+PROFILES_AT_ONCE = 1000  # sent along with one pass over the texts: 3 MB
 
 
 @lru_cache(maxsize=1)
@@ -51,24 +53,28 @@ def ranked(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def learn_profiles(labelled: DataFrame, lang_col: str, text_col: str, id_col: str,
-                   sample: int = 2000) -> dict[str, list[int]]:
+                   sample: int = 2000) -> dict[str, np.ndarray]:
     """Ranked n-grams of each language, from about `sample` documents of each.
 
-    The documents are chosen by a hash of their id. At most the 1,000 most frequent labels
-    are learned, so the profiles always fit in memory.
+    The documents are chosen by a hash of their id. Every label is learned, however rare; its
+    profile takes 3 KB.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = rows.groupBy(F.col(lang_col).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    share = F.least(F.lit(1.0), F.lit(float(sample)) / F.col("count"))
+    share = F.least(F.lit(1.0), F.lit(float(sample)) / F.count(F.lit(1)))
+    shares = stored(rows.groupBy(F.col(lang_col).alias("lang")).agg(share.alias("share")), "language-shares")
+    if shares.count() <= BROADCAST_ROWS:
+        shares = F.broadcast(shares)  # else all texts would be shuffled by language
     chance = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / float(1 << 30)
     chosen = (rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), chance.alias("chance"))
-              .join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang").where("chance < share"))
+              .join(shares, "lang").where("chance < share"))
 
     def prepare():
         def work(part):
-            out = {"lang": [], "code": [], "n": []}
-            for lang in sorted(set(part["lang"])):
-                codes, counts = ngram_counts("\n".join(t for t, of in zip(part["text"], part["lang"]) if of == lang))
+            out, texts = {"lang": [], "code": [], "n": []}, {}
+            for lang, text in zip(part["lang"], part["text"]):
+                texts.setdefault(lang, []).append(text)
+            for lang in sorted(texts):
+                codes, counts = ngram_counts("\n".join(texts[lang]))
                 out["lang"] += [lang] * len(codes)
                 out["code"] += codes.tolist()
                 out["n"] += counts.tolist()
@@ -79,10 +85,8 @@ def learn_profiles(labelled: DataFrame, lang_col: str, text_col: str, id_col: st
                .groupBy("lang", "code").agg(F.sum("n").alias("n")))
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY n DESC, code)")
     best = counted.select("lang", "code", place.alias("place")).where(F.col("place") <= RANKS)
-    profiles: dict[str, list[int]] = {}
-    for row in best.orderBy("lang", "place").collect():
-        profiles.setdefault(row["lang"], []).append(row["code"])
-    return profiles
+    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "code")))["code"].alias("codes"))
+    return {row["lang"]: np.array(row["codes"], dtype=np.int64) for row in lists.toLocalIterator()}
 
 
 def predict(text: str | None, profiles: list[tuple[str, np.ndarray, np.ndarray]]) -> tuple[str, float]:
@@ -102,11 +106,11 @@ def predict(text: str | None, profiles: list[tuple[str, np.ndarray, np.ndarray]]
     return best[1], 1.0 - best[0]
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score` to every row, replacing columns of these names."""
+def _guess(profiles: list[tuple[str, np.ndarray]], text: Column) -> Column:
+    """The nearest of some profiles: `lang_pred` and `score`."""
     def prepare():
         known = []
-        for name, codes in sorted(profiles.items()):
+        for name, codes in profiles:
             order = np.argsort(codes)
             known.append((name, np.asarray(codes)[order], order))
 
@@ -115,6 +119,20 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]], text_col
             return {"lang_pred": [name for name, _ in found], "score": [score for _, score in found]}
         return work
 
+    return text_function(prepare, "lang_pred string, score double")(text)
+
+
+def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
+    """Add `lang_pred` and `score` to every row, replacing columns of these names.
+
+    Texts are compared with 1,000 profiles at a time, and the nearest of all wins.
+    """
     names = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
-    guess = text_function(prepare, "lang_pred string, score double")
-    return docs.select(*names, guess(docs[text_col]).alias("_guess")).select(*names, "_guess.lang_pred", "_guess.score")
+    ordered = sorted(profiles.items())
+    parts = [ordered[at: at + PROFILES_AT_ONCE] for at in range(0, len(ordered), PROFILES_AT_ONCE)] or [[]]
+    guessed = docs.select(*names, *(_guess(part, docs[text_col]).alias(f"_guess{k}") for k, part in enumerate(parts)))
+    # Of equally near languages the first wins, as within a part.
+    ranked_guesses = [F.struct((-F.col(f"_guess{k}.score")).alias("below"), F.col(f"_guess{k}.lang_pred").alias("name"))
+                      for k in range(len(parts))]
+    best = F.least(*ranked_guesses) if len(parts) > 1 else ranked_guesses[0]
+    return guessed.select(*names, best["name"].alias("lang_pred"), (-best["below"]).alias("score"))

@@ -174,6 +174,18 @@ def test_language_profiles_predict_unseen_texts(spark):
     assert {r["lang_pred"] for r in none.collect()} == {"und"}
 
 
+def test_rare_languages_among_many_are_learned(spark, monkeypatch):
+    rows = [(i, "".join(chr(0x4E00 + 9 * i + k) for k in range(9)), f"l{i // 2:04}") for i in range(2100)] + [(9999, "ωψχ φυτ ςρπ", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language_id.learn_profiles(docs, "lang", "text", "doc_id")
+    assert len(profiles) == 1051
+    some = docs.where("doc_id % 100 = 99")
+    got = [tuple(r) for r in language_id.identify_languages(some, profiles).orderBy("doc_id").collect()]
+    assert len(got) == 22 and all(lang == guess and score > 0 for _, _, lang, guess, score in got)
+    monkeypatch.setattr(language_id, "PROFILES_AT_ONCE", 2000)
+    assert got == [tuple(r) for r in language_id.identify_languages(some, profiles).orderBy("doc_id").collect()]
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_groups_over_several_batches(spark, docs, weak):
     digest = (lambda text: F.length(text) % 3) if weak else exact_dedup.sha256
