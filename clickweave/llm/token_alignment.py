@@ -12,20 +12,20 @@ fragments are combined in a tree until one is left for each text.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
-from tokenizers import Tokenizer
 
 from clickweave.llm.batches import map_chunks, text_function
 from clickweave.llm.storage import stored, with_places
@@ -35,7 +35,10 @@ WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c"
 # A cut lies between a character that is no white space and a blank or line feed.
 CUT = re.compile(f"(?<=[^{WHITE}])[ \n]")
 WORD = re.compile(f"[{WHITE}]*+[^{WHITE}]++(?:(?![ \n])[{WHITE}]++[^{WHITE}]++)*+(?:(?![ \n])[{WHITE}]++\\Z)?|[{WHITE}]++")
-REMEMBERED = 400_000  # words whose groups a task keeps at hand, some 300 bytes each
+# How byte-level vocabularies split a text before merging.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+REMEMBERED = 150_000  # words whose groups a task keeps at hand, some 400 bytes each
+AT_ONCE = 20_000  # new words that are aligned together
 RANGE = 1 << 16  # characters of a long text that are aligned at once
 FAN_IN = 16  # neighbouring fragments that one task combines
 GROUPS = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
@@ -58,25 +61,35 @@ class Fragment(NamedTuple):
 
 
 def concatenated(parts: list[Groups]) -> Groups:
-    return Groups(sum(p.n_a for p in parts), sum(p.n_b for p in parts), ";".join([p.text for p in parts if p.text]),
-                  b"".join([p.links for p in parts]), all(p.same for p in parts))
+    n_a, n_b, texts, links, same = zip(*parts) if parts else ((),) * 5
+    if not all(same):
+        return Groups(same=False)
+    return Groups(sum(n_a), sum(n_b), ";".join(filter(None, texts)), b"".join(links))
 
 
 class Aligner:
-    """Aligns a byte-level BPE vocabulary (a) with a SentencePiece model (b)."""
+    """Aligns a byte-level BPE vocabulary (a, a definition in JSON) with a SentencePiece model (b)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        model = json.loads(byte_level)["model"]
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if made != sorted(made):
+            raise ValueError("only vocabularies in the order of their merges are supported")
         letters = self._byte_letters()
-        self.a_bytes = {i: bytes(map(letters.__getitem__, token)) if set(token) <= letters.keys() else token.encode()
-                        for token, i in self.a.get_vocab(with_added_tokens=True).items()}
+        self.a_bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for token, i in model["vocab"].items():
+            self.a_bytes[i] = bytes([letters.get(c, 0) for c in token])
+        known = {self.a_bytes[i]: i for i in [*made, *(model["vocab"][c] for c in letters)]}
+        self.a = tiktoken.Encoding("a", pat_str=PRE_TOKEN, mergeable_ranks=known, special_tokens={})
         proto = model_format.ModelProto.FromString(pieces)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.b_bytes = [bytes([int(p.piece[3:-1], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode()
                         for p in proto.pieces]
         if any(re.search("[^▁]▁|\n", p.piece) for p in proto.pieces if p.type == p.NORMAL):
             raise ValueError("pieces that reach over a word's end are not supported")
+        self.a_sizes = np.array([len(self.a_bytes[i]) for i in range(len(self.a_bytes))])
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.names = np.array(list(map(str, range(max(len(self.a_bytes), len(self.b_bytes))))), dtype=object)
         # A line feed before a word keeps the blank away that the model puts before every text.
         self.lead = len(self.b.encode("\n"))
         self.words: dict[str, Groups] = {}
@@ -93,34 +106,54 @@ class Aligner:
         return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
     def _learn(self, words: list[str]) -> None:
-        """Align words that are not known yet."""
-        a = [e.ids for e in self.a.encode_batch(words, add_special_tokens=False)]
-        b = [ids[self.lead:] for ids in self.b.encode(["\n" + w for w in words], num_threads=1)]
-        for word, own, other in zip(words, a, b):
-            self.words[word] = self._groups(word.encode(), own, other)
-
-    def _groups(self, content: bytes, a: list[int], b: list[int]) -> Groups:
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != content or b"".join(b_bytes) != content:
-            return Groups(same=False)
-        b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(len, a_bytes)), 1):
-            if end in b_ends:
-                m = b_ends[end]
-                groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-                links.append(a[k - 1] << 32 | b[m - 1])
-                i, j = k, m
-        return Groups(len(a), len(b), ";".join(groups), np.array(links, dtype=np.int64).tobytes())
+        """Align words that are not known yet, encoding them as one text.
+
+        Half of them at a time is tried if a tokenizer does not give that text back.
+        """
+        text = "".join(words)
+        content = text.encode()
+        a_ids = self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        b_ids = np.array(self.b.encode("\n" + text)[self.lead:])
+        if all(b"".join(map(surface.__getitem__, ids.tolist())) == content
+               for surface, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
+            self.words.update(zip(words, self._groups(a_ids, b_ids, [len(w.encode()) for w in words])))
+        elif len(words) > 1:
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2:])
+        else:
+            self.words[text] = Groups(same=False)
+
+    def _groups(self, a_ids: np.ndarray, b_ids: np.ndarray, sizes: list[int]) -> Iterator[Groups]:
+        """Groups of each word of a text, given the tokens of the text and the sizes of its words."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        at = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[at] == a_ends)  # the last tokens of each group
+        b_last = at[a_last]
+        last = np.searchsorted(a_ends[a_last], np.cumsum(sizes))  # the last group of each word
+        # In the written form, b's tokens follow a's within each group.
+        a_spots, b_spots = np.arange(len(a_ids)), np.arange(len(b_ids))
+        a_spots += np.concatenate([[0], b_last + 1])[np.searchsorted(a_last, a_spots)]
+        b_spots += a_last[np.searchsorted(b_last, b_spots)] + 1
+        written = np.empty((len(a_ids) + len(b_ids), 2), dtype=object)
+        written[a_spots, 0], written[b_spots, 0], written[:, 1] = self.names[a_ids], self.names[b_ids], ","
+        written[a_spots[a_last], 1], written[b_spots[b_last], 1], written[b_spots[b_last[last]], 1] = "|", ";", "\n"
+        texts = "".join(written.ravel().tolist()).split("\n")
+        links, edges = (a_ids[a_last] << 32 | b_ids[b_last]).tobytes(), [0, *((last + 1) * 8).tolist()]
+        n_a, n_b = (np.diff(spots[last] + 1, prepend=0).tolist() for spots in (a_last, b_last))
+        return map(Groups, n_a, n_b, texts, [links[x:y] for x, y in zip(edges, edges[1:])])
 
     def align(self, texts: list[str]) -> list[Groups]:
         """Groups of texts that each begin and end at a cut, or where the whole text does."""
         split = [WORD.findall(t) for t in texts]
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        new = sorted(set().union(*split).difference(self.words))
-        if new:
-            self._learn(new)
+        new = set().union(*split).difference(self.words)
+        # Words that begin and end like those inside a text can stand next to each other in one.
+        inner = [w for w in new if w[0] in " \n" and w[-1] not in WHITE and "▁" not in w]
+        for at in range(0, len(inner), AT_ONCE):
+            self._learn(inner[at: at + AT_ONCE])
+        for word in new.difference(inner):
+            self._learn([word])
         return [concatenated([self.words[w] for w in words]) for words in split]
 
     def fragment(self, text: str) -> Fragment:
