@@ -205,3 +205,17 @@ def iso_millis(col: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` text of a UTC timestamp."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def referrer_domain(referrer: str | Column = "referrer") -> Column:
+    """Host that a referrer text names, without user, port and capitals.
+
+    '(direct)' stands for no referrer, '(internal)' for a path of the site itself, '(other)' for
+    a text without a host.
+    """
+    c = text(referrer)
+    host = F.regexp_extract(c, "^[^/?#]*://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(host, "(?s)^.*@", ""), r":[0-9]*\z", "")
+    host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return (F.when(c == "", "(direct)").when(c.startswith("/"), "(internal)")
+            .when(host == "", "(other)").otherwise(host))

@@ -197,8 +197,7 @@ def write_event_tables(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     store = store or new_store(spark, "write_event_tables")
     write_table(read_table(spark, tables_dir, "raw_events"), "raw_events", store)
     store_events(store, store.read("raw_events").drop("day"), as_of)
-    return store.read("raw_events").select("event_id", "event_time", "received_time", "user_id", "session_id",
-                                           "source", "source_offset", "source_row_number", "day")
+    return store.read("raw_events").select(*RAW_COLUMNS, "day")
 
 
 def apply_retention(store: EventStore, as_of: dt.datetime, days: int = 30) -> None:
@@ -551,8 +550,9 @@ FROM raw_events
 
 # Stored raw table read back with its day partition, in DuckDB.
 WRITE_EVENT_TABLES_SQL = """
-SELECT event_id, event_time, received_time, user_id, session_id, source, source_offset, source_row_number,
-       CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
+SELECT event_id, event_time, received_time, user_id, session_id, device_id, event_type, page_url, referrer, user_agent,
+       ip, props_json, source, source_topic, source_partition, source_offset, source_object, source_row_number,
+       raw_payload, ingest_run_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day
 FROM raw_events
 """
 
