@@ -133,19 +133,35 @@ def blocks(html: str | None) -> list[Block]:
             words.append(text)
             state["linked"] += len(text) if state["link"] else 0
 
-    at, html = 0, html or ""
+    at, html, hidden = 0, html or "", []  # `hidden` has the open tags from a hidden inline element on
     for number, mark in enumerate(MARKUP.finditer(html)):
-        add(html[at: mark.start()])
+        if not hidden:
+            add(html[at: mark.start()])
         at = mark.end()
         tag = (mark[3] or "").lower()
         if not tag:
             continue
         closing = bool(mark[2])
+        if hidden and not closing:
+            if tag not in EMPTY:
+                hidden.append(tag)
+            continue
+        if hidden:
+            if tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+                continue
+            if not any(e.tag == tag for e in stack):
+                continue
+            hidden.clear()  # an element around the hidden one ends, and so does that
+        if tag in INLINE and tag not in EMPTY and not closing and mark[4] and HIDDEN.search(mark[4]):
+            hidden.append(tag)
+            continue
         if tag == "a":
             state["link"] = int(not closing)
         if tag == "br":
             words.append(" ")
-        if tag in INLINE and not (HIDDEN.search(mark[4]) and not closing) or tag == "br":
+        if tag in INLINE or tag == "br":
             continue
         flush()
         if closing:
@@ -157,7 +173,8 @@ def blocks(html: str | None) -> list[Block]:
             if tag in ("p", "li") and stack and stack[-1].tag == tag:
                 stack.pop()  # a new paragraph or item ends an open one
             stack.append(_open(tag, number, mark[4], stack[-1] if stack else None))
-    add(html[at:])
+    if not hidden:
+        add(html[at:])
     flush()
     return _judge(found)
 
@@ -187,38 +204,42 @@ def minimum_cut(prices: list[float], edges: list[tuple[int, int, float]]) -> lis
     """Which nodes stay on the source side of a minimum cut.
 
     A positive price is the capacity from the source to the node, a negative one that from
-    the node to the sink; an edge carries its capacity both ways. Flow is sent along
-    shortest paths until none is left.
+    the node to the sink; an edge carries its capacity both ways. Each node in turn sends what
+    it has along shortest paths. Once it reaches no more sink, nothing around it ever will, so
+    later searches leave these nodes out.
     """
     spare = [dict() for _ in prices]
     for a, b, capacity in edges:
         spare[a][b] = spare[a].get(b, 0.0) + capacity
         spare[b][a] = spare[b].get(a, 0.0) + capacity
-    left = list(prices)
-    while True:
-        came = {i: i for i, p in enumerate(left) if p > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            node = queue.popleft()
-            for near, capacity in spare[node].items():
-                if capacity > 1e-9 and near not in came:
-                    came[near] = node
-                    if left[near] < -1e-9:
-                        end = near
-                        break
-                    queue.append(near)
-        if end is None:
-            return [i in came for i in range(len(prices))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[end], *(spare[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            spare[a][b] -= flow
-            spare[b][a] += flow
+    left, content = list(prices), [False] * len(prices)
+    for start in range(len(prices)):
+        while left[start] > 1e-9 and not content[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for near, capacity in spare[node].items():
+                    if capacity > 1e-9 and near not in came and not content[near]:
+                        came[near] = node
+                        if left[near] < -1e-9:
+                            end = near
+                            break
+                        queue.append(near)
+            if end is None:
+                for node in came:
+                    content[node] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path))
+            flow = min(left[start], -left[end], *(spare[a][b] for a, b in steps))
+            left[start] -= flow
+            left[end] += flow
+            for a, b in steps:
+                spare[a][b] -= flow
+                spare[b][a] += flow
+    return content
 
 
 def main_text(html: str | None) -> str:
