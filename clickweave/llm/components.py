@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to its larger neighbours, then every node links its smaller neighbours to
     the smallest of them. Components shrink to stars in a number of rounds that grows
-    with the logarithm of their size. Minima are combined before each shuffle, and a hub
-    with very many neighbours is a skewed join, which adaptive execution splits.
+    with the logarithm of their size. Minima are combined before each shuffle and stored,
+    so that a hub with very many neighbours is a skewed join that adaptive execution splits.
 
     Edges with a missing end and edges from a node to itself are ignored. Returns `node`
     and `component` for every node that has an edge; an empty graph gives no rows.
@@ -36,13 +36,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every neighbour above a node to the smallest node around it."""
     both = links.select(F.col("low").alias("node"), F.col("high").alias("near")).union(links.select("high", "low"))
-    least = both.groupBy("node").agg(F.min("near").alias("least"))
+    least = stored(both.groupBy("node").agg(F.min("near").alias("least")), "least-neighbours")
     return (both.join(least, "node").where("near > node")
             .select(F.least("node", "least").alias("low"), F.col("near").alias("high")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    least = stored(links.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
     moved = links.join(least, "high").where("low != least").select(F.col("least").alias("low"), F.col("low").alias("high"))
     return moved.union(least.select("least", "high")).distinct()

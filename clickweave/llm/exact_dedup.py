@@ -47,7 +47,9 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     inbox = spark.read.schema(landing.schema).parquet(f"{folder}/inbox")
     arrivals = (spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(f"{folder}/inbox").select("digest", F.struct(F.col("doc")[id_col].alias("id"), "place").alias("row")))
-    groups = _keep_state(arrivals, folder)
+    # Stored, so that nothing stands between the join and the shuffle of a widely copied text,
+    # which adaptive execution can then split.
+    groups = stored(_keep_state(arrivals, folder), "dedup-groups")
 
     rows = inbox.join(groups, "digest")
     strays = _texts_unlike_their_keeper(inbox, rows, text_col)

@@ -25,7 +25,8 @@ def find_spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> C
     """Every match as (start, kind, end, value), in code points, end exclusive.
 
     Splitting at the matches gives the text between them; the running sum of the lengths
-    of gaps and matches gives each position.
+    of gaps and matches gives each position. The sum runs over blocks of matches, so that a
+    list of very many is not copied once for each of them.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
@@ -37,9 +38,35 @@ def find_spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> C
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    found = F.filter(F.aggregate(pieces, begin, add)["spans"], lambda s: s["value"].isNotNull())
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+    def add_block(done: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.concat(done, F.array(F.aggregate(block, begin, add)))
+
+    begin = F.array(F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")))
+    found = F.flatten(F.transform(F.aggregate(_blocks(pieces), begin, add_block), lambda block: block["spans"]))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s["value"].isNotNull())).otherwise(F.array().cast(SPANS))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in blocks, of about as many items each as there are blocks."""
+    def cut(whole: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        numbers = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / size).cast("int"))
+        return F.when(size > 0, F.transform(numbers, lambda n: F.slice(whole, n * size + 1, size)))
+
+    # The one-element array gives the items a name, so that they are worked out once.
+    return F.coalesce(F.element_at(F.transform(F.array(items), cut), 1), F.array())
+
+
+def _touching_none(spans: Column, others: Column) -> Column:
+    """Spans that overlap none of the others. Whole blocks of others are ruled out by their range."""
+    ranges = F.transform(_blocks(others), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda o: o["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda o: o["end"])).alias("end"), block.alias("block")))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    # As above: the ranges are worked out once, not for each span.
+    return F.flatten(F.transform(F.array(ranges), lambda known: F.filter(spans, lambda s: ~F.exists(
+        known, lambda r: overlap(r, s) & F.exists(r["block"], lambda o: overlap(o, s))))))
 
 
 def _listed(spans: Column) -> Column:
@@ -70,8 +97,7 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, id_col: str = "do
                            F.array_sort(F.concat(assign, access, find_spans(text, HEX, 2))).alias("base"),
                            F.filter(find_spans(text, LOOSE, 3), lambda s: s["value"].rlike("[0-9]")
                                     & s["value"].rlike("[A-Za-z]")).alias("loose"))
-               .withColumn("loose", F.filter("loose", lambda s: ~F.exists(
-                   "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+               .withColumn("loose", _touching_none(F.col("loose"), F.col("base")))
                .select(F.monotonically_increasing_id().alias("row"), "id", "repository", "owner",
                        hashed(F.col("base")).alias("base"), hashed(F.col("loose")).alias("loose")))
     scanned = stored(scanned, "secret-spans")
