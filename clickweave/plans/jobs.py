@@ -11,6 +11,8 @@ simply rerun, and a second run on the same store changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +49,43 @@ def new_store(spark: SparkSession, job: str) -> EventStore:
 
 # Channels.
 
+def planned_files(store: EventStore, new: DataFrame, load: str) -> DataFrame:
+    """The files that the load of this name takes, written down before any of them is loaded.
+
+    A load that died is repeated with the same files, so its rows and the ledger always agree;
+    files that have come since are left to the next load.
+    """
+    columns = ["object_key", "etag"]
+    if store.has_plain("planned_loads"):
+        earlier = store.read_plain("planned_loads").where(F.col("load") == load)
+        if not earlier.isEmpty():
+            return earlier.select(*columns)
+    store.append_plain(new.select(F.lit(load).alias("load"), *columns), "planned_loads")
+    return store.read_plain("planned_loads").where(F.col("load") == load).select(*columns)
+
+
+def record_files(store: EventStore, files: DataFrame, as_of: dt.datetime, source: str, bucket: str) -> None:
+    """Add loaded files to the ledger, unless it has them."""
+    loaded = store.read_plain("ingested_objects").where((F.col("source") == source) & (F.col("bucket") == bucket))
+    missing = files.join(loaded, "object_key", "left_anti").checkpoint()
+    store.append_plain(csv_source.ledger_rows(missing, source, bucket, as_of), "ingested_objects")
+
+
 def ingest_csv_batch(store: EventStore, listing: DataFrame, run_id: str, as_of: dt.datetime,
                      source: str = CSV_SOURCE, bucket: str = CSV_BUCKET,
                      prefix: str = csv_source.EVENT_FILE_PREFIX) -> DataFrame:
     """Load event files the store's ledger has not seen, then record them in the ledger.
 
-    The listing is matched against the ledger on keys only; contents are read
-    for the new files alone. The ledger is appended after the raw rows are
-    committed, so a failed load is retried in full by the next run.
+    The listing is matched against the ledger on keys only; contents are read for the new
+    files alone. The load is named after the length of the ledger. If it dies before the
+    ledger grows, the next run finishes it under the same name, which adds no row twice.
     """
-    keys = listing.select("object_key", "etag")
-    new = csv_source.discover_new_files(keys, store.read_plain("ingested_objects"), source, bucket, prefix)
-    # Materialised: once the ledger is appended, recomputing the anti join would find nothing new.
-    new = new.checkpoint()
+    keys, ledger = listing.select("object_key", "etag"), store.read_plain("ingested_objects")
+    load = f"csv#{ledger.count()}"
+    new = planned_files(store, csv_source.discover_new_files(keys, ledger, source, bucket, prefix), load)
     files = listing.join(new.select("object_key"), "object_key", "left_semi")
-    raw = csv_source.csv_to_raw(csv_source.read_contract_csv(files), run_id, as_of)
-    store.append(raw, "raw_events")
-    store.append_plain(csv_source.ledger_rows(new, source, bucket, as_of), "ingested_objects")
+    store.append(csv_source.csv_to_raw(csv_source.read_contract_csv(files), run_id, as_of), "raw_events", load)
+    record_files(store, new, as_of, source, bucket)
     return store.read("raw_events").where(F.col("ingest_run_id") == run_id)
 
 
@@ -101,9 +123,11 @@ def ingest_http_batch(store: EventStore, requests: DataFrame) -> DataFrame:
     return append_new(store, http_to_raw(requests))
 
 
-def append_new(store: EventStore, raw: DataFrame) -> DataFrame:
+def append_new(store: EventStore, raw: DataFrame, batch: str | None = None) -> DataFrame:
     """Append raw rows, leaving out requests and messages that the raw table already holds.
 
+    A named batch that the table has is not added again.
+
     Their event ids derive from request id and position, or from topic, partition and
     offset, so a rerun finds every id and appends nothing. File rows are new by the
     ledger. The lookup is a join on (day, event_id), so only the days the batch touches
@@ -114,7 +138,7 @@ def append_new(store: EventStore, raw: DataFrame) -> DataFrame:
     if store.has_versions("raw_events"):
         known = store.read("raw_events").where("source != 'csv'").select("source", "day", "event_id")
         fresh = raw.join(known, ["source", "day", "event_id"], "left_anti").select(raw.columns)
-    store.append(fresh, "raw_events")
+    store.append(fresh, "raw_events", batch)
     raw.unpersist()
     return fresh.drop("day")
 
@@ -329,17 +353,17 @@ def refresh_marts(store: EventStore, as_of: dt.datetime, backfill_days: int = 12
             "referrer_daily": marts.referrer_daily(pruned, start, end),
             "user_cohorts_daily": marts.user_cohorts_daily(prep.select("event_time", "user_id"), start, end),
         }
-        outs = []
-        for name in MART_NAMES:
+
+        def refresh(name: str) -> DataFrame:
             stamped = built[name].withColumn("calculated_at", F.lit(as_of).cast("timestamp")).persist()
-            m = store.replace_days(stamped, name, window_days)
-            outs.append(m.where(F.col("rows") > 0).select(F.lit(name).alias("mart"), "day",
-                                                          F.col("rows").alias("row_count")).checkpoint())
+            rows = store.replace_days(stamped, name, window_days)
             stamped.unpersist()
+            return rows.where(F.col("rows") > 0).select(F.lit(name).alias("mart"), "day", F.col("rows").alias("row_count"))
+
+        # The marts do not depend on each other, so Spark may work on all of them at once.
+        with ThreadPoolExecutor(len(MART_NAMES)) as pool:
+            written = reduce(DataFrame.unionByName, pool.map(refresh, MART_NAMES))
         pruned.unpersist()
-        written = outs[0]
-        for o in outs[1:]:
-            written = written.unionByName(o)
     store.set_cursor(PIPELINE_MARTS, as_of - dt.timedelta(seconds=10))
     return written
 

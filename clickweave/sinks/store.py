@@ -190,6 +190,18 @@ class EventStore:
         same = (rows["version"] == current["version"]) & rows["day"].eqNullSafe(current["day"])
         return rows.join(current, same, "left_semi").drop("version")
 
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        """Rows that a named append added; none if it added none."""
+        version = self._manifest(table).where(F.col("batch") == batch).agg(F.max("version")).first()[0]
+        return self._read_files(table).where(F.col("version") == F.lit(version or 0)).drop("version")
+
+    def row_count(self, table: str, batch: str | None = None) -> int:
+        """Rows that a table now has, or that a named append added, by the manifest alone."""
+        manifest = self._manifest(table)
+        counted = manifest.join(self.current_versions(table), ["day", "version"], "left_semi") if batch is None \
+            else manifest.where(F.col("batch") == batch)
+        return counted.agg(F.sum("rows")).first()[0] or 0
+
     # Cursors and ledger.
 
     def read_cursors(self) -> DataFrame:
@@ -200,14 +212,14 @@ class EventStore:
 
     def init_cursors(self, etl_state: DataFrame) -> None:
         """Seed the cursor table from an existing state table, unless the store has cursors."""
-        if self._has_plain("etl_state"):
+        if self.has_plain("etl_state"):
             return
         (etl_state.select("pipeline", "last_ts", F.lit(0).cast("bigint").alias("seq"))
          .coalesce(1).write.mode("append").parquet(os.path.join(self.root, "etl_state")))
 
     def cursor(self, pipeline: str) -> dt.datetime:
         """End of the last processed slice of ``pipeline``; the epoch when it never ran."""
-        if not self._has_plain("etl_state"):
+        if not self.has_plain("etl_state"):
             return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         rows = self.read_cursors().where(F.col("pipeline") == pipeline).collect()
         if not rows or rows[0]["last_ts"] is None:
@@ -219,12 +231,12 @@ class EventStore:
         """Move the cursor; written only after the slice's tables are committed."""
         p = os.path.join(self.root, "etl_state")
         seq = 1
-        if self._has_plain("etl_state"):
+        if self.has_plain("etl_state"):
             seq = (self.spark.read.parquet(p).agg(F.max("seq")).first()[0] or 0) + 1
         rec = self.spark.createDataFrame([(pipeline, last_ts, seq)], "pipeline string, last_ts timestamp, seq bigint")
         rec.coalesce(1).write.mode("append").parquet(p)
 
-    def _has_plain(self, table: str) -> bool:
+    def has_plain(self, table: str) -> bool:
         try:
             return bool(self.spark.read.parquet(self.path(table)).columns)
         except AnalysisException as error:
@@ -234,7 +246,7 @@ class EventStore:
 
     def init_plain(self, df: DataFrame, table: str) -> None:
         """Start an unpartitioned table from existing rows, unless the store has it."""
-        if not self._has_plain(table):
+        if not self.has_plain(table):
             df.write.parquet(self.path(table))
 
     def append_plain(self, df: DataFrame, table: str) -> None:
