@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from clickweave.llm.batches import map_chunks, text_function
+from clickweave.llm.batches import BATCH_BYTES, map_chunks, text_function
 from clickweave.llm.storage import stored, with_places
 
 # White space as Unicode defines it; Python also counts four separators.
@@ -39,6 +39,7 @@ WORD = re.compile(f"[{WHITE}]*+[^{WHITE}]++(?:(?![ \n])[{WHITE}]++[^{WHITE}]++)*
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED = 150_000  # words whose groups a task keeps at hand, some 400 bytes each
 AT_ONCE = 20_000  # new words that are aligned together
+BATCH = 4 << 20  # bytes of texts that a task takes in at once; their groups take several times as many
 RANGE = 1 << 16  # characters of a long text that are aligned at once
 FAN_IN = 16  # neighbouring fragments that one task combines
 GROUPS = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
@@ -201,7 +202,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
     no tokens. Columns of these names are replaced; repeated rows all stay.
     """
     byte_level, pieces = Path(byte_level_file).read_text(encoding="utf-8"), Path(piece_file).read_bytes()
-    names = [c for c in docs.columns if c not in [field.split()[0] for field in GROUPS.split(", ")]]
+    columns = [field.split()[0] for field in GROUPS.split(", ")]
+    names = [c for c in docs.columns if c not in columns]
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def prepare():
@@ -211,6 +213,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
     def with_groups(frame: DataFrame, groups: Column) -> DataFrame:
         return frame.select(*names, groups.alias("_groups")).select(*names, "_groups.*")
 
+    docs.sparkSession.conf.set(BATCH_BYTES, str(BATCH))
     longest = docs.agg(F.max(F.length(text))).first()[0] or 0
     if longest <= range_size:
         return with_groups(docs, text_function(prepare, GROUPS)(text))
@@ -218,6 +221,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text_co
     placed = with_places(docs, "_place").where(F.length(text) > range_size)
     ranges = _cut_up(placed.select("_place.file", "_place.at", F.col(text_col).alias("text")), range_size)
     whole = _combined(ranges, lambda: Aligner(byte_level, pieces), -(-(longest + 1) // range_size))
+    docs.sparkSession.conf.set(BATCH_BYTES, str(BATCH))
     same = (F.col("_place.file") == whole["file"]) & (F.col("_place.at") == whole["at"])
     return short.unionByName(with_groups(placed.join(whole, same), F.col("found")))
 
