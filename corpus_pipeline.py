@@ -28,25 +28,29 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return exact_dedup.deduplicate(docs).where("kept").select(*docs.columns)
 
 
+PLACE = "_row_place"  # a name that no column of the documents has
+
+
 def _without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of a table with places, less those at the given ones. Ids may be missing or repeated, places not."""
     gone = dropped.select("place.file", "place.at").distinct()
-    same = (placed["place.file"] == gone["file"]) & (placed["place.at"] == gone["at"])
-    return placed.join(gone, same, "left_anti").drop("place")
+    same = (placed[f"{PLACE}.file"] == gone["file"]) & (placed[f"{PLACE}.at"] == gone["at"])
+    return placed.join(gone, same, "left_anti").drop(PLACE)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; one without an id only if none has any."""
-    placed = with_places(docs)
-    keys = placed.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place").alias("key"))
+    placed = with_places(docs, PLACE)
+    keys = placed.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(PLACE).alias("place")).alias("key"))
     groups = near_dedup.near_duplicates(keys, shingle=3, radius=3, id_col="key")
     return _without(placed, groups.where("key.place != component_id.place").select("key.place"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    placed = with_places(docs)
-    return _without(placed, decontaminate.find_benchmark_items(placed, read_table(spark, sf_dir, "benchmark"), id_col="place"))
+    placed = with_places(docs, PLACE)
+    texts = placed.select("text", F.col(PLACE).alias("place"))
+    return _without(placed, decontaminate.find_benchmark_items(texts, read_table(spark, sf_dir, "benchmark"), id_col="place"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,3 +36,18 @@ def test_benchmark_passages_go_by_row_not_by_id(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns and texts(kept) == sorted([line(2), line(4), line(5)])
+
+
+def test_all_stages_keep_clashing_columns(spark, tmp_path):
+    spark.createDataFrame([(1, line(9, 20))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    english = ["the cat sat on the mat and the dog lay by the door", "this is the house that the man built for the family"]
+    rows = [(i, text, "en", f"src{i}", "here", "0.5", "abc") for i, text in enumerate(
+        [*english, english[0], english[1] + " ", f"{english[0]} {line(9, 20)}", None, "12 34"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, place string, score string, digest string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    made = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["place"]) for r in made] == [(1, "here"), (2, "here")]
+    assert all(r["restored"] and r["n_pieces"] > 5 for r in made)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
