@@ -84,7 +84,7 @@ cohorts AS (
 
 def dau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily active users for the last 30 days, from the KPI mart."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return dashboards.dau(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -93,7 +93,7 @@ DAU_SQL = MART_CTES + "SELECT day, users::BIGINT AS dau FROM kpi WHERE day >= DA
 
 def ctr_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily views, clicks and click-to-view ratio for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return dashboards.ctr_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -104,7 +104,7 @@ FROM kpi WHERE day >= DATE '2026-05-02'"""
 
 def conversion_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily clicks, purchases and purchases per view for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return dashboards.conversion_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -115,7 +115,7 @@ FROM kpi WHERE day >= DATE '2026-05-02'"""
 
 def invalid_by_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily event count, invalid count and invalid share for the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return dashboards.invalid_by_day(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -159,7 +159,7 @@ FROM cohorts WHERE day >= DATE '2026-05-02'"""
 
 def ctr_by_page(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 20 page paths by views over the last 30 days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"], last=dt.timedelta(days=30))
     return dashboards.ctr_by_page(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -172,7 +172,7 @@ ORDER BY total_views DESC, page_url LIMIT 20"""
 
 def top_pages_by_views(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 page paths by views with clicks, click rate and summed daily users."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"], last=dt.timedelta(days=30))
     return dashboards.top_pages_by_views(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -186,7 +186,7 @@ ORDER BY total_views DESC, page_url LIMIT 10"""
 
 def top_referrers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Top 10 referrers by events over 30 days from the referrer mart."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"], last=dt.timedelta(days=30))
     return dashboards.top_referrers(_mart(ev, "referrer_daily"), ev.today)
 
 
@@ -428,7 +428,7 @@ def metric_query(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, mart
 
 def chart_dau(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed daily active users per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return charts.chart_dau(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -439,7 +439,7 @@ GROUP BY day ORDER BY day LIMIT 1000"""
 
 def chart_ctr(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean daily click-through rate per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return charts.chart_ctr(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -450,7 +450,7 @@ GROUP BY day"""
 
 def chart_conversion(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean daily conversion per day over the last 30 full days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["kpi_daily"], last=dt.timedelta(days=30))
     return charts.chart_conversion(_mart(ev, "kpi_daily"), ev.today)
 
 
@@ -472,7 +472,7 @@ WHERE day BETWEEN DATE '2026-05-02' AND DATE '2026-05-31' GROUP BY day"""
 
 def chart_top_pages(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed views and clicks of the 10 most viewed paths over 30 full days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["pages_daily"], last=dt.timedelta(days=30))
     return charts.chart_top_pages(_mart(ev, "pages_daily"), ev.today)
 
 
@@ -484,7 +484,7 @@ ORDER BY views DESC, page_url LIMIT 10"""
 
 def chart_traffic_sources(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Summed events of the 10 largest referrers over 30 full days."""
-    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"])
+    ev = load_events(spark, tables_dir, as_of, MART_COLUMNS["referrer_daily"], last=dt.timedelta(days=30))
     return charts.chart_traffic_sources(_mart(ev, "referrer_daily"), ev.today)
 
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.config import DEFAULT_AS_OF
-from clickweave.operators import journeys
+from clickweave.config import DEFAULT_AS_OF, shared_dir
+from clickweave.operators import journeys, propensity
 from clickweave.plans.event_store import EVENT_CTES, load_events
 
 
@@ -157,3 +157,10 @@ SELECT from_page, to_page, count(*)::BIGINT AS steps, count(DISTINCT (user_id, s
        count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
 FROM steps WHERE from_page <> to_page GROUP BY from_page, to_page
 """
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How likely each user known two weeks ago was to buy since then, and who did."""
+    ev = load_events(spark, tables_dir, as_of, ["event_time", "user_id", "event_type"])
+    shared_dir(spark)  # applies the checkpoint folder
+    return propensity.purchase_propensity(ev.prepared, ev.as_of)

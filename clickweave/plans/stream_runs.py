@@ -20,6 +20,7 @@ from clickweave.sinks import exports
 from clickweave.sources import csv as csv_source
 from clickweave.sources.tables import read_table, table_path
 from clickweave.streaming.pipelines import stream_ingest, stream_prepare
+from clickweave.streaming.traffic import current_alerts, watch_traffic
 
 STREAM_RAW_COLUMNS = ["event_id", "event_time", "received_time", "user_id", "session_id", "device_id", "event_type",
                       "page_url", "referrer", "user_agent", "ip", "props_json", "source", "source_topic",
@@ -81,6 +82,30 @@ def stream_session_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 STREAM_SESSION_METRICS_SQL = SESSION_METRICS_5M_SQL
 
 
+def traffic_alerts(spark: SparkSession, tables_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Days on which a channel's volume collapsed or surged, from the stream of raw events."""
+    folder = new_run_dir(prepare_session(spark), "traffic_alerts")
+    watch_traffic(file_stream(spark, tables_dir, "raw_events", files_per_batch), folder).awaitTermination()
+    return current_alerts(spark, folder)
+
+
+TRAFFIC_ALERTS_SQL = """
+WITH received AS (SELECT source, CAST(received_time AT TIME ZONE 'UTC' AS DATE) AS day FROM raw_events),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM received),
+daily AS (
+  SELECT s.source, d.day, (SELECT count(*) FROM received r WHERE r.source = s.source AND r.day = d.day) AS n
+  FROM (SELECT DISTINCT source FROM received) s, days d
+),
+judged AS (
+  SELECT t.source, t.day, any_value(t.n) AS received, avg(b.n) AS expected
+  FROM daily t JOIN daily b ON b.source = t.source AND b.day BETWEEN t.day - 7 AND t.day - 1
+  GROUP BY t.source, t.day HAVING count(*) = 7
+)
+SELECT source, day, received::BIGINT AS received, expected, CASE WHEN received < expected / 2 THEN 'drop' ELSE 'surge' END AS alert
+FROM judged WHERE received < expected / 2 OR received > expected * 2
+"""
+
+
 def export_contract_csv(spark: SparkSession, tables_dir: str, rows_per_file: int = 20000) -> DataFrame:
     """Export raw events as contract CSV files and return the files read back through the CSV reader."""
     prepare_session(spark)

@@ -27,7 +27,8 @@ def test_time_filters_reach_the_scan(spark, sf001):
 
 
 @pytest.mark.parametrize("fn", [dashboard_runs.active_now, dashboard_runs.ctr_heatmap, dashboard_runs.active_users,
-                                dashboard_runs.daily_volume])
+                                dashboard_runs.daily_volume, dashboard_runs.dau, dashboard_runs.ctr_by_page,
+                                dashboard_runs.top_referrers, dashboard_runs.chart_traffic_sources])
 def test_recent_activity_reads_only_recent_arrivals(spark, sf001, fn):
     plan = plan_text(fn(spark, sf001))
     assert "PushedFilters: [Or(GreaterThanOrEqual(received_time,ScalarSubquery" in plan
