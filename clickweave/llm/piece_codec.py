@@ -5,7 +5,8 @@ at a time. At each position, the substrings that end there are hashed and looked
 the sorted hashes of the pieces. A path may take a piece only if the merges would keep it
 apart from the piece before it; exactly one choice then remains at each position, the
 encoding that the merges themselves give. The best choice of each position is stored as a
-pointer back, and following the pointers from the last position gives the pieces.
+pointer back, and following the pointers from the last position gives the pieces. A very
+long word is cut into parts that advance together in the same way.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BLANK = "▁"
 REMEMBERED = 500_000  # words whose pieces a task keeps at hand, some 100 bytes each
 PAIR_BITS = 21  # a table of two million neighbouring pieces whose fate is known
 CELLS = 1 << 20  # characters of words that advance together
+PART = 1 << 10  # characters of the parts into which longer words are cut
+CLOSED = -2
 
 
 class PieceCodec:
@@ -95,11 +98,18 @@ class PieceCodec:
 
     def _advance(self, words: list[str], length: int) -> list[bytes]:
         """Pieces of words that all have `length` characters."""
-        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.uint64)
-        values = mix(points + np.uint64(1))
-        last = np.full((len(words), length + 1), -1, dtype=np.int64)  # piece that ends at each position
-        back = np.zeros((len(words), length + 1), dtype=np.int64)  # and where it begins
-        for end in range(1, length + 1):
+        points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.int64)
+        last = np.full((len(words), length + 1), -1, dtype=np.int64)
+        return self._follow(last, self._fill(points, last, 0))
+
+    def _fill(self, points: np.ndarray, last: np.ndarray, known: int) -> np.ndarray:
+        """Enter into `last` the piece that ends at each position after the first `known`; return where each begins.
+
+        -1 in `last` marks a word's begin, and CLOSED a position at which no piece may begin.
+        """
+        values = mix(points.astype(np.uint64) + np.uint64(1))
+        back = np.zeros(last.shape, dtype=np.int64)
+        for end in range(known + 1, last.shape[1]):
             sizes = min(end, self.longest)
             keys = mix(np.cumsum(values[:, end - sizes: end][:, ::-1] * self.powers[:sizes], axis=1, dtype=np.uint64))
             rows, size = np.nonzero(self.screen[keys >> np.uint64(44)])
@@ -109,12 +119,58 @@ class PieceCodec:
             rows, begin, piece = rows[hit], end - 1 - size[hit], self.ids[at[hit]]
             before = last[rows, begin]
             # Nothing merges with a word's begin or with an unknown character.
-            free = (before < 0) | (before >= self.count)
-            bound = np.flatnonzero(~free)
+            free = (before == -1) | (before >= self.count)
+            bound = np.flatnonzero((before >= 0) & ~free)
             free[bound] = self._stay_apart(before[bound], piece[bound])
-            last[:, end], back[:, end] = self.count + points[:, end - 1].astype(np.int64), end - 1
+            last[:, end], back[:, end] = self.count + points[:, end - 1], end - 1
             last[rows[free], end], back[rows[free], end] = piece[free], begin[free]
-        return self._follow(last, back)
+        return back
+
+    def _long_word(self, word: str) -> bytes:
+        """Pieces of one long word, whose parts advance together.
+
+        What ends at a position depends only on the few positions before it. A part is first
+        filled as if a word began there, then from the end of the part before it. The parts are
+        then gone through in order: a part whose true predecessor ends otherwise than assumed is
+        filled again, unless the same characters have already been met after the same end.
+        """
+        head = self.longest
+        parts = -(-len(word) // PART)
+        text = np.zeros(head + parts * PART, dtype=np.int32)
+        text[head: head + len(word)] = np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32)
+        points = np.lib.stride_tricks.sliding_window_view(text, head + PART)[::PART]
+        fresh = np.full(head + 1, CLOSED, dtype=np.int64)
+        fresh[head] = -1
+        ends = np.tile(fresh, (parts, 1))
+        met: dict[tuple[bytes, bytes], tuple[np.ndarray, np.ndarray]] = {}
+
+        def fill(rows: slice) -> np.ndarray:
+            last = np.full((len(ends[rows]), head + PART + 1), CLOSED, dtype=np.int64)
+            last[:, : head + 1] = ends[rows]
+            sizes = np.arange(last.shape[1]) - self._fill(points[rows], last, head)
+            for part, end, found, size in zip(points[rows], ends[rows], last, sizes):
+                met[part.tobytes(), end.tobytes()] = found.astype(np.int32), size[head + 1:].astype(np.int32)
+            return last[:, -head - 1:]
+
+        ends[1:] = fill(slice(None))[:-1]
+        fill(slice(1, None))
+        end, pieces, sizes = fresh, [], []
+        for k in range(parts):
+            ends[k] = end
+            if (points[k].tobytes(), end.tobytes()) not in met:
+                fill(slice(k, k + 1))
+            found, size = met[points[k].tobytes(), end.tobytes()]
+            end = found[-head - 1:].astype(np.int64)
+            pieces.append(found[head + 1:])
+            sizes.append(size)
+        pieces, sizes, at, path = np.concatenate(pieces), memoryview(np.concatenate(sizes)), len(word), []
+        while at:
+            path.append(at - 1)
+            at -= sizes[at - 1]
+        ids = pieces[path[::-1]]
+        if (ids < self.count).all():
+            return ids.tobytes()
+        return np.concatenate([self._spell(piece) for piece in ids.tolist()]).astype(np.int32).tobytes()
 
     def _follow(self, last: np.ndarray, back: np.ndarray) -> list[bytes]:
         """Ids along the pointers back from the end of each word, all words together."""
@@ -145,11 +201,19 @@ class PieceCodec:
         for word in set().union(*split).difference(self.words):
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
+            if length > 2 * PART:
+                self.words.update((word, self._long_word(word)) for word in words)
+                continue
             step = max(1, CELLS // length)
             for at in range(0, len(words), step):
                 self.words.update(zip(words[at: at + step], self._advance(words[at: at + step], length)))
         known = self.words.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in split]
+        ids = [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in split]
+        for length, words in by_length.items():
+            if length > 2 * PART:  # too large to keep, and hardly ever repeated
+                for word in words:
+                    del self.words[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the given ids. Bytes that are no valid text become replacement marks."""
