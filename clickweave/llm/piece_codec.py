@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from clickweave.llm.batches import text_function
+from clickweave.llm.batches import BATCH_BYTES, text_function
 from clickweave.llm.word_windows import STEP, mix
 
 NORMAL, BYTE = 1, 6
@@ -228,6 +228,8 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text") -> Da
     comes back as a blank. Columns of the three names are replaced; repeated rows all stay.
     """
     model = Path(model_file).read_bytes()
+    # The ids take several times the room of the text, and a batch's ids go back together.
+    docs.sparkSession.conf.set(BATCH_BYTES, str(8 << 20))
 
     def prepare():
         codec = PieceCodec(model)
