@@ -23,7 +23,7 @@ def variant_of(user: Column, experiment: str) -> Column:
 
 
 @F.udf(DoubleType())
-def two_sided(z: float | None) -> float | None:
+def two_sided(z):
     """Chance of a standard normal value at least as far from zero."""
     return None if z is None else math.erfc(abs(z) / math.sqrt(2))
 
