@@ -27,8 +27,12 @@ STREAM_RAW_COLUMNS = ["event_id", "event_time", "received_time", "user_id", "ses
                       "source_partition", "source_offset", "raw_payload"]
 
 
-def file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's files read as a stream, ``files_per_batch`` files per micro-batch."""
+def file_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table's files read as a stream, up to ``files_per_batch`` files per micro-batch.
+
+    Every micro-batch pays for its own writes and merges, so a backlog of many files is
+    taken in few of them.
+    """
     schema = read_table(spark, tables_dir, name).schema
     # A glob keeps the file source from treating the table path as a base folder,
     # so a table stored as a single file streams as well as a folder of files.

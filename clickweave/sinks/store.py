@@ -155,7 +155,15 @@ class EventStore:
         """
         return self._commit(df, table, days)
 
-    def _commit(self, df: DataFrame, table: str, days: DataFrame | None, batch: str | None = None) -> DataFrame:
+    def merge_days(self, df: DataFrame, table: str, rewritten: DataFrame | None) -> DataFrame:
+        """Make ``df`` the content of the ``rewritten`` days and add its other rows to theirs, in one write.
+
+        Returns the manifest rows written, one per changed day.
+        """
+        return self._commit(df, table, rewritten, others_replaced=False)
+
+    def _commit(self, df: DataFrame, table: str, days: DataFrame | None, batch: str | None = None,
+                others_replaced: bool = True) -> DataFrame:
         """Write rows under a new version, then its manifest rows; ``days`` are replaced, else added to."""
         version = self.next_version(table)
         laid = self._layout(df, table).withColumn("version", F.lit(version).cast("bigint"))
@@ -163,11 +171,12 @@ class EventStore:
         laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table))
         # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
         written = self._layout(df, table) if df.is_cached else self._read_files(table).where(F.col("version") == version)
-        counts = written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+        counts = written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.lit(days is not None and others_replaced).alias("replaces"))
         if days is not None:
-            counts = counts.union(days.select("day", F.lit(0)))
-        manifest = counts.groupBy("day").agg(F.sum("rows").alias("rows")).select(
-            "day", F.lit(version).cast("bigint").alias("version"), "rows", F.lit(days is not None).alias("replaces"),
+            counts = counts.union(days.select("day", F.lit(0), F.lit(True)))
+        manifest = counts.groupBy("day").agg(F.sum("rows").alias("rows"), F.max("replaces").alias("replaces")).select(
+            "day", F.lit(version).cast("bigint").alias("version"), "rows", "replaces",
             F.lit(batch).cast("string").alias("batch"))
         manifest.coalesce(1).write.mode("append").parquet(self._manifest_path(table))
         return self._manifest(table).where(F.col("version") == version)

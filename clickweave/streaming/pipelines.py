@@ -7,8 +7,9 @@ event store, so streaming and batch results are the same by construction.
   valid and invalid. The store remembers each batch by checkpoint and number, so a
   batch that Spark replays after a failure is added once.
 * Preparation takes each micro-batch of raw rows, validates it and merges it
-  into the prepared table by rewriting only the event days it touches. There is
-  no event-time watermark: an event arriving 100 days late updates its old day.
+  into the prepared table: new events are added to their days, and only days with an
+  older copy of one are rewritten. There is no event-time watermark: an event arriving
+  100 days late updates its old day.
 * Session metrics are recomputed exactly (including distinct pages) for the
   days a batch touched, from the committed prepared table.
 """
@@ -44,7 +45,7 @@ def stream_ingest(messages: DataFrame, store: EventStore, checkpoint: str,
 
 
 def _merge_prepared(store: EventStore, batch_valid: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Merge one batch of valid rows into the prepared table; return the touched days."""
+    """Merge one batch of valid rows into the prepared table; return the changed days."""
     from clickweave.plans.jobs import merge_into_prepared
 
     return merge_into_prepared(store, prepare_events(batch_valid, as_of))

@@ -281,3 +281,34 @@ def test_marts_are_stored_by_day(spark):
     jobs.refresh_marts(store, SAMPLE_AS_OF)
     for name in MART_NAMES:
         assert [f for f in os.listdir(store.path(name)) if f.startswith("day=")] == ["day=2026-03-03"]
+
+
+def test_merge_adds_new_events_and_rewrites_only_days_with_older_copies(spark):
+    noon = dt.datetime(2026, 3, 3, 12, tzinfo=UTC)
+    store = jobs.new_store(spark, "merge-adds")
+
+    def merge(*rows) -> dict[dt.date, int]:
+        """Merge rows; how many writes make up each day."""
+        valid = validate.valid_events(raw_frame(spark, list(rows)))
+        jobs.merge_into_prepared(store, prepare.prepare_events(valid, AS_OF))
+        return {r["day"]: r["count"] for r in store.current_versions("prepared_events").groupBy("day").count().collect()}
+
+    other = noon + dt.timedelta(days=1)
+    merge(raw_row(1, noon, "u", "s", "view", "/", ""), raw_row(2, other, "u", "s", "view", "/", ""))
+    assert merge(raw_row(3, noon, "u", "s", "view", "/", ""), raw_row(4, other, "u", "s", "view", "/", "")) == \
+        {noon.date(): 2, other.date(): 2}
+    again = raw_row(1, noon, "u", "s", "click", "/", "", received=other)
+    assert merge(again, raw_row(5, other, "u", "s", "view", "/", "")) == {noon.date(): 1, other.date(): 3}
+    stored = store.read_current("prepared_events").collect()
+    assert sorted((r.event_id[-1], r.event_type) for r in stored) == \
+        [("1", "click"), ("2", "view"), ("3", "view"), ("4", "view"), ("5", "view")]
+
+
+def test_backlog_of_many_files_is_one_micro_batch(spark, sf0001):
+    folder = new_run_dir(spark, "backlog")
+    raw = read_table(spark, sf0001, "raw_events")
+    raw.repartition(6).write.parquet(os.path.join(folder, "raw_events.parquet"))
+    store = stream_runs._prepared_stream(spark, folder, AS_OF, False)
+    assert store._manifest("prepared_events").select("version").distinct().count() == 1
+    batch = prepare.prepare_events(validate.valid_events(raw), AS_OF)
+    assert rows_of(store.read_current("prepared_events"), COMPARED) == rows_of(batch, COMPARED)
