@@ -68,9 +68,8 @@ def stream_prepare(raw_stream: DataFrame, store: EventStore, checkpoint: str, as
         touched = _merge_prepared(store, valid, as_of).persist()
         if with_session_metrics:
             current = store.read_current("prepared_events").join(F.broadcast(touched), "day", "left_semi")
-            metrics = session_metrics_5m(current.drop("day"))
-            metric_days = metrics.select(F.to_date("window_start").alias("day")).union(touched).distinct()
-            store.replace_days(metrics, "session_metrics_5m", metric_days)
+            # A window never spans two days, so the changed days are also those of the metrics.
+            store.replace_days(session_metrics_5m(current.drop("day")), "session_metrics_5m", touched)
         touched.unpersist()
         valid.unpersist()
 

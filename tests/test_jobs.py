@@ -312,3 +312,14 @@ def test_backlog_of_many_files_is_one_micro_batch(spark, sf0001):
     assert store._manifest("prepared_events").select("version").distinct().count() == 1
     batch = prepare.prepare_events(validate.valid_events(raw), AS_OF)
     assert rows_of(store.read_current("prepared_events"), COMPARED) == rows_of(batch, COMPARED)
+
+
+def test_session_metrics_of_a_backlog_are_written_once_and_equal_the_batch(spark, sf0001):
+    folder = new_run_dir(spark, "metrics-backlog")
+    raw = read_table(spark, sf0001, "raw_events")
+    raw.repartition(4).write.parquet(os.path.join(folder, "raw_events.parquet"))
+    store = stream_runs._prepared_stream(spark, folder, AS_OF, True)
+    assert store._manifest("session_metrics_5m").select("version").distinct().count() == 1
+    metric_cols = ["window_start", "session_id", "user_id"] + prepare.SESSION_METRIC_COUNTS
+    batch = prepare.prepare_events(validate.valid_events(raw), AS_OF)
+    assert rows_of(store.read_current("session_metrics_5m"), metric_cols) == rows_of(prepare.session_metrics_5m(batch), metric_cols)
