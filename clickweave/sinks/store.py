@@ -59,6 +59,9 @@ class EventStore:
                 return False
         return os.path.isdir(schemas)
 
+    def _with_day(self, df: DataFrame, table: str) -> DataFrame:
+        return df if "day" in df.columns else df.withColumn("day", event_day(TABLE_LAYOUT[table][0]))
+
     def _layout(self, df: DataFrame, table: str) -> DataFrame:
         """Cluster rows by day and sort them by time within each file.
 
@@ -67,9 +70,8 @@ class EventStore:
         and pack small days together, so files come out neither skewed nor
         tiny, without a sampling pass over the input.
         """
-        time_col, sort_cols = TABLE_LAYOUT.get(table, (None, []))
-        if "day" not in df.columns:
-            df = df.withColumn("day", event_day(time_col))
+        sort_cols = TABLE_LAYOUT.get(table, (None, []))[1]
+        df = self._with_day(df, table)
         order = ["day"] + [c for c in sort_cols if c in df.columns]
         return df.hint("rebalance", "day").sortWithinPartitions(*order)
 
@@ -114,6 +116,17 @@ class EventStore:
                 raise
             return self.spark.createDataFrame([], self._stored_schema(table))
 
+    def _written_days(self, table: str, version: int) -> DataFrame:
+        """The day of each row that one write added. Only its own folders are listed, not those of earlier writes."""
+        folders = os.path.join(self.path(table), "day=*", f"version={version}")
+        try:
+            return (self.spark.read.schema("day date, version bigint").option("basePath", self.path(table))
+                    .parquet(folders).select("day"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], "day date")
+
     def read(self, table: str) -> DataFrame:
         """Current rows of a table; none if it was never written."""
         return self.read_current(table) if self.has_versions(table) else self._read_files(table).drop("version")
@@ -170,7 +183,7 @@ class EventStore:
         self._remember_schema(table, laid)
         laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table))
         # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
-        written = self._layout(df, table) if df.is_cached else self._read_files(table).where(F.col("version") == version)
+        written = self._with_day(df, table) if df.is_cached else self._written_days(table, version)
         counts = written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
                                             F.lit(days is not None and others_replaced).alias("replaces"))
         if days is not None:

@@ -323,3 +323,12 @@ def test_session_metrics_of_a_backlog_are_written_once_and_equal_the_batch(spark
     metric_cols = ["window_start", "session_id", "user_id"] + prepare.SESSION_METRIC_COUNTS
     batch = prepare.prepare_events(validate.valid_events(raw), AS_OF)
     assert rows_of(store.read_current("session_metrics_5m"), metric_cols) == rows_of(prepare.session_metrics_5m(batch), metric_cols)
+
+
+def test_a_write_does_not_look_through_earlier_ones(spark, monkeypatch):
+    store = jobs.new_store(spark, "own-folders")
+    raw = raw_frame(spark, sample_rows())
+    monkeypatch.setattr(store, "_read_files", lambda table: pytest.fail("all files were listed"))
+    for batch, rows in (("a", raw), ("b", raw), ("c", raw.limit(0)), ("b", raw)):
+        store.append(rows, "raw_events", batch)
+    assert [store.row_count("raw_events", b) for b in "abc"] == [raw.count(), raw.count(), 0]
