@@ -62,18 +62,19 @@ class EventStore:
     def _with_day(self, df: DataFrame, table: str) -> DataFrame:
         return df if "day" in df.columns else df.withColumn("day", event_day(TABLE_LAYOUT[table][0]))
 
-    def _layout(self, df: DataFrame, table: str) -> DataFrame:
+    def _layout(self, df: DataFrame, table: str, clustered: bool = False) -> DataFrame:
         """Cluster rows by day and sort them by time within each file.
 
         The rebalance hint clusters rows by day and lets adaptive execution
         split a day that holds a large share of the rows over several tasks
         and pack small days together, so files come out neither skewed nor
-        tiny, without a sampling pass over the input.
+        tiny, without a sampling pass over the input. Rows that are ``clustered``, since
+        they come from a stored table with the same days, are not shuffled again.
         """
         sort_cols = TABLE_LAYOUT.get(table, (None, []))[1]
         df = self._with_day(df, table)
         order = ["day"] + [c for c in sort_cols if c in df.columns]
-        return df.hint("rebalance", "day").sortWithinPartitions(*order)
+        return (df if clustered else df.hint("rebalance", "day")).sortWithinPartitions(*order)
 
     def append(self, df: DataFrame, table: str, batch: str | None = None) -> None:
         """Add rows to their days. A named ``batch`` that is already in the table is not added again."""
@@ -160,13 +161,13 @@ class EventStore:
             newest = self._manifest(table).agg(F.max("version")).first()[0] or 0
         return ((newest >> 32) + 1 << 32) | uuid.uuid4().int & 0xFFFFFFFF
 
-    def replace_days(self, df: DataFrame, table: str, days: DataFrame) -> DataFrame:
+    def replace_days(self, df: DataFrame, table: str, days: DataFrame, clustered: bool = False) -> DataFrame:
         """Make ``df`` the content of the given days; days without rows become empty.
 
         ``days`` has one ``day`` column listing every day being replaced. Returns
         the manifest rows written, with ``day`` and ``rows``.
         """
-        return self._commit(df, table, days)
+        return self._commit(df, table, days, clustered=clustered)
 
     def merge_days(self, df: DataFrame, table: str, rewritten: DataFrame | None) -> DataFrame:
         """Make ``df`` the content of the ``rewritten`` days and add its other rows to theirs, in one write.
@@ -176,12 +177,12 @@ class EventStore:
         return self._commit(df, table, rewritten, others_replaced=False)
 
     def _commit(self, df: DataFrame, table: str, days: DataFrame | None, batch: str | None = None,
-                others_replaced: bool = True) -> DataFrame:
+                others_replaced: bool = True, clustered: bool = False) -> DataFrame:
         """Write rows under a new version, then its manifest rows; ``days`` are replaced, else added to."""
         version = self.next_version(table)
-        laid = self._layout(df, table).withColumn("version", F.lit(version).cast("bigint"))
+        laid = self._layout(df, table, clustered).withColumn("version", F.lit(version).cast("bigint"))
         self._remember_schema(table, laid)
-        laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table))
+        laid.write.mode("append").partitionBy("day", "version").parquet(self.path(table), compression="zstd")
         # A persisted frame (a small mart) is counted in memory, not re-listed from storage.
         written = self._with_day(df, table) if df.is_cached else self._written_days(table, version)
         counts = written.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
@@ -289,7 +290,7 @@ def days_between(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 
 
-def write_table(df: DataFrame, name: str, store: EventStore, days: DataFrame | None = None) -> None:
+def write_table(df: DataFrame, name: str, store: EventStore, days: DataFrame | None = None, clustered: bool = False) -> None:
     """Make ``df`` the whole content of its days (or the given ``days``) in table ``name``.
 
     Writing the same rows again changes nothing.
@@ -297,4 +298,4 @@ def write_table(df: DataFrame, name: str, store: EventStore, days: DataFrame | N
     if days is None:
         days = df.select("day").distinct() if "day" in df.columns \
             else day_list(df, TABLE_LAYOUT.get(name, ("event_time", []))[0])
-    store.replace_days(df, name, days)
+    store.replace_days(df, name, days, clustered)

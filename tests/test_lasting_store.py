@@ -90,6 +90,17 @@ def test_recovered_events_move_once(spark):
     assert upkeep.recover_events(store, SAMPLE_AS_OF).count() == 0 and contents(store) == after
 
 
+def test_a_repair_leaves_stored_events_as_they_are(spark):
+    odd = raw_row(50, dt.datetime(2026, 3, 3, 12, tzinfo=UTC), "7", "s", "Page_View", "/a", "")
+    store = jobs.new_store(spark, "repair-adds")
+    store.append(raw_frame(spark, [*sample_rows(), odd]), "raw_events")
+    jobs.store_events(store, store.read("raw_events").drop("day"), SAMPLE_AS_OF)
+    before = {tuple(r) for r in store.current_versions("prepared_events").collect()}
+    assert upkeep.recover_events(store, SAMPLE_AS_OF).count() == 1
+    after = {tuple(r) for r in store.current_versions("prepared_events").collect()}
+    assert before < after and len(after) == len(before) + 1
+
+
 def test_masked_events_can_be_counted_but_not_traced(spark, sf001):
     raw = raw_frame(spark, [raw_row(1, AS_OF, "71", "é", "view", "/a?b", "https://x.example/q", ip="203.0.113.9"),
                             raw_row(2, AS_OF, "71", "t", "view", "/a", "", ip="2001:db8::1"), raw_row(3, AS_OF, "8", "t", "view", "/", "", ip="1.2.3.256")])
